@@ -54,6 +54,11 @@ def utc_now() -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), epoch)
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """The time from one zone-less timestamp to another, in hours, to the microsecond."""
+    return (end - start).cast("decimal(20,6)").cast("double") / 3600
+
+
 def local_date(moment: Column | str, zone: Column) -> Column:
     """The date of a UTC timestamp in an IANA time zone; null if there is no such zone."""
     # Spark alone would also accept offsets and abbreviations, and may lack a listed zone.

@@ -48,12 +48,14 @@ def ceil_cents(value: Column) -> Column:
     return F.when(F.abs(cents) < _WHOLE_FROM, F.ceil(cents)).otherwise(cents) / 100
 
 
-def round_total(total: Column) -> Column:
-    """Round a sum of doubles to two decimals, halves away from zero.
+def without_noise(total: Column) -> Column:
+    """A sum of doubles without the last digits, which depend on the order of addition."""
+    return F.round(total, _NOISE_PLACES)
+
 
-    Noise is removed first, so the order of addition doesn't decide which way a half goes.
-    """
-    return F.round(F.round(total, _NOISE_PLACES), 2)
+def round_total(total: Column) -> Column:
+    """Round a sum of doubles to two decimals, halves away from zero."""
+    return F.round(without_noise(total), 2)
 
 
 def rounded_sum(value: Column | str) -> Column:

@@ -22,6 +22,11 @@ def threshold(name: str, region: Column, policy: Policy) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("double"))
 
 
+def is_stockout() -> Column:
+    """Whether the day closed without stock; null if its `closing_balance` is unknown."""
+    return F.col("closing_balance") <= 0
+
+
 def cover_days(closing: Column, adc: Column) -> Column:
     """How many days the stock lasts, signed and unrounded; null without consumption."""
     return F.try_divide(closing, adc)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import date, timedelta
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcover.functions.dates import parse_date
 from shelfcover.functions.numbers import parse_number, parse_sku
+from shelfcover.operators.merge import join_by_key
 from shelfcover.operators.ranking import first_per_key
 from shelfcover.schema import (
     LINEAGE_COLUMNS,
@@ -74,12 +75,18 @@ def trust_order() -> list[Column]:
 
 def best_copies(rows: DataFrame, *per: str) -> DataFrame:
     """The best row of each typed position, or of each position and value of `per`."""
-    return first_per_key(rows, (*STORE_SKU, "business_date", *per), trust_order())
+    return first_per_key(rows, (*POSITION_KEY, *per), trust_order())
 
 
-def build_bronze(raw: DataFrame) -> DataFrame:
-    """One typed row per date, store name and SKU. Only the winners' measures are parsed."""
-    return type_measures(best_copies(type_keys(raw))).select(*BRONZE_COLUMNS)
+def build_bronze(raw: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """One typed row per date, store name and SKU, or `only` for the keys of the given positions.
+
+    Measures are parsed last, so that superseded copies cost no parsing.
+    """
+    copies = type_keys(raw)
+    if only is not None:
+        copies = join_by_key(copies, only.select(*POSITION_KEY), POSITION_KEY, "left_semi")
+    return type_measures(best_copies(copies)).select(*BRONZE_COLUMNS)
 
 
 def high_water_mark(bronze: DataFrame) -> date | None:
@@ -102,3 +109,8 @@ def identified(positions: DataFrame) -> DataFrame:
     and a window over it is safe however the data is skewed.
     """
     return positions.dropna(subset=POSITION_KEY)
+
+
+def by_date() -> WindowSpec:
+    """The `identified` positions of one store and SKU, oldest first."""
+    return Window.partitionBy(*STORE_SKU).orderBy("business_date")

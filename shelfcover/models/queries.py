@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcover.models import star
 from shelfcover.models.mart import build_mart
-from shelfcover.models.masters import MASTER_COLUMNS, SHEETS, Masters, best_store_rows
+from shelfcover.models.masters import MASTER_COLUMNS, Masters, best_store_rows
 from shelfcover.models.silver import (
     ADC_SPANS,
+    RESOLVED_COLUMNS,
     by_product_name,
     longest_series,
     real_stores,
-    resolve,
+    with_consumption,
     with_product_key,
     with_store_key,
 )
@@ -41,7 +42,7 @@ def silver_resolved(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Bronze with the six master sheets and the 7- and 28-observation averages."""
-    resolved = Views(spark, data_dir).resolved
+    resolved = Views(spark, data_dir).resolved.select(*RESOLVED_COLUMNS)
     return Warehouse.open(spark, warehouse_dir).store("silver_resolved", resolved)
 
 
@@ -110,17 +111,18 @@ def store_master_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_unique_masters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with every sheet reduced to one row per name, so that no join multiplies stock."""
     own_columns = ("item_name", "category", "closing_balance", "sales_qty")
-    silver = Views(spark, data_dir).unique_silver(*SHEETS)
+    views = Views(spark, data_dir)
+    silver = views.unique_masters().attach(views.consumption)
     return silver.select(*POSITION_KEY, *own_columns, *ADC_SPANS, *MASTER_COLUMNS)
 
 
 def clean_name_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages and item attributes with names cleaned first, so spellings don't split a product."""
     views = Views(spark, data_dir)
-    items = Masters({"item_category": by_product_name(views.sources.read("item_category"))}, True)
-    silver = resolve(
-        by_product_name(views.bronze), items, longest_series(by_product_name(views.raw))
-    )
+    items = {"item_category": by_product_name(views.sources.read("item_category"))}
+    series_bound = longest_series(by_product_name(views.raw))
+    consumption = with_consumption(by_product_name(views.bronze), series_bound)
+    silver = Masters(items, unique=True).attach(consumption)
     return silver.withColumnRenamed("item_name", "product_name").select(
         *POSITION_KEY, "product_name", "criticality", "case_size", "sales_qty", *ADC_SPANS
     )

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcover.concurrency import run_together
 from shelfcover.functions.dates import date_key
 from shelfcover.functions.text import clean_item_name, product_name, surrogate_key
 from shelfcover.models.masters import MASTER_COLUMNS, Masters
 from shelfcover.operators.ordered import with_trailing_means
-from shelfcover.operators.ranking import first_per_key, nulls_last
+from shelfcover.operators.ranking import nulls_last
 from shelfcover.operators.sizing import largest_group
 from shelfcover.schema import LINEAGE_COLUMNS, POSITION_COLUMNS
 
 # An average runs over the last observations of a store and item name, not over calendar days.
 SERIES_KEY = ("store_name", "item_name")
+SERIES_ORDER = ("business_date", "sku")
 ADC_SPANS = {"adc_7_days": 7, "adc_28_days": 28}
 
 # Names that are no stores: two spreadsheet artefacts, and a closed outlet in both its spellings.
@@ -47,7 +49,7 @@ MAIN_COLUMNS = (
 def longest_series(positions: DataFrame) -> int:
     """An upper bound on the rows of one store and item name.
 
-    Raw rows bound the bronze rows made of them, and can be measured without deduplicating.
+    Many SKUs can share a name, so the calendar doesn't bound such a series.
     """
     return largest_group(with_store(positions), SERIES_KEY)
 
@@ -70,40 +72,43 @@ def by_product_name(rows: DataFrame) -> DataFrame:
 def with_consumption(
     positions: DataFrame, series_bound: int | None = None, ties: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the `ADC_SPANS` averages of `sales_qty`, in order of date, SKU and `ties`.
+    """The positions that name a store, with the `ADC_SPANS` averages of `sales_qty`.
 
-    Many SKUs can share a name, so the calendar doesn't bound a series. `series_bound` does; it
-    is measured if not given.
+    Args:
+        series_bound: an upper bound on the rows of a series; measured if not given.
+        ties: columns that order rows of the same date and SKU.
     """
     if series_bound is None:
         series_bound = longest_series(positions)
-    order = nulls_last(["business_date", "sku", *ties])
+    order = nulls_last([*SERIES_ORDER, *ties])
     return with_trailing_means(
         with_store(positions), SERIES_KEY, order, "sales_qty", ADC_SPANS, series_bound
     )
 
 
-def resolve(bronze: DataFrame, masters: Masters, series_bound: int | None = None) -> DataFrame:
+def resolve(bronze: DataFrame, masters: Masters, superset: DataFrame | None = None) -> DataFrame:
     """The positions that name a store, with master attributes and consumption averages.
 
     Where a sheet repeats a name, each copy of a position takes its own place in the averages.
-    """
-    if masters.unique:
-        return masters.attach(with_consumption(bronze, series_bound))
-    if series_bound is None:
-        series_bound = longest_series(bronze)
-    joined = masters.attach(with_store(bronze))
-    return with_consumption(joined, series_bound * masters.fan_out(), masters.columns)
-
+    A copy that equals an earlier one in every column is marked `is_duplicate`. The rows already
+    lie by series here, so the mark costs no shuffle and saves `build_main` one.
 
-def merge_identical_copies(resolved: DataFrame) -> DataFrame:
-    """The distinct rows of `resolve`.
-
-    Copies of one position can differ only in master attributes and averages, so no other column
-    is compared. The key starts with the series, so rows that still lie by series don't move.
+    Args:
+        superset: rows that include bronze's and are cheaper to count, such as the raw rows behind
+            a bronze that isn't stored.
     """
-    key = [*SERIES_KEY, "business_date", "sku", *MASTER_COLUMNS, *ADC_SPANS]
-    return first_per_key(resolved, key, ["sales_qty"])
+    series_bound, fan_out = run_together(
+        bronze.sparkSession,
+        lambda: longest_series(bronze if superset is None else superset),
+        masters.fan_out,
+    )
+    joined = masters.attach(with_store(bronze))
+    averaged = with_consumption(joined, series_bound * fan_out, masters.columns)
+    if fan_out == 1:
+        return averaged.withColumn("is_duplicate", F.lit(False))
+    # Copies of one position can differ in nothing but master attributes and averages.
+    alike = Window.partitionBy(*SERIES_KEY, *SERIES_ORDER, *masters.columns, *ADC_SPANS)
+    return averaged.withColumn("is_duplicate", F.row_number().over(alike.orderBy("sku")) > 1)
 
 
 def with_store_key(rows: DataFrame) -> DataFrame:
@@ -116,12 +121,13 @@ def with_product_key(rows: DataFrame) -> DataFrame:
 
     The key follows the name as it was typed, so a quoted spelling is another product.
     """
-    keyed = rows.withColumn("product_key", surrogate_key("item_name"))
-    return keyed.withColumn("item_name", clean_item_name("item_name"))
+    return rows.withColumns(
+        {"product_key": surrogate_key("item_name"), "item_name": clean_item_name("item_name")}
+    )
 
 
 def build_main(resolved: DataFrame, non_stores: Collection[str] = NON_STORES) -> DataFrame:
-    """The conformed fact that all of gold reads."""
-    distinct = merge_identical_copies(real_stores(resolved, non_stores))
+    """The conformed fact that all of gold reads: the distinct resolved rows of real stores."""
+    distinct = real_stores(resolved, non_stores).where(~F.col("is_duplicate"))
     keyed = with_product_key(with_store_key(distinct))
     return keyed.withColumn("date_key", date_key("business_date")).select(*MAIN_COLUMNS)

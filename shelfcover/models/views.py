@@ -6,9 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcover.models.bronze import build_bronze
+from shelfcover.models.bronze import build_bronze, identified
 from shelfcover.models.masters import Masters
-from shelfcover.models.silver import RESOLVED_COLUMNS, build_main, longest_series, resolve
+from shelfcover.models.silver import build_main, longest_series, resolve, with_consumption
 from shelfcover.sources.catalog import Sources
 
 
@@ -20,12 +20,24 @@ class Views:
 
     @cached_property
     def raw(self) -> DataFrame:
+        """Every row of every load, as text."""
         return self.sources.read("raw_positions")
 
     @cached_property
     def bronze(self) -> DataFrame:
+        """One typed row per date, store name and SKU."""
         return build_bronze(self.raw)
 
+    @cached_property
+    def positions(self) -> DataFrame:
+        """The bronze rows whose date, store and SKU are all known."""
+        return identified(self.bronze)
+
+    @cached_property
+    def consumption(self) -> DataFrame:
+        """The bronze rows that name a store, with their averages and no master attributes."""
+        return with_consumption(self.bronze, longest_series(self.raw))
+
     @cached_property
     def masters(self) -> Masters:
         """All six sheets, with their repeats."""
@@ -33,17 +45,14 @@ class Views:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        resolved = resolve(self.bronze, self.masters, longest_series(self.raw))
-        return resolved.select(*RESOLVED_COLUMNS)
+        """Bronze with all six sheets and the averages."""
+        return resolve(self.bronze, self.masters, superset=self.raw)
 
     @cached_property
     def main(self) -> DataFrame:
+        """The conformed fact."""
         return build_main(self.resolved)
 
     def unique_masters(self, *sheets: str) -> Masters:
-        """The named sheets, each reduced to one row per name."""
-        return Masters({name: self.sources.read(name) for name in sheets}, unique=True)
-
-    def unique_silver(self, *sheets: str) -> DataFrame:
-        """One row per position that names a store, with its averages and these sheets' columns."""
-        return resolve(self.bronze, self.unique_masters(*sheets), longest_series(self.raw))
+        """The named sheets, or all six, each reduced to one row per name."""
+        return Masters(self.sources.masters(*sheets), unique=True)

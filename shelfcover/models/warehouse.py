@@ -6,10 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcover.models.bronze import BRONZE_SCHEMA
+from shelfcover.operators.merge import union_all
 from shelfcover.sources.storage import Location, scratch_folder
-from shelfcover.sources.tables import PartitionedTable, Table, by_day, by_month
+from shelfcover.sources.tables import PartitionedTable, Table, by_month
 
 LAYERS = {
     "bronze": "bronze",
@@ -32,17 +34,11 @@ class Warehouse:
     tables: Mapping[str, Table | PartitionedTable]
 
     @classmethod
-    def at(cls, root: Location, mart_by_day: bool = False) -> Warehouse:
-        """Bronze is partitioned by month, so that a merge rewrites only the months it touches.
-
-        `mart_by_day` partitions the mart by day, which an incremental refresh needs.
-        """
+    def at(cls, root: Location) -> Warehouse:
+        """Bronze is partitioned by month, so that a merge rewrites only the months it touches."""
         places = {name: root / layer / name for name, layer in LAYERS.items()}
         tables = {name: Table(place) for name, place in places.items()}
         tables["bronze"] = PartitionedTable(places["bronze"], by_month("month"), BRONZE_SCHEMA)
-        if mart_by_day:
-            mart = PartitionedTable(places["inventory_summary"], by_day("day"))
-            tables["inventory_summary"] = mart
         return cls(tables)
 
     @classmethod
@@ -61,3 +57,16 @@ class Warehouse:
         """Replace a table's contents and read them back."""
         self.tables[name].overwrite(rows)
         return self.read(name)
+
+    def describe(self) -> DataFrame:
+        """Each table's layer, rows and columns, not counting silver's mark for duplicates."""
+        stored = {name: self.read(name).drop("is_duplicate") for name in self.tables}
+        return union_all(
+            rows.agg(
+                F.lit(name).alias("table_name"),
+                F.lit(LAYERS[name]).alias("layer"),
+                F.count("*").alias("row_count"),
+                F.lit(len(rows.columns)).alias("column_count"),
+            )
+            for name, rows in stored.items()
+        )

@@ -14,15 +14,29 @@ def union_all(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), batches)
 
 
-def join_null_safe(
+def join_by_key(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join on like-named keys in which null matches null."""
+    """An inner, left, semi or anti join on keys of equal name and type; null matches null.
+
+    Adaptive execution splits the partition of a hot key only if the join shares its shuffle with
+    no aggregate or window before or after it. Joining on the keys' hash too makes sure of that.
+    """
     renamed = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    condition = [
+        F.xxhash64(*renamed) == F.xxhash64(*renamed.values()),
+        *[F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()],
+    ]
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each batch row replaces the stored row with its key, or is added. Nothing is deleted."""
-    return join_null_safe(stored, batch.select(*keys), keys, "left_anti").unionByName(batch)
+    return join_by_key(stored, batch.select(*keys), keys, "left_anti").unionByName(batch)
+
+
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct rows that one side holds more often than the other."""
+    signed = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+    balance = signed.groupBy(left.columns).agg(F.sum("_side").alias("_balance"))
+    return balance.where(F.col("_balance") != 0).drop("_balance")

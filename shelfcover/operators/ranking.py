@@ -14,23 +14,19 @@ def nulls_last(columns: Iterable[str]) -> list[Column]:
 
 
 def top_per_key(
-    rows: DataFrame,
-    keys: Sequence[Column | str],
-    order: Sequence[Column | str],
-    count: int,
-    rank: str,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in `rank`. Null is a key like any other.
 
     Spark applies such a limit before the shuffle as well, so however many rows share a key, each
     input task sends at most `count` of them.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= count)
+    # With the hash in front, both sorts tell keys apart without comparing texts or decimals.
+    place = F.row_number().over(Window.partitionBy("_key_hash", *keys).orderBy(*order))
+    ranked = rows.withColumn("_key_hash", F.xxhash64(*keys)).withColumn(rank, place)
+    return ranked.where(F.col(rank) <= count).drop("_key_hash")
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
-) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")

@@ -26,9 +26,9 @@ _SEGMENTS = 6
 def near_pairs(probes: DataFrame, targets: DataFrame, scope: str) -> DataFrame:
     """Every (`scope`, `probe`, `target`, `distance`) within Levenshtein distance `MAX_EDITS`.
 
-    Both inputs have the columns `text` and `scope`, and only texts of one scope are compared.
+    The inputs have a column `probe` and `target` respectively. Only texts of one scope can pair.
     """
-    members = _members(probes, scope, True).unionByName(_members(targets, scope, False))
+    members = _members(probes, scope, "probe").unionByName(_members(targets, scope, "target"))
     candidates = []
     while True:
         members = materialize(_into_buckets(members))
@@ -44,10 +44,12 @@ def near_pairs(probes: DataFrame, targets: DataFrame, scope: str) -> DataFrame:
     return union_all(candidates).distinct().withColumn("distance", distance).where("distance >= 0")
 
 
-def _members(texts: DataFrame, scope: str, is_probe: bool) -> DataFrame:
+def _members(texts: DataFrame, scope: str, side: str) -> DataFrame:
     """One bucket per scope. `rest` is the part of a text that its bucket doesn't fix yet."""
-    start = {"is_probe": F.lit(is_probe), "bucket": F.xxhash64(scope), "rest": F.col("text")}
-    return texts.select(scope, "text").dropna().distinct().withColumns(start)
+    distinct = texts.select(scope, F.col(side).alias("text")).dropna().distinct()
+    return distinct.withColumns(
+        {"is_probe": F.lit(side == "probe"), "bucket": F.xxhash64(scope), "rest": F.col("text")}
+    )
 
 
 def _into_buckets(members: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
-"""The clock of the ready-made queries.
+"""The defaults of the ready-made queries.
 
 They describe a folder of source tables as of a fixed moment, so that a result can be reproduced
-later. Each query takes its dates as keyword arguments; these are the defaults.
+later. Each query takes its dates and policies as keyword arguments; these are the defaults.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+
+from shelfcover.policy import Policy, Thresholds
 
 RUN_TIME = datetime(2025, 3, 10, 18)
 RUN_DATE = RUN_TIME.date()
@@ -12,6 +14,7 @@ RUN_DATE = RUN_TIME.date()
 # The earlier run that incremental queries start from.
 PREVIOUS_RUN_TIME = datetime(2025, 3, 3)
 
+LOAD_TIMES = (RUN_TIME, RUN_TIME + timedelta(days=1))
 FRESHNESS_CHECK_TIMES = tuple(RUN_TIME.replace(hour=hour) for hour in (12, 16, 20))
 
 BACKFILL_START = date(2025, 2, 22)
@@ -20,3 +23,14 @@ BACKFILL_END = date(2025, 2, 28)
 # First days of the held-out weeks on which the learnt models are scored.
 FORECAST_START = date(2025, 3, 2)
 RISK_START = date(2025, 2, 23)
+
+# A policy to compare with the current one: narrower bands, and limits for the coast too.
+_LEANER = Thresholds(critical=7, excess=21, target=21, skip=14)
+PROPOSED_POLICY = Policy(
+    {
+        "Central Warehouse": _LEANER,
+        "Metro Region": _LEANER,
+        "Coastal Region": _LEANER,
+        "Remote Region": Thresholds(critical=14, excess=45, target=45, skip=40),
+    }
+)

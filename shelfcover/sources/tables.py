@@ -27,33 +27,48 @@ class Partitioning:
     label: Callable[[], Column]
 
 
+def date_label(day: Column) -> Column:
+    """A date as YYYY-MM-DD, or `UNDATED` for null."""
+    return F.coalesce(day.cast("string"), F.lit(UNDATED))
+
+
 def by_day(name: str, column: str = "business_date") -> Partitioning:
-    """Labels YYYY-MM-DD."""
-    return Partitioning(name, lambda: F.coalesce(F.col(column).cast("string"), F.lit(UNDATED)))
+    """One partition per day of a date or timestamp."""
+    return Partitioning(name, lambda: date_label(F.col(column).cast("date")))
 
 
 def by_month(name: str, column: str = "business_date") -> Partitioning:
-    """Labels YYYY-MM-01."""
-    return Partitioning(
-        name, lambda: F.coalesce(F.trunc(column, "month").cast("string"), F.lit(UNDATED))
-    )
+    """One partition per month, labelled with its first day."""
+    return Partitioning(name, lambda: date_label(F.trunc(column, "month")))
 
 
-def by_bucket(name: str, column: str, buckets: int) -> Partitioning:
+def by_bucket(name: str, columns: Collection[str], buckets: int) -> Partitioning:
     """Labels from 0 to `buckets` - 1, by hash."""
-    return Partitioning(name, lambda: F.pmod(F.xxhash64(column), F.lit(buckets)).cast("string"))
+    return Partitioning(name, lambda: F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("string"))
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is always written whole."""
+    """An unpartitioned table. With a declared `schema`, one not yet written reads as empty."""
 
     location: Location
+    schema: str | None = None
 
     def read(self) -> DataFrame:
-        return self.location.spark.read.parquet(self.location.path)
+        """All rows."""
+        spark = self.location.spark
+        if self.schema is None:
+            return spark.read.parquet(self.location.path)
+        if self.location.exists():
+            return spark.read.schema(self.schema).parquet(self.location.path)
+        return no_rows(spark, self.schema)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        rows.write.parquet(self.location.path, mode="append")
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
         rows.write.parquet(self.location.path, mode="overwrite")
 
 
