@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcover.extract.activities import pivot_all_types, totals_by_type, unnest_activities
 from shelfcover.extract.conform import conform
-from shelfcover.extract.fetch import Fetch, fetch
-from shelfcover.extract.gate import MAX_FAILURE_PERCENT, gate_verdicts, summarize_requests
+from shelfcover.extract.fetch import Extract
+from shelfcover.extract.gate import DEFAULT_GATE, Gate
 from shelfcover.extract.stores import discover_stores
 from shelfcover.extract.windows import run_windows, window_dates
 from shelfcover.schema import REQUEST_KEY
 from shelfcover.sources.catalog import Sources
-from shelfcover.sources.service import PageSource, RecordedPages
-
-
-def fetch_runs(sources: Sources, pages: PageSource | None = None) -> Fetch:
-    """Fetch for all runs in the folder, from `pages` or else from its recorded calls."""
-    pages = pages or RecordedPages(sources.read("activity_pages"))
-    return fetch(sources.read("extract_runs"), sources.read("store_list"), pages)
+from shelfcover.sources.service import PageSource
 
 
 def store_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +29,12 @@ def run_date_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_fetch(spark: SparkSession, data_dir: str, pages: PageSource | None = None) -> DataFrame:
     """For each run, store and date: whether paging reached the end, and what it read."""
-    return fetch_runs(Sources(spark, data_dir), pages).outcomes()
+    return Extract.recorded(Sources(spark, data_dir), pages).fetch().outcomes()
 
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every page read, whole, under the store and date it was asked for."""
-    records = fetch_runs(Sources(spark, data_dir)).records()
+    records = Extract.recorded(Sources(spark, data_dir)).fetch().records()
     return records.select(
         "call_id",
         "element_no",
@@ -52,17 +46,14 @@ def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attempts, failures and records per run and date, and for each run's whole window."""
-    return summarize_requests(paged_fetch(spark, data_dir))
+def fetch_summary(spark: SparkSession, data_dir: str, gate: Gate = DEFAULT_GATE) -> DataFrame:
+    """Attempts, failures and records per run and date; shows bad days that pass the gate."""
+    return gate.summary(Extract.recorded(Sources(spark, data_dir)).fetch())
 
 
-def load_gate(
-    spark: SparkSession, data_dir: str, max_failure_percent: float = MAX_FAILURE_PERCENT
-) -> DataFrame:
+def load_gate(spark: SparkSession, data_dir: str, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """Whether each run's fetch is complete enough to replace stored days."""
-    fetched = fetch_runs(Sources(spark, data_dir))
-    verdicts = gate_verdicts(fetched.windows, fetched.outcomes(), max_failure_percent)
+    verdicts = gate.verdicts(Extract.recorded(Sources(spark, data_dir)).fetch())
     return verdicts.select("run_id", "attempts", "failures", "record_count", "verdict")
 
 

@@ -29,12 +29,11 @@ def parse_number(text: Column) -> Column:
 
 def parse_sku(text: Column) -> Column:
     """A numeral rounded half away from zero to a whole number; null beyond 38 digits."""
-    return (
-        F.when(text.rlike(_FITS_LONG), text.try_cast("long").cast(SKU_TYPE))
-        # Keeps extreme exponents, as in '1e-999999999', away from decimal arithmetic.
-        .when(F.abs(parse_number(text)) < 0.1, F.lit(0).cast(SKU_TYPE))
-        .when(text.rlike(_NUMERAL), text.try_cast(SKU_TYPE))
-    )
+    # Extreme exponents, as in '1e-999999999', are kept away from decimal arithmetic.
+    is_tiny = F.abs(text.try_cast("double")) < 0.1
+    rounded = F.when(is_tiny, F.lit(0).cast(SKU_TYPE)).otherwise(text.try_cast(SKU_TYPE))
+    plain = text.try_cast("long").cast(SKU_TYPE)
+    return F.when(text.rlike(_FITS_LONG), plain).when(text.rlike(_NUMERAL), rounded)
 
 
 def or_zero(value: Column | str) -> Column:

@@ -1,10 +1,11 @@
-"""The learnt models as queries over a folder of source tables, with the outcomes to judge them by."""
+"""The learnt models as queries over a folder of source tables, with what really happened."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcover.learning.demand import HORIZON_DAYS, forecast_sales
 from shelfcover.learning.risk import score_stockouts
@@ -18,8 +19,8 @@ from shelfcover.snapshot import FORECAST_START, RISK_START
 def demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
     """A week of daily sales per store and SKU: the forecast, the plain average and the actual."""
     positions = Views(spark, data_dir).positions
-    in_week = positions.business_date.between(start, start + timedelta(HORIZON_DAYS - 1))
-    actuals = positions.where(in_week).select(*POSITION_KEY, positions.sales_qty.alias("actual_qty"))
+    in_week = F.col("business_date").between(start, start + timedelta(HORIZON_DAYS - 1))
+    actuals = positions.where(in_week).select(*POSITION_KEY, F.col("sales_qty").alias("actual_qty"))
     return join_by_key(forecast_sales(positions, start), actuals, POSITION_KEY, "left")
 
 

@@ -28,7 +28,7 @@ _PRIOR_STOCKOUTS, _PRIOR_ROWS = 0.3, 7
 
 
 def score_stockouts(positions: DataFrame, first: date, last: date) -> DataFrame:
-    """The `risk` of each `identified` position in stock from `first` to `last`, and if it `ran_out`.
+    """For each `identified` position in stock from `first` to `last`: `risk` and `ran_out`.
 
     The model learns only from positions whose week had ended before `first`. Without any such
     position there is nothing to go by, and every risk is one half.

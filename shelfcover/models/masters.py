@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcover.functions.text import match_name
 from shelfcover.operators.ranking import first_per_key, nulls_last
-from shelfcover.operators.sizing import LookupSize, lookup_sizes
-
-# Sheets are broadcast while they measure less than this, and joined through a shuffle beyond it.
-BROADCAST_BYTES = 64 * 1024 * 1024
+from shelfcover.operators.sizing import LookupSize, broadcast_if_small, joined_sizes
 
 # What a spreadsheet leaves in a cell whose formula failed.
 _BROKEN_CELL = "#ERROR!"
@@ -101,7 +98,7 @@ class Masters:
         store's partition, and no later window inherits a partitioning by store.
         """
         columns = [*positions.columns, *self.columns]
-        for match in dict.fromkeys(SHEETS[name].match for name in self.sheets):
+        for match in self._alike:
             keyed = positions.withColumn("match_key", match.key(match.column))
             positions = keyed.join(self._combined(match), "match_key", "left").drop("match_key")
         return positions.select(columns)
@@ -117,16 +114,21 @@ class Masters:
         return rows.where(key.isNotNull()).select(key.alias("match_key"), *sheet.attributes)
 
     def _combined(self, match: Match) -> DataFrame:
-        names = [name for name in self.sheets if SHEETS[name].match == match]
-        lookups = [self.lookups[name] for name in names]
+        lookups = self._alike[match]
         if len(lookups) == 1:
             # Spark knows a lone sheet's size from its files and picks the join by that.
             return lookups[0]
         combined = reduce(lambda left, right: left.join(right, "match_key", "full"), lookups)
-        sizes = [self._sizes[name] for name in names]
-        bound = sum(size.total_bytes for size in sizes) * prod(size.most_repeats for size in sizes)
-        return F.broadcast(combined) if bound <= BROADCAST_BYTES else combined
+        return broadcast_if_small(combined, self._sizes[match])
+
+    @cached_property
+    def _alike(self) -> dict[Match, list[DataFrame]]:
+        groups: dict[Match, list[DataFrame]] = {}
+        for name, lookup in self.lookups.items():
+            groups.setdefault(SHEETS[name].match, []).append(lookup)
+        return groups
 
     @cached_property
-    def _sizes(self) -> dict[str, LookupSize]:
-        return lookup_sizes(self.lookups, "match_key")
+    def _sizes(self) -> dict[Match, LookupSize]:
+        sizes = joined_sizes(list(self._alike.values()), "match_key")
+        return dict(zip(self._alike, sizes, strict=True))

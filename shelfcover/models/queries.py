@@ -35,7 +35,8 @@ def bronze_full_build(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """All of raw, typed, with the most trustworthy copy of each date, store and SKU."""
-    return Warehouse.open(spark, warehouse_dir).store("bronze", Views(spark, data_dir).bronze)
+    views = Views(spark, data_dir)
+    return views.warehouse(warehouse_dir).store("bronze", views.bronze)
 
 
 def silver_resolved(

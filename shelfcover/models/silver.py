@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcover.concurrency import run_together
 from shelfcover.functions.dates import date_key
 from shelfcover.functions.text import clean_item_name, product_name, surrogate_key
 from shelfcover.models.masters import MASTER_COLUMNS, Masters
-from shelfcover.operators.ordered import with_trailing_means
-from shelfcover.operators.ranking import nulls_last
 from shelfcover.operators.sizing import largest_group
+from shelfcover.operators.trailing import Series, with_trailing_means
 from shelfcover.schema import LINEAGE_COLUMNS, POSITION_COLUMNS
 
 # An average runs over the last observations of a store and item name, not over calendar days.
@@ -80,10 +80,8 @@ def with_consumption(
     """
     if series_bound is None:
         series_bound = longest_series(positions)
-    order = nulls_last([*SERIES_ORDER, *ties])
-    return with_trailing_means(
-        with_store(positions), SERIES_KEY, order, "sales_qty", ADC_SPANS, series_bound
-    )
+    series = Series(SERIES_KEY, SERIES_ORDER, _progress(), ties)
+    return with_trailing_means(with_store(positions), series, "sales_qty", ADC_SPANS, series_bound)
 
 
 def resolve(bronze: DataFrame, masters: Masters, superset: DataFrame | None = None) -> DataFrame:
@@ -131,3 +129,12 @@ def build_main(resolved: DataFrame, non_stores: Collection[str] = NON_STORES) ->
     distinct = real_stores(resolved, non_stores).where(~F.col("is_duplicate"))
     keyed = with_product_key(with_store_key(distinct))
     return keyed.withColumn("date_key", date_key("business_date")).select(*MAIN_COLUMNS)
+
+
+def _progress() -> Column:
+    """`SERIES_ORDER` as one number: the day, plus a fraction below 1 that grows with the SKU."""
+    after_all_days = F.unix_date(F.lit(date.max)) + 1
+    sku = F.col("sku").cast("double")
+    # The logarithm of 38 digits is below 90.
+    fraction = (90 + F.signum(sku) * F.log1p(F.abs(sku))) / 200
+    return F.coalesce(F.unix_date("business_date"), after_all_days) + F.nvl(fraction, F.lit(0.95))

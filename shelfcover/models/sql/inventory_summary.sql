@@ -1,4 +1,4 @@
--- The mart. Going through text rounds a double by its shortest decimal form.
+-- The mart. A double goes through text to be rounded by its shortest decimal form.
 -- uses: silver_main
 -- uses: default_policy
 SELECT business_date, store_name, store_region, outlet_type, field_coach, area_coach,

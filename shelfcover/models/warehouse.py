@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcover.models.bronze import BRONZE_SCHEMA
 from shelfcover.operators.merge import union_all
 from shelfcover.sources.storage import Location, scratch_folder
-from shelfcover.sources.tables import PartitionedTable, Table, by_month
+from shelfcover.sources.tables import DAILY, MONTHLY, PartitionedTable, Partitioning, Table
 
 LAYERS = {
     "bronze": "bronze",
@@ -26,31 +26,49 @@ LAYERS = {
 STAR_TABLES = ("fact_item_balance", "dim_date", "dim_store", "dim_product")
 GOLD_TABLES = (*STAR_TABLES, "inventory_summary")
 
+# A history of this size has enough rows per day to give each day a file of its own.
+DAILY_FROM_ROWS = 200_000_000
+
+
+def partitioning_for(raw: DataFrame) -> Partitioning:
+    """Days for a large history, so that a merge rewrites little; else months, for fewer files."""
+    return DAILY if raw.count() >= DAILY_FROM_ROWS else MONTHLY
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The stored tables by name."""
+    """The stored tables by name. Only bronze is merged into, so only bronze is partitioned."""
 
     tables: Mapping[str, Table | PartitionedTable]
 
     @classmethod
-    def at(cls, root: Location) -> Warehouse:
-        """Bronze is partitioned by month, so that a merge rewrites only the months it touches."""
+    def at(cls, root: Location, bronze_by: Partitioning | None = None) -> Warehouse:
+        """The tables under `root`.
+
+        Bronze keeps the partitioning it has, and a new one gets days. If `bronze_by` asks for
+        another, the next merge rebuilds the table.
+        """
         places = {name: root / layer / name for name, layer in LAYERS.items()}
         tables = {name: Table(place) for name, place in places.items()}
-        tables["bronze"] = PartitionedTable(places["bronze"], by_month("month"), BRONZE_SCHEMA)
+        if bronze_by is None:
+            bronze_by = MONTHLY if PartitionedTable(places["bronze"], MONTHLY).is_built() else DAILY
+        tables["bronze"] = PartitionedTable(places["bronze"], bronze_by, BRONZE_SCHEMA)
         return cls(tables)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str | None = None) -> Warehouse:
+    def open(
+        cls, spark: SparkSession, path: str | None = None, bronze_by: Partitioning | None = None
+    ) -> Warehouse:
         """The warehouse at `path`, or a new one in scratch space."""
-        return cls.at(Location(spark, path) if path else scratch_folder(spark))
+        return cls.at(Location(spark, path) if path else scratch_folder(spark), bronze_by)
 
     @property
     def bronze(self) -> PartitionedTable:
+        """The bronze table."""
         return self.tables["bronze"]
 
     def read(self, name: str) -> DataFrame:
+        """A table's rows."""
         return self.tables[name].read()
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:

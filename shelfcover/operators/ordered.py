@@ -1,22 +1,20 @@
-"""Order-dependent aggregates over groups of any size.
+"""Running aggregates over groups of any size.
 
-A window function gives each group to one task. These operators use one when the caller can show
-that every group is small. Otherwise they cut the sorted rows into slices of similar size, work
-within each slice, and pass only one summary row per slice between them. Both ways are exact.
+A window function gives each group to one task, so one is used only when the caller can show that
+every group is small. Otherwise the sorted rows are cut into slices of similar size, and only one
+summary row per slice passes between them. Both ways are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcover.operators.sizing import fits_one_task
 from shelfcover.sources.storage import materialize
 
-# The most rows of one group that a single task is asked to sort.
-TASK_ROWS = 500_000
-
 # An aggregate that can also combine its own results, such as `F.sum` or `F.max`, and its input.
 Aggregate = tuple[Callable[[Column], Column], Column]
 
@@ -32,7 +30,7 @@ def with_preceding(
 
     `group_bound` is a proven upper bound on the rows of one group, if there is one.
     """
-    if _fits_one_task(group_bound):
+    if fits_one_task(rows, group_bound):
         return rows.withColumns(_over_earlier(aggregates, keys, order))
 
     # The cut comes from sampling, so it is stored before two branches rely on it.
@@ -61,47 +59,8 @@ def with_preceding(
     )
 
 
-def with_trailing_means(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    value: str,
-    spans: Mapping[str, int],
-    group_bound: int | None = None,
-) -> DataFrame:
-    """Add, for each name in `spans`, the mean of `value` over that many rows ending at this one.
-
-    A null takes a place but isn't averaged. Rows that tie in `order` must be interchangeable.
-    `group_bound` is a proven upper bound on the rows of one group, if there is one.
-    """
-    if _fits_one_task(group_bound):
-        return rows.withColumns(_means(value, spans, Window.partitionBy(*keys).orderBy(*order)))
-
-    reach = max(spans.values()) - 1
-    block_rows = max(TASK_ROWS, reach)
-    place = F.coalesce("_place", F.lit(0))
-    own_block = F.floor(place / block_rows)
-    # The last rows of a block are lent to the next one, whose first means need them.
-    blocks = F.sequence(own_block, F.floor((place + reach) / block_rows))
-    return (
-        with_preceding(rows, keys, order, {"_place": (F.sum, F.lit(1))})
-        .withColumn("_block", F.explode(blocks))
-        .withColumns(_means(value, spans, Window.partitionBy(*keys, "_block").orderBy("_place")))
-        .where(F.col("_block") == own_block)
-        .drop("_place", "_block")
-    )
-
-
-def _fits_one_task(group_bound: int | None) -> bool:
-    return group_bound is not None and group_bound <= TASK_ROWS
-
-
 def _over_earlier(
     aggregates: Mapping[str, Aggregate], keys: Sequence[str], order: Sequence[Column | str]
 ) -> dict[str, Column]:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return {name: function(value).over(earlier) for name, (function, value) in aggregates.items()}
-
-
-def _means(value: str, spans: Mapping[str, int], series: WindowSpec) -> dict[str, Column]:
-    return {name: F.avg(value).over(series.rowsBetween(1 - n, 0)) for name, n in spans.items()}

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcover.operators.merge import union_all
 
+# Session settings, and their defaults: the most rows of one group that a single task is asked to
+# sort, and the largest lookup table that is broadcast.
+TASK_ROWS_SETTING = "spark.shelfcover.taskRows"
+BROADCAST_BYTES_SETTING = "spark.shelfcover.broadcastBytes"
+_TASK_ROWS = 250_000
+_BROADCAST_BYTES = 64 * 1024 * 1024
+
 # What a cell costs in a hash table beyond the length of its text.
 _CELL_OVERHEAD_BYTES = 24
 
@@ -22,28 +30,51 @@ class LookupSize:
     total_bytes: int = 0
 
 
+def task_rows(rows: DataFrame) -> int:
+    """The most rows of one group that a single task is asked to sort in this session."""
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+
+
+def fits_one_task(rows: DataFrame, group_bound: int | None) -> bool:
+    """Whether there is a bound on the size of the groups, and it allows a plain window."""
+    return group_bound is not None and group_bound <= task_rows(rows)
+
+
+def broadcast_if_small(lookup: DataFrame, size: LookupSize) -> DataFrame:
+    """The lookup, marked for broadcasting if its measured size allows, and for a shuffle if not."""
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    return lookup.hint("broadcast" if size.total_bytes <= limit else "merge")
+
+
 def largest_group(rows: DataFrame, keys: Sequence[Column | str]) -> int:
     """An upper bound on the rows that share a key. Only the key columns are read."""
     sizes = rows.groupBy(F.xxhash64(*keys)).count()
     return sizes.agg(F.max("count")).first()[0] or 0
 
 
-def lookup_sizes(lookups: Mapping[str, DataFrame], key: str) -> dict[str, LookupSize]:
-    """Measure several lookup tables with one query."""
-    cells = union_all(
-        rows.select(F.lit(name).alias("lookup"), key, _row_bytes(rows).alias("bytes"))
-        for name, rows in lookups.items()
+def joined_sizes(groups: Sequence[Sequence[DataFrame]], key: str) -> list[LookupSize]:
+    """For each group of tables, the size of their full join on `key`. One query, and no join."""
+    members = union_all(
+        rows.select(F.lit(group).alias("group"), F.lit(place).alias("place"), key, _bytes(rows))
+        for group, tables in enumerate(groups)
+        for place, rows in enumerate(tables)
     )
+    widest = max(map(len, groups))
+    matches = [F.count_if(F.col("place") == place) for place in range(widest)]
     measured = (
-        cells.groupBy("lookup", key)
-        .agg(F.count("*").alias("repeats"), F.sum("bytes").alias("bytes"))
-        .groupBy("lookup")
-        .agg(F.max("repeats"), F.sum("bytes"))
+        members.groupBy("group", key)
+        .agg(
+            prod(F.greatest(count, F.lit(1.0)) for count in matches).alias("repeats"),
+            (F.max("bytes") * widest).alias("bytes"),
+        )
+        .groupBy("group")
+        .agg(F.max("repeats"), F.sum(F.col("repeats") * F.col("bytes")))
     )
-    found = {name: LookupSize(repeats, size) for name, repeats, size in measured.collect()}
-    return {name: found.get(name, LookupSize()) for name in lookups}
+    found = {group: LookupSize(int(most), int(total)) for group, most, total in measured.collect()}
+    return [found.get(group, LookupSize()) for group in range(len(groups))]
 
 
-def _row_bytes(rows: DataFrame) -> Column:
+def _bytes(rows: DataFrame) -> Column:
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return F.octet_length(F.concat_ws("", *texts)) + _CELL_OVERHEAD_BYTES * len(rows.columns)
+    overhead = _CELL_OVERHEAD_BYTES * len(rows.columns)
+    return (F.octet_length(F.concat_ws("", *texts)) + overhead).alias("bytes")

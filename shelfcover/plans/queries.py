@@ -14,43 +14,41 @@ from pyspark.sql import functions as F
 
 from shelfcover import snapshot
 from shelfcover.concurrency import run_together
-from shelfcover.extract.queries import fetch_runs, store_directory
+from shelfcover.extract.fetch import Extract
+from shelfcover.extract.queries import store_directory
 from shelfcover.extract.windows import dates_between
 from shelfcover.functions.dates import utc_timestamp
 from shelfcover.functions.numbers import or_zero
-from shelfcover.models.bronze import build_bronze, type_measures
+from shelfcover.models.bronze import type_measures
 from shelfcover.models.views import Views
-from shelfcover.models.warehouse import Warehouse
+from shelfcover.models.warehouse import partitioning_for
 from shelfcover.operators.merge import union_all
-from shelfcover.plans.bronze import merge_bronze, sync_deletes
+from shelfcover.plans.bronze import merge_bronze, rebuild_bronze, sync_deletes
 from shelfcover.plans.build import build_warehouse
-from shelfcover.plans.daily import DailyInputs, Workspace, run_day
+from shelfcover.plans.daily import Workspace, run_day
 from shelfcover.plans.land import land_backfill, land_fetch, load_raw, preview_fetch
 from shelfcover.plans.refresh import IncrementalMart
 from shelfcover.policy import DEFAULT_POLICY, Policy
 from shelfcover.schema import POSITION_COLUMNS
 from shelfcover.sources.catalog import Sources
 from shelfcover.sources.landing import Landing
-from shelfcover.sources.raw import RawTable, describe_payloads
-from shelfcover.sources.service import RecordedPages
+from shelfcover.sources.raw import describe_payloads
 from shelfcover.sources.storage import literal_rows, materialize, scratch_folder
 
 # The payload fields that a load is spot-checked on: the key, a measure and a column new upstream.
 SHOWN_FIELDS = ("business_date", "store_name", "sku", "closing_balance", "lot_code")
 
 
-def start_of_day(spark: SparkSession, data_dir: str) -> tuple[DailyInputs, Workspace]:
-    """The daily job's inputs, and a workspace that holds the folder's landing, raw and bronze."""
-    views = Views(spark, data_dir)
-    read = views.sources.read
-    workspace = Workspace.at(scratch_folder(spark), views.raw)
+def start_of_day(views: Views) -> Workspace:
+    """A new workspace that holds a source folder's landing rows, its raw history and its bronze."""
+    spark = views.sources.spark
+    workspace = Workspace.at(scratch_folder(spark), views.raw, partitioning_for(views.raw))
     run_together(
         spark,
-        lambda: workspace.warehouse.bronze.overwrite(views.bronze),
-        lambda: workspace.landing.stage_by_date(read("landing_rows")),
+        lambda: rebuild_bronze(views.raw, workspace.warehouse.bronze),
+        lambda: workspace.landing.stage_by_date(views.sources.read("landing_rows")),
     )
-    pages = RecordedPages(read("activity_pages"))
-    return DailyInputs(read("extract_runs"), read("store_list"), pages, views.masters), workspace
+    return workspace
 
 
 def daily_run(
@@ -60,22 +58,24 @@ def daily_run(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The mart after the whole daily job. Failed data tests are logged and don't withhold it."""
-    inputs, workspace = start_of_day(spark, data_dir)
-    run_day(inputs, workspace, run_time, policy)
+    views = Views(spark, data_dir)
+    workspace = start_of_day(views)
+    run_day(Extract.recorded(views.sources), views.masters, workspace, run_time, policy)
     return workspace.warehouse.read("inventory_summary")
 
 
 def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder after all runs of the extract, with its measures parsed."""
     sources = Sources(spark, data_dir)
-    landing, fetched = run_together(spark, lambda: _landing(sources), lambda: fetch_runs(sources))
+    fetch = Extract.recorded(sources).fetch
+    landing, fetched = run_together(spark, lambda: _landing(sources), fetch)
     land_fetch(fetched, landing)
     return _landed(landing).select("file_date", *POSITION_COLUMNS)
 
 
 def extract_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, stores and totals that each run would land per date, to compare with the source."""
-    return preview_fetch(fetch_runs(Sources(spark, data_dir)))
+    return preview_fetch(Extract.recorded(Sources(spark, data_dir)).fetch())
 
 
 def backfill_landing(
@@ -129,7 +129,8 @@ def warehouse_build(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The size of each of the eight tables after a full rebuild."""
-    views, warehouse = Views(spark, data_dir), Warehouse.open(spark, warehouse_dir)
+    views = Views(spark, data_dir)
+    warehouse = views.warehouse(warehouse_dir)
     build_warehouse(views.raw, views.masters, warehouse, run_time, policy)
     return warehouse.describe()
 
@@ -138,16 +139,18 @@ def bronze_incremental_merge(
     spark: SparkSession, data_dir: str, first_run_time: datetime = snapshot.PREVIOUS_RUN_TIME
 ) -> DataFrame:
     """Bronze as built at `first_run_time` and then merged with everything that raw holds now."""
-    raw, bronze = Views(spark, data_dir).raw, Warehouse.open(spark).bronze
-    merge_bronze(_known_before(raw, first_run_time), bronze)
-    merge_bronze(raw, bronze)
+    views = Views(spark, data_dir)
+    bronze = views.warehouse().bronze
+    merge_bronze(_known_before(views.raw, first_run_time), bronze)
+    merge_bronze(views.raw, bronze)
     return bronze.read()
 
 
 def bronze_sync_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that a fully built bronze loses or changes when it follows deletions."""
-    views, bronze = Views(spark, data_dir), Warehouse.open(spark).bronze
-    bronze.overwrite(views.bronze)
+    views = Views(spark, data_dir)
+    bronze = views.warehouse().bronze
+    rebuild_bronze(views.raw, bronze)
     return sync_deletes(views.raw, bronze)
 
 
@@ -158,8 +161,9 @@ def mart_incremental_refresh(
     run_date: date = snapshot.RUN_DATE,
 ) -> DataFrame:
     """The mart as built at `first_run_time` and then refreshed, not rebuilt, for `run_date`."""
-    views, warehouse = Views(spark, data_dir), Warehouse.open(spark)
-    warehouse.bronze.overwrite(build_bronze(_known_before(views.raw, first_run_time)))
+    views = Views(spark, data_dir)
+    warehouse = views.warehouse()
+    rebuild_bronze(_known_before(views.raw, first_run_time), warehouse.bronze)
     location = warehouse.tables["inventory_summary"].location
     mart = IncrementalMart(location, warehouse.bronze, views.masters)
     mart.rebuild(first_run_time.date())

@@ -10,4 +10,6 @@ WITH stored AS (
 )
 SELECT * EXCLUDE (call_id, element_no, row_id, is_new, is_complete, sku_text, trust_rank, turn)
 FROM (SELECT *, 1 AS turn FROM taken UNION ALL SELECT *, 2 FROM stored)
-QUALIFY row_number() OVER (PARTITION BY business_date, store_name, sku ORDER BY turn, trust_rank) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY business_date, store_name, sku ORDER BY turn, trust_rank
+) = 1

@@ -63,7 +63,7 @@ def missed_loads(raw: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFram
     )
     ingestions = loads.groupBy("ingested_at").agg(F.max("load_dt").alias("newest"))
     newest_before = {"high_water_mark": (F.max, F.col("newest"))}
-    marks = with_preceding(ingestions, [], ["ingested_at"], newest_before, loads.count())
+    marks = with_preceding(ingestions, [], ["ingested_at"], newest_before)
     return (
         join_by_key(loads, marks.dropna(subset="high_water_mark"), ["ingested_at"])
         .withColumn("days_behind", F.datediff("high_water_mark", "load_dt"))

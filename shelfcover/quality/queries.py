@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +11,14 @@ from shelfcover.models.masters import Masters
 from shelfcover.models.views import Views
 from shelfcover.models.warehouse import Warehouse
 from shelfcover.plans.build import build_star
+from shelfcover.policy import DEFAULT_POLICY, Policy
 from shelfcover.quality.checks import check_freshness, check_warehouse
+from shelfcover.quality.completeness import account_for_rows, silent_periods
 from shelfcover.quality.keys import ambiguous_dimension_keys, broken_grain, colliding_positions
 from shelfcover.quality.loads import missed_loads, reload_coverage, restatements
 from shelfcover.quality.masters import match_problems, suggest_names
 from shelfcover.quality.payloads import cast_failures, field_presence
-from shelfcover.snapshot import FRESHNESS_CHECK_TIMES, RUN_TIME
+from shelfcover.snapshot import FRESHNESS_CHECK_TIMES, RUN_DATE, RUN_TIME
 
 
 def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +87,16 @@ def lookback_missed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def partial_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reload of a file against the load before it, flagged if it lost many stores."""
     return reload_coverage(Views(spark, data_dir).raw)
+
+
+def row_accounting(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Per month, where rows are dropped and added on their way from raw to the mart."""
+    views = Views(spark, data_dir)
+    return account_for_rows(views.raw, views.bronze, views.main, policy.horizon_start(run_date))
+
+
+def store_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading days that are missing from each store's history, as ranges to backfill."""
+    return silent_periods(Views(spark, data_dir).raw)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcover.functions.dates import month_start
 from shelfcover.functions.numbers import or_zero
+from shelfcover.functions.stock import is_stockout
 from shelfcover.models.bronze import by_date
 from shelfcover.models.silver import ADC_SPANS
 from shelfcover.schema import POSITION_KEY, STORE_SKU
@@ -82,3 +83,23 @@ def unusual_sales(positions: DataFrame, min_rows: int = 14, max_score: float = 6
         .where(F.abs("score") > max_score)
         .drop("known_days")
     )
+
+
+def missed_sales(positions: DataFrame, rows: int = 28) -> DataFrame:
+    """Per month, store and SKU, an estimate of what stockouts kept from being sold.
+
+    A stockout day is compared with the mean of the stocked days among the `rows` before it.
+    Where there are none, or it sold more than that, it counts as a day but loses nothing.
+    """
+    stocked_sales = F.when(~is_stockout(), F.col("sales_qty"))
+    usual = F.avg(stocked_sales).over(by_date().rowsBetween(-rows, -1))
+    return (
+        positions.withColumn("lost", F.greatest(usual - F.col("sales_qty"), F.lit(0.0)))
+        .where(is_stockout())
+        .groupBy(month_start(), *STORE_SKU)
+        .agg(
+            F.count("*").alias("stockout_days"),
+            or_zero(F.sum("sales_qty")).alias("sold_qty"),
+            F.sum("lost").alias("lost_qty"),
+        )
+    )

@@ -31,15 +31,14 @@ def health_rollup(mart: DataFrame) -> DataFrame:
     )
     levels = [["business_date", *HIERARCHY[:depth]] for depth in range(len(LEVEL_NAMES))]
     depth = len(HIERARCHY) - F.bit_count(F.grouping_id())
-    return (
-        stores.groupingSets(levels, "business_date", *HIERARCHY)
-        .agg(
-            F.get(F.lit(list(LEVEL_NAMES)), depth).alias("rollup_level"),
-            F.sum("positions").alias("position_count"),
-            F.count_distinct("store_name").alias("store_count"),
-            *[F.sum(name).alias(name) for name in totals],
-        )
-        .select("business_date", "rollup_level", *HIERARCHY, "position_count", "store_count", *totals)
+    rolled_up = stores.groupingSets(levels, "business_date", *HIERARCHY).agg(
+        F.get(F.lit(list(LEVEL_NAMES)), depth).alias("rollup_level"),
+        F.sum("positions").alias("position_count"),
+        F.count_distinct("store_name").alias("store_count"),
+        *[F.sum(name).alias(name) for name in totals],
+    )
+    return rolled_up.select(
+        "business_date", "rollup_level", *HIERARCHY, "position_count", "store_count", *totals
     )
 
 

@@ -62,6 +62,21 @@ def order_sheet(
     return replenishment.case_orders(latest)
 
 
+def freezer_limited_orders(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Today's orders of frozen items, cut to the space that is free, the most urgent first."""
+    sheets = ("item_category", "item_freezer_volume", "freezer_capacity")
+    return replenishment.fit_to_freezers(_latest(Views(spark, data_dir), run_date, policy, *sheets))
+
+
+def reorder_points(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Safety stock and reorder point per store and SKU, from its own sales and order cycle."""
+    views = Views(spark, data_dir)
+    masters = views.unique_masters("item_category", "indent_cycles")
+    return replenishment.safety_stocks(views.positions, masters, run_date)
+
+
 def run_out_alerts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The items that run out before their store's next order date."""
     sheets = ("item_category", "indent_cycles")
@@ -123,6 +138,11 @@ def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.unusual_sales(Views(spark, data_dir).positions)
 
 
+def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that stockouts probably cost, per month, store and SKU."""
+    return consumption.missed_sales(Views(spark, data_dir).positions)
+
+
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cost of goods sold, wastage, purchases, stock value and turnover per store."""
     return valuation.monthly_valuation(Views(spark, data_dir).positions)

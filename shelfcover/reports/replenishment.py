@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, timedelta
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcover.functions.numbers import or_zero, without_noise
 from shelfcover.functions.stock import CRITICAL, EXCESS, replenishment_columns, shortfall
 from shelfcover.models.bronze import identified
 from shelfcover.models.masters import Masters
 from shelfcover.models.silver import real_stores
+from shelfcover.operators.merge import join_by_key
 from shelfcover.operators.ordered import with_preceding
 from shelfcover.operators.ranking import first_per_key
 from shelfcover.operators.sizing import largest_group
@@ -21,6 +25,9 @@ from shelfcover.sources.storage import materialize
 # A position older than this no longer says what is on the shelf.
 CURRENT_DAYS = 7
 
+# By criticality, the wanted chance of getting through an order cycle without running out.
+SERVICE_LEVELS = {"High": 0.99, "Medium": 0.95, "Low": 0.9}
+
 
 def assess(consumption: DataFrame, masters: Masters, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The identified positions of real stores with cover, suggested order and health band.
@@ -41,33 +48,22 @@ def latest_positions(positions: DataFrame, run_date: date) -> DataFrame:
 
 def case_orders(latest: DataFrame) -> DataFrame:
     """The suggested orders for items that sell, rounded up to whole cases where there are cases."""
-    indent = F.col("suggested_indent")
-    cases = F.when(F.col("case_size") > 0, F.ceil(indent / F.col("case_size")))
-    return (
-        _selling(latest)
-        .where(indent > 0)
-        .select(
-            *STORE_SKU,
-            "business_date",
-            "item_name",
-            indent,
-            "case_size",
-            cases.alias("order_cases"),
-            F.coalesce(cases * F.col("case_size"), indent).alias("order_qty"),
-        )
-    )
+    orders = latest.withColumns(_order_columns()).where(F.col("order_qty").isNotNull())
+    shown = ("business_date", "item_name", "suggested_indent", "case_size")
+    return orders.select(*STORE_SKU, *shown, "order_cases", "order_qty")
 
 
 def running_out(latest: DataFrame, run_date: date) -> DataFrame:
     """The items whose cover ends before their store's next order date, and by how much."""
     cycle, cover = F.col("indent_cycle"), F.col("cover_days")
     cycles_due = F.ceil(F.try_divide(F.datediff(F.lit(run_date), "last_indent_date"), cycle))
-    upcoming = F.date_add("last_indent_date", (F.greatest(cycles_due, F.lit(1)) * cycle).cast("int"))
+    days_ahead = F.greatest(cycles_due, F.lit(1)) * cycle
+    upcoming = F.date_add("last_indent_date", days_ahead.cast("int"))
     days_to_bridge = F.datediff(upcoming, "business_date")
     days_covered = F.floor(F.greatest(cover, F.lit(0))).cast("int")
     return (
-        _selling(latest)
-        .where((cycle > 0) & (cover < days_to_bridge))
+        latest.where(_is_selling() & (cycle > 0))
+        .where(cover < days_to_bridge)
         .select(
             *STORE_SKU,
             "item_name",
@@ -81,6 +77,92 @@ def running_out(latest: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def fit_to_freezers(latest: DataFrame) -> DataFrame:
+    """The orders of frozen items, cut to the freezer space that each store has free.
+
+    The item with the least cover is served first, and the one that fills the freezer gets the
+    whole units that still fit. A store of unknown capacity gets all it asked for.
+    """
+    per_unit, ordered = F.col("frozen_capacity_in_ltr_for_one_unit"), F.col("order_qty")
+    held = F.greatest("closing_balance", F.lit(0.0)) * per_unit
+    frozen = materialize(
+        latest.where(F.col("is_current") & (per_unit > 0))
+        .withColumns({**_order_columns(), "held_space": held})
+        .select(*STORE_SKU, "cover_days", ordered, per_unit, "held_space", "available_space_in_ltr")
+    )
+    in_turn = with_preceding(
+        frozen.where(ordered.isNotNull()),
+        ["store_name"],
+        ["cover_days", "sku"],
+        {"promised_space": (F.sum, ordered * per_unit)},
+        group_bound=largest_group(frozen, ["store_name"]),
+    )
+    stores = frozen.groupBy("store_name").agg(F.sum("held_space").alias("used_space"))
+
+    room = F.col("available_space_in_ltr") - F.col("used_space") - or_zero("promised_space")
+    units_that_fit = F.greatest(F.floor(F.col("free_space") / per_unit), F.lit(0))
+    is_cut = F.col("free_space") < ordered * per_unit
+    return (
+        join_by_key(in_turn, stores, ["store_name"])
+        .withColumn("free_space", without_noise(room))
+        .withColumn("fitted_qty", F.when(is_cut, units_that_fit).otherwise(ordered))
+        .select(*STORE_SKU, "cover_days", ordered, "free_space", "fitted_qty")
+    )
+
+
+def safety_stocks(
+    positions: DataFrame,
+    masters: Masters,
+    run_date: date,
+    service_levels: Mapping[str, float] = SERVICE_LEVELS,
+    days: int = 28,
+) -> DataFrame:
+    """The stock at which each current item should be reordered, given how much its sales vary.
+
+    That is the demand of one order cycle, plus enough to get through the cycle with the chance
+    that `service_levels` gives its criticality; an item without one gets the lowest. Demand is
+    taken over the `days` calendar days up to the latest position, or since the first if fewer.
+    `masters` must give each store one order cycle and each item one criticality.
+    """
+    day, series = F.col("business_date"), Window.partitionBy(*STORE_SKU)
+    sold = F.when(F.col("age") < days, F.greatest("sales_qty", F.lit(0.0)))
+    span = F.least(F.max("age") + 1, F.lit(days))
+    mean = F.sum(sold) / span
+    demand = (
+        real_stores(positions.where(day <= run_date))
+        .withColumn("age", F.datediff(F.max(day).over(series), day))
+        .groupBy(*STORE_SKU)
+        .agg(
+            F.max(day).alias("business_date"),
+            *[F.max_by(name, day).alias(name) for name in ("item_name", "closing_balance")],
+            mean.alias("daily_demand"),
+            F.greatest(F.sum(sold * sold) / span - mean * mean, F.lit(0.0)).alias("variance"),
+        )
+        .where(day >= run_date - timedelta(CURRENT_DAYS))
+    )
+
+    factors = {name: NormalDist().inv_cdf(level) for name, level in service_levels.items()}
+    choices = [F.when(F.col("criticality") == name, factor) for name, factor in factors.items()]
+    cycle = F.col("indent_cycle")
+    safety = F.coalesce(*choices, F.lit(min(factors.values()))) * F.sqrt(F.col("variance") * cycle)
+    point = F.col("daily_demand") * cycle + safety
+    return (
+        masters.attach(demand)
+        .where(cycle > 0)
+        .select(
+            *STORE_SKU,
+            day,
+            "criticality",
+            cycle,
+            "closing_balance",
+            "daily_demand",
+            safety.alias("safety_stock"),
+            point.alias("reorder_point"),
+            (F.col("closing_balance") < without_noise(point)).alias("is_due"),
+        )
+    )
+
+
 def propose_transfers(latest: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Transfers in whole units from Excess to Critical stores of the same SKU and region.
 
@@ -116,18 +198,25 @@ def propose_transfers(latest: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 
 
 def _offers_and_needs(latest: DataFrame, policy: Policy) -> DataFrame:
-    health = F.col("stock_health")
-    missing = shortfall(F.col("closing_balance"), F.col("adc_7_days"), F.col("store_region"), policy)
+    health, region = F.col("stock_health"), F.col("store_region")
+    missing = shortfall(F.col("closing_balance"), F.col("adc_7_days"), region, policy)
     offer, need = F.floor(-missing), F.ceil("suggested_indent")
     # As decimals, the running totals can't overflow.
     units = F.when(health == EXCESS, offer).when(health == CRITICAL, need).cast("decimal(20,0)")
     return (
-        _selling(latest)
+        latest.where(_is_selling())
         .withColumns({"gives": health == EXCESS, "units": units})
         .where(F.col("units") > 0)
         .select(*STORE_SKU, "store_region", "cover_days", "gives", "units")
     )
 
 
-def _selling(latest: DataFrame) -> DataFrame:
-    return latest.where(F.col("is_current") & (F.col("adc_7_days") > 0))
+def _order_columns() -> dict[str, Column]:
+    """`order_cases` and `order_qty`; both null where there is nothing to order."""
+    indent = F.when(_is_selling() & (F.col("suggested_indent") > 0), F.col("suggested_indent"))
+    cases = F.when(F.col("case_size") > 0, F.ceil(indent / F.col("case_size")))
+    return {"order_cases": cases, "order_qty": F.coalesce(cases * F.col("case_size"), indent)}
+
+
+def _is_selling() -> Column:
+    return F.col("is_current") & (F.col("adc_7_days") > 0)

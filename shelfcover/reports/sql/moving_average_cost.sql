@@ -19,7 +19,8 @@ WITH RECURSIVE days AS MATERIALIZED (
         END
     FROM (
         SELECT days.*, coalesce(unit_cost, opening_unit_cost) AS known
-        FROM (SELECT * REPLACE (step + 1 AS step) FROM costs) JOIN days USING (store_name, sku, step)
+        FROM (SELECT * REPLACE (step + 1 AS step) FROM costs)
+        JOIN days USING (store_name, sku, step)
     )
 )
 SELECT business_date, store_name, sku, unit_cost,

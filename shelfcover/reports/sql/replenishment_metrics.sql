@@ -1,4 +1,4 @@
--- Cover, suggested order and band. Going through text rounds by the shortest decimal form.
+-- Cover, suggested order and band. Rounding is as in the mart.
 -- uses: silver_unique_masters
 -- uses: default_policy
 SELECT business_date, store_name, sku, item_name, category, store_region,

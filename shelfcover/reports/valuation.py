@@ -129,18 +129,14 @@ def weighted_average_costs(positions: DataFrame) -> DataFrame:
     Every average depends on the one before, which no window function can express, so the days of
     a store and SKU are gathered into an array and folded in order.
     """
-    day = F.struct(
-        "business_date",
-        *[or_zero(name).alias(name) for name in ("opening_balance", "sales_qty", "closing_balance")],
-        "opening_cost",
-        "purchase_qty",
-        "purchase_cost",
-    )
-    unit_costs = F.aggregate(
-        "days",
-        F.array().cast("array<double>"),
-        lambda costs, day: F.array_append(costs, _unit_cost(F.try_element_at(costs, F.lit(-1)), day)),
-    )
+    quantities = ("opening_balance", "purchase_qty", "sales_qty", "closing_balance")
+    filled = [or_zero(name).alias(name) for name in quantities]
+    day = F.struct("business_date", *filled, "opening_cost", "purchase_cost")
+
+    def with_next(costs: Column, next_day: Column) -> Column:
+        return F.array_append(costs, _unit_cost(F.try_element_at(costs, F.lit(-1)), next_day))
+
+    unit_costs = F.aggregate("days", F.array().cast("array<double>"), with_next)
     unit_cost = F.col("unit_cost")
     return (
         # Gathering before the shuffle would send the same rows, only packed.
@@ -159,7 +155,7 @@ def weighted_average_costs(positions: DataFrame) -> DataFrame:
 
 
 def _unit_cost(before: Column, day: Column) -> Column:
-    """The average after one day. The first one comes from the opening stock, if that has a value."""
+    """The average after one day. The first comes from the opening stock, if that has a value."""
     held, held_cost = F.greatest(day["opening_balance"], F.lit(0.0)), day["opening_cost"]
     bought, paid = day["purchase_qty"], day["purchase_cost"]
     known = F.coalesce(before, F.when((held > 0) & (held_cost > 0), held_cost / held))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfcover.schema import POSITION_COLUMNS, RECORD_FIELDS, text_schema
 
@@ -47,7 +48,11 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Sources:
-    """Parquet tables at `<folder>/<name>.parquet`, unless `locations` gives a name another path."""
+    """Parquet tables at `<folder>/<name>.parquet`.
+
+    `locations` can send a name elsewhere: to another Parquet path, to a `.csv` path such as an
+    exported sheet, or to `table:<identifier>` in the session's catalog.
+    """
 
     spark: SparkSession
     folder: str
@@ -55,11 +60,23 @@ class Sources:
 
     def read(self, name: str) -> DataFrame:
         """One table, with its declared schema if it has one."""
-        path = self.locations.get(name, f"{self.folder}/{name}.parquet")
-        if name in SCHEMAS:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        return self.spark.read.parquet(path, mergeSchema=True)
+        place = self.locations.get(name, f"{self.folder}/{name}.parquet")
+        reader, schema = self.spark.read, SCHEMAS.get(name)
+        if place.startswith("table:"):
+            return _as_declared(reader.table(place.removeprefix("table:")), schema)
+        if place.endswith(".csv"):
+            return _as_declared(reader.csv(place, header=True, multiLine=True, escape='"'), schema)
+        if schema is None:
+            return reader.parquet(place, mergeSchema=True)
+        return reader.schema(schema).parquet(place)
 
     def masters(self, *names: str) -> dict[str, DataFrame]:
         """The named master sheets, or all six."""
         return {name: self.read(name) for name in names or MASTER_SCHEMAS}
+
+
+def _as_declared(rows: DataFrame, schema: str | None) -> DataFrame:
+    """The declared columns, found by name. A cell that doesn't fit its type becomes null."""
+    if schema is None:
+        return rows
+    return rows.select([rows[f.name].try_cast(f.dataType) for f in StructType.fromDDL(schema)])

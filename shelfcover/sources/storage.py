@@ -27,6 +27,7 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything is there."""
         return self._file_system.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
@@ -41,6 +42,7 @@ class Location:
         return self._file_system.makeQualified(self._hadoop_path).depth()
 
     def make_folder(self) -> Location:
+        """Create the folder, with its parents."""
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
@@ -50,6 +52,7 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, text: str = "") -> None:
+        """Write a small file."""
         stream = self._file_system.create(self._hadoop_path)
         try:
             stream.write(text.encode())
@@ -57,6 +60,7 @@ class Location:
             stream.close()
 
     def read_text(self) -> str:
+        """Read a small file."""
         stream = self._file_system.open(self._hadoop_path)
         try:
             return stream.readAllBytes().decode()

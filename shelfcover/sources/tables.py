@@ -6,7 +6,7 @@ import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,14 +37,13 @@ def by_day(name: str, column: str = "business_date") -> Partitioning:
     return Partitioning(name, lambda: date_label(F.col(column).cast("date")))
 
 
-def by_month(name: str, column: str = "business_date") -> Partitioning:
-    """One partition per month, labelled with its first day."""
-    return Partitioning(name, lambda: date_label(F.trunc(column, "month")))
+def by_bucket(column: str, buckets: int) -> Partitioning:
+    """Labels from 0 to `buckets` - 1, by hash."""
+    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(column), buckets).cast("string"))
 
 
-def by_bucket(name: str, columns: Collection[str], buckets: int) -> Partitioning:
-    """Labels from 0 to `buckets` - 1, by hash."""
-    return Partitioning(name, lambda: F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("string"))
+DAILY = by_day("day")
+MONTHLY = Partitioning("month", lambda: date_label(F.trunc("business_date", "month")))
 
 
 @dataclass(frozen=True)
@@ -86,8 +85,8 @@ class PartitionedTable:
     schema: str | None = None
 
     def is_built(self) -> bool:
-        """Whether `overwrite` has run to its end."""
-        return (self.location / "_BUILT").exists()
+        """Whether `overwrite` has run to its end, with this partitioning."""
+        return self._built_mark.exists()
 
     def labels(self) -> list[str]:
         """The stored partitions."""
@@ -101,30 +100,42 @@ class PartitionedTable:
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given partitions; other partitions aren't even listed."""
         self.require_finished()
-        stored = self.labels()
-        wanted = stored if labels is None else sorted(set(stored) & set(labels))
-        if wanted:
-            return self._reader().parquet(*[self._folder(label).path for label in wanted])
-        if self.schema:
-            return no_rows(self.location.spark, self.schema)
-        return self._reader().parquet(self.location.path).limit(0)
+        folders = [self.location] if labels is None else map(self._folder, sorted(set(labels)))
+        paths = [folder.path for folder in folders if folder.exists()]
+        spark = self.location.spark
+        reader = spark.read.option("recursiveFileLookup", "true")
+        if paths:
+            return reader.load(paths, "parquet", self.schema)
+        if self.schema is not None:
+            return no_rows(spark, self.schema)
+        return reader.parquet(self._folder(min(self.labels(), default=UNDATED)).path).limit(0)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows."""
         self._writer(rows).parquet(self.location.path, mode="append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.location.path, mode="overwrite")
-        if not self.labels():
+        self._overwrite(rows, "static")
+        if self.schema is None and not self.labels():
             self._write_empty(UNDATED, rows.schema)
-        (self.location / "_BUILT").write_text()
+        self._built_mark.write_text()
 
-    def replace(self, rows: DataFrame, labels: Collection[str]) -> None:
-        """Make exactly these partitions hold their share of `rows`, which may read this table.
+    def overwrite_partitions(self, rows: DataFrame, labels: Collection[str]) -> None:
+        """Make exactly these partitions hold their share of `rows`, in place.
 
         A listed partition without rows ends empty, and rows of other partitions aren't written.
+        Use `replace` unless a stop in mid-write is made good by writing the same rows again.
         """
+        old_files = {label: self._folder(label).names() for label in labels}
+        self._overwrite(self._within(rows, labels), "dynamic")
+        for label, files in old_files.items():
+            # Spark leaves a partition as it was if there are no rows for it.
+            if files and self._folder(label).names() == files:
+                self._write_empty(label, rows.schema)
+
+    def replace(self, rows: DataFrame, labels: Collection[str]) -> None:
+        """`overwrite_partitions` so that no stop loses a row. `rows` may read this table."""
         self.require_finished()
         if not labels:
             return
@@ -141,22 +152,18 @@ class PartitionedTable:
             self._apply(change)
 
     def require_finished(self) -> None:
+        """Raise `UnfinishedWrite` if a replacement is half done."""
         if self._unfinished():
             raise UnfinishedWrite(f"{self.location.path} is half-written; recover it first")
 
-    def write_partitions(self, rows: DataFrame, labels: Collection[str]) -> None:
-        """The unprotected half of `replace`: overwrite the partitions in place."""
-        rows = self._within(rows, labels)
-        emptied = set(labels) - set(self.labels_of(rows))
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.path, mode="overwrite")
-        for label in sorted(emptied.intersection(self.labels())):
-            self._write_empty(label, rows.schema)
+    @property
+    def _built_mark(self) -> Location:
+        return self.location / f"_BUILT_BY_{self.partitioning.name}"
 
     def _apply(self, change: Location) -> None:
         plan = json.loads((change / "plan.json").read_text())
         reader = self.location.spark.read.schema(StructType.fromJson(plan["schema"]))
-        self.write_partitions(reader.parquet((change / "rows").path), plan["labels"])
+        self.overwrite_partitions(reader.parquet((change / "rows").path), plan["labels"])
         (change / "_APPLIED").write_text()
 
     def _unfinished(self) -> list[Location]:
@@ -173,9 +180,9 @@ class PartitionedTable:
     def _write_empty(self, label: str, schema: StructType) -> None:
         Table(self._folder(label)).overwrite(no_rows(self.location.spark, schema))
 
-    def _reader(self) -> DataFrameReader:
-        reader = self.location.spark.read.option("recursiveFileLookup", "true")
-        return reader.schema(self.schema) if self.schema else reader
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", scope)
+        writer.parquet(self.location.path, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.

@@ -12,6 +12,9 @@ from shelfcover.sources.service import HTTP_OK, HTTP_THROTTLED
 from shelfcover.sources.storage import Location
 from shelfcover.sources.tables import PartitionedTable, by_day
 
+# Calls are counted where they are read, so only one row per run and minute reaches the state.
+STATE_PARTITIONS = 2
+
 _KEY = ("run_id", "window_start")
 _SCHEMA = (
     "run_id bigint, window_start timestamp_ntz, call_count bigint, throttled_count bigint, "
@@ -41,7 +44,7 @@ def failures_per_minute(calls: DataFrame) -> DataFrame:
 class CallMonitor:
     """A stored table of `failures_per_minute` that follows a stream of calls.
 
-    There is no watermark, so a late call still counts. The state is one small row per minute.
+    There is no watermark, so a late call still counts. Start the job with `STATE_PARTITIONS`.
     """
 
     def __init__(self, location: Location) -> None:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcover.sources.catalog import SCHEMAS
 from shelfcover.sources.storage import Location
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def watch(folder: Location, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a source table's schema."""
@@ -17,7 +19,23 @@ def watch(folder: Location, table: str, max_bytes_per_batch: int | None = None)
     return reader.parquet(folder.path)
 
 
-def drain(job: DataStreamWriter, checkpoint: Location) -> None:
-    """Go on from the checkpoint, process all that has arrived by now, and stop."""
-    resuming = job.option("checkpointLocation", checkpoint.path)
-    resuming.trigger(availableNow=True).start().awaitTermination()
+def start(
+    job: DataStreamWriter, checkpoint: Location, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a job where its checkpoint left off.
+
+    Spark splits a stream's state into as many parts as the session has shuffle partitions when
+    it first starts, and writes every part in every batch. Give `state_partitions` for small state.
+    """
+    settings = checkpoint.spark.conf
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+    try:
+        return job.start(checkpointLocation=checkpoint.path)
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def drain(job: DataStreamWriter, checkpoint: Location, state_partitions: int | None = None) -> None:
+    """Start a job, let it process all that has arrived by now, and wait until it has stopped."""
+    start(job.trigger(availableNow=True), checkpoint, state_partitions).awaitTermination()

@@ -31,7 +31,7 @@ from shelfcover.operators.ranking import top_per_key
 from shelfcover.policy import DEFAULT_POLICY, Policy
 from shelfcover.schema import POSITION_KEY, STORE_SKU, typed_schema
 from shelfcover.sources.storage import Location
-from shelfcover.sources.tables import PartitionedTable, Partitioning, by_bucket, by_month
+from shelfcover.sources.tables import MONTHLY, PartitionedTable, Partitioning, by_bucket
 
 _STORE_DAY = ("business_date", "store_name")
 _COSTS = ("sales_cost", "shrinkage_cost", "closing_cost")
@@ -62,25 +62,28 @@ class LiveTable(ABC):
 class LiveBronze(LiveTable):
     """Bronze without a lookback: an arriving row replaces the stored one if it ranks higher."""
 
-    def __init__(self, location: Location, partitioning: Partitioning = by_month("month")) -> None:
+    def __init__(self, location: Location, partitioning: Partitioning = MONTHLY) -> None:
         self._positions = _ranked_table(location, partitioning, BRONZE_COLUMNS)
 
     def absorb(self, raw: DataFrame) -> None:
+        """Merge the batch into the stored positions."""
         _merge(type_keys(raw), self._positions, best_copies)
 
     def read(self) -> DataFrame:
+        """One typed row per date, store name and SKU."""
         return self._positions.read().select(*BRONZE_COLUMNS)
 
 
 class LiveStoreTotals(LiveTable):
     """Totals per store and day in which a restated position replaces its earlier figures."""
 
-    def __init__(self, location: Location, partitioning: Partitioning = by_month("month")) -> None:
+    def __init__(self, location: Location, partitioning: Partitioning = MONTHLY) -> None:
         columns = (*POSITION_KEY, "closing_balance", *_COSTS)
         self._positions = _ranked_table(location / "positions", partitioning, columns)
         self._totals = PartitionedTable(location / "totals", partitioning, _TOTALS_SCHEMA)
 
     def absorb(self, raw: DataFrame) -> None:
+        """Merge the batch, and total the partitions that it touched again."""
         touched = _merge(type_keys(raw).dropna(subset=_STORE_DAY), self._positions, best_copies)
         totals = (
             self._positions.read(touched)
@@ -91,10 +94,10 @@ class LiveStoreTotals(LiveTable):
                 *[rounded_sum(name).alias(name) for name in _COSTS],
             )
         )
-        self._totals.recover()
-        self._totals.replace(totals, touched)
+        self._totals.overwrite_partitions(totals, touched)
 
     def read(self) -> DataFrame:
+        """Positions, stockouts and costs per date and store."""
         return self._totals.read()
 
 
@@ -117,12 +120,13 @@ class LiveAlerts(LiveTable):
         buckets: int = 8,
     ) -> None:
         self._regions, self._policy = regions, policy
-        partitioning = by_bucket("bucket", ["store_name"], buckets)
+        partitioning = by_bucket("store_name", buckets)
         columns = (*POSITION_KEY, "closing_balance", "sales_qty")
         self._positions = _ranked_table(location / "positions", partitioning, columns)
         self._alerts = PartitionedTable(location / "alerts", partitioning, _ALERTS_SCHEMA)
 
     def absorb(self, raw: DataFrame) -> None:
+        """Merge the batch, and raise and clear the alerts of the partitions that it touched."""
         touched = _merge(identified(type_keys(raw)), self._positions, _averaged_copies)
         latest = (
             self._positions.read(touched)
@@ -134,11 +138,12 @@ class LiveAlerts(LiveTable):
             )
         )
         assessed = self._regions.attach(latest).withColumns(replenishment_columns(self._policy))
-        alerts = assessed.where(F.col("stock_health") == CRITICAL)
-        self._alerts.recover()
-        self._alerts.replace(alerts.select(*_ALERT_COLUMNS, "adc_7_days", "cover_days"), touched)
+        critical = assessed.where(F.col("stock_health") == CRITICAL)
+        alerts = critical.select(*_ALERT_COLUMNS, "adc_7_days", "cover_days")
+        self._alerts.overwrite_partitions(alerts, touched)
 
     def read(self) -> DataFrame:
+        """The alerts that stand."""
         return self._alerts.read()
 
 
@@ -156,11 +161,14 @@ def _merge(
     table.recover()
     touched = table.labels_of(arrivals)
     stored = table.read(touched)
-    table.replace(keep(stored.unionByName(type_measures(arrivals).select(stored.columns))), touched)
+    merged = keep(stored.unionByName(type_measures(arrivals).select(stored.columns)))
+    if set(touched).isdisjoint(table.labels()):
+        table.overwrite_partitions(merged, touched)
+    else:
+        table.replace(merged, touched)
     return touched
 
 
 def _averaged_copies(copies: DataFrame) -> DataFrame:
-    newest_first = [F.desc("business_date")]
-    newest = top_per_key(best_copies(copies), STORE_SKU, newest_first, ADC_SPANS["adc_7_days"], "age")
-    return newest.drop("age")
+    span, newest_first = ADC_SPANS["adc_7_days"], [F.desc("business_date")]
+    return top_per_key(best_copies(copies), STORE_SKU, newest_first, span, "age").drop("age")
