@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import inf
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,11 +22,10 @@ _NOISE_PLACES = 8
 
 def parse_number(text: Column) -> Column:
     """A finite decimal numeral, with optional sign, exponent and outer spaces, as a double."""
+    number = text.try_cast("double")
+    is_valid = text.rlike(_NUMERAL) & (F.abs(number) < inf)
     # Most landed measures are the extract's own zero, which needs neither pattern nor cast.
-    value = F.when(text == "0.0", 0.0).when(text.rlike(_NUMERAL), text.try_cast("double"))
-    # Only a finite value minus itself is zero. Naming it twice also makes Spark generate the
-    # parse as a method of its own, which keeps a projection of all measures compilable.
-    return F.when(value - value == 0, value)
+    return _out_of_line(F.when(text == "0.0", 0.0).when(is_valid, number))
 
 
 def parse_sku(text: Column) -> Column:
@@ -47,9 +48,9 @@ def ceil_cents(value: Column) -> Column:
     return F.when(F.abs(cents) < _WHOLE_FROM, F.ceil(cents)).otherwise(cents) / 100
 
 
-def without_noise(total: Column) -> Column:
-    """A sum of doubles without the last digits, which depend on the order of addition."""
-    return F.round(total, _NOISE_PLACES)
+def without_noise(value: Column) -> Column:
+    """A double without its last digits, which depend on the order in which sums were taken."""
+    return F.round(value, _NOISE_PLACES)
 
 
 def round_total(total: Column) -> Column:
@@ -60,3 +61,12 @@ def round_total(total: Column) -> Column:
 def rounded_sum(value: Column | str) -> Column:
     """Aggregate: the sum to two decimals, ignoring nulls; 0 without any value."""
     return round_total(or_zero(F.sum(value)))
+
+
+def _out_of_line(value: Column) -> Column:
+    """The same value, named twice so that Spark generates its code as a method of its own.
+
+    Inline, the parsing of all measures makes one method too long for the JVM to compile, which
+    slows the whole stage down about tenfold.
+    """
+    return F.coalesce(value, value)

@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcover.functions.numbers import or_zero
+from shelfcover.functions.numbers import or_zero, without_noise
 from shelfcover.models.silver import ADC_SPANS
 from shelfcover.operators.merge import join_by_key
 from shelfcover.schema import POSITION_KEY, STORE_SKU
@@ -50,7 +50,7 @@ def forecast_sales(positions: DataFrame, start: date) -> DataFrame:
     week = F.sequence(F.lit(start), F.lit(start + timedelta(HORIZON_DAYS - 1)))
     return series.withColumn("business_date", F.explode(week)).select(
         *POSITION_KEY,
-        (F.col(f"level_{half_life}") * _weekday_factor()).alias("forecast_qty"),
+        without_noise(F.col(f"level_{half_life}") * _weekday_factor()).alias("forecast_qty"),
         "baseline_qty",
     )
 

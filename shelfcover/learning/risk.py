@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcover.functions.numbers import or_zero
+from shelfcover.functions.numbers import or_zero, without_noise
 from shelfcover.functions.stock import is_stockout
 from shelfcover.models.bronze import by_date
 from shelfcover.schema import POSITION_KEY
@@ -44,7 +44,7 @@ def score_stockouts(positions: DataFrame, first: date, last: date) -> DataFrame:
         return wanted.select(*POSITION_KEY, F.lit(0.5).alias("risk"), "ran_out")
 
     model = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4).fit(training)
-    risk = vector_to_array(F.col("probability"))[1]
+    risk = without_noise(vector_to_array(F.col("probability"))[1])
     return model.transform(wanted).select(*POSITION_KEY, risk.alias("risk"), "ran_out")
 
 

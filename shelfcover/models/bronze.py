@@ -28,6 +28,9 @@ BRONZE_SCHEMA = typed_schema(*BRONZE_COLUMNS)
 # What two copies of a position are compared on.
 TRUST_COLUMNS = ("load_dt", "ingested_at", "is_complete", "store_code", *ORIGIN_COLUMNS)
 
+# Some writers leave out the last measure, so its presence marks a complete row.
+COMPLETENESS_MARK = "house_consumed_cost"
+
 # Covers the extract's rolling window and a late file.
 LOOKBACK_DAYS = 8
 
@@ -47,16 +50,15 @@ def type_keys(raw: DataFrame) -> DataFrame:
     return raw.withColumns(
         {
             **{name: typed_columns()[name] for name in ("business_date", "sku")},
-            # Some writers leave out the last measure, so its presence marks a complete row.
-            "is_complete": F.col("house_consumed_cost").isNotNull(),
+            "is_complete": F.col(COMPLETENESS_MARK).isNotNull(),
             **{c: F.lit(None).cast("long") for c in ORIGIN_COLUMNS if c not in raw.columns},
         }
     )
 
 
 def type_measures(rows: DataFrame) -> DataFrame:
-    """The rows with their measures as doubles."""
-    return rows.withColumns({name: typed_columns()[name] for name in MEASURES})
+    """The rows with whichever measures they have as doubles."""
+    return rows.withColumns({c: typed_columns()[c] for c in rows.columns if c in MEASURES})
 
 
 def trust_order() -> list[Column]:

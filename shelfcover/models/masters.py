@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from math import prod
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcover.functions.text import match_name
 from shelfcover.operators.ranking import first_per_key, nulls_last
-from shelfcover.operators.sizing import LookupSize, broadcast_if_small, joined_sizes
+from shelfcover.operators.sizing import LookupSize, measure_lookups, prepare_lookups
 
 # What a spreadsheet leaves in a cell whose formula failed.
 _BROKEN_CELL = "#ERROR!"
@@ -88,19 +88,19 @@ class Masters:
 
     def fan_out(self) -> int:
         """An upper bound on the rows that `attach` makes of one position."""
-        return prod(size.most_repeats for size in self._sizes.values())
+        return prod(size.most_matches for size in self._sizes.values())
 
     def attach(self, positions: DataFrame) -> DataFrame:
         """Left-join every sheet.
 
-        Sheets that match alike are combined first, so the positions meet at most three joins.
-        Each is on a key column of its own: should it need a shuffle, Spark can split a hot
-        store's partition, and no later window inherits a partitioning by store.
+        Each join is on a key column of its own. Should it need a shuffle, Spark can then split a
+        hot store's partition, and no later window inherits a partitioning by store.
         """
         columns = [*positions.columns, *self.columns]
         for match in self._alike:
-            keyed = positions.withColumn("match_key", match.key(match.column))
-            positions = keyed.join(self._combined(match), "match_key", "left").drop("match_key")
+            for lookup in self._prepared(match):
+                keyed = positions.withColumn("match_key", match.key(match.column))
+                positions = keyed.join(lookup, "match_key", "left").drop("match_key")
         return positions.select(columns)
 
     def _lookup(self, name: str) -> DataFrame:
@@ -113,13 +113,12 @@ class Masters:
         key = sheet.match.key(sheet.name_column)
         return rows.where(key.isNotNull()).select(key.alias("match_key"), *sheet.attributes)
 
-    def _combined(self, match: Match) -> DataFrame:
+    def _prepared(self, match: Match) -> list[DataFrame]:
         lookups = self._alike[match]
         if len(lookups) == 1:
             # Spark knows a lone sheet's size from its files and picks the join by that.
-            return lookups[0]
-        combined = reduce(lambda left, right: left.join(right, "match_key", "full"), lookups)
-        return broadcast_if_small(combined, self._sizes[match])
+            return lookups
+        return prepare_lookups(lookups, "match_key", self._sizes[match])
 
     @cached_property
     def _alike(self) -> dict[Match, list[DataFrame]]:
@@ -130,5 +129,5 @@ class Masters:
 
     @cached_property
     def _sizes(self) -> dict[Match, LookupSize]:
-        sizes = joined_sizes(list(self._alike.values()), "match_key")
+        sizes = measure_lookups(list(self._alike.values()), "match_key")
         return dict(zip(self._alike, sizes, strict=True))

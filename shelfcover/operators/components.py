@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcover.operators.merge import join_by_key
 from shelfcover.sources.storage import materialize
 
 
@@ -29,21 +30,22 @@ def _settle(graph: DataFrame) -> DataFrame:
     return materialize(graph.where(F.col("high") != F.col("low")).distinct())
 
 
-def _least_below(graph: DataFrame, name: str) -> DataFrame:
-    return graph.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+def _with_least_below(graph: DataFrame, end: str) -> DataFrame:
+    """Add `least`: the least of the lesser neighbours of each edge's `end`, if it has any."""
+    least = graph.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
+    return join_by_key(graph, least, [end], "left")
 
 
 def _large_star(graph: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    linked = graph.join(_least_below(graph, "low"), "low", "left")
+    linked = _with_least_below(graph, "low")
     return linked.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    linked = graph.join(_least_below(graph, "high"), "high")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return linked.select(moved.alias("high"), F.col("least").alias("low"))
+    return _with_least_below(graph, "high").select(moved.alias("high"), F.col("least").alias("low"))
 
 
 def _is_stars(graph: DataFrame) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import prod
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcover.operators.merge import union_all
 
 # Session settings, and their defaults: the most rows of one group that a single task is asked to
-# sort, and the largest lookup table that is broadcast.
+# sort, and the most bytes of lookups that are broadcast for one key.
 TASK_ROWS_SETTING = "spark.shelfcover.taskRows"
 BROADCAST_BYTES_SETTING = "spark.shelfcover.broadcastBytes"
 _TASK_ROWS = 250_000
@@ -21,13 +22,23 @@ _BROADCAST_BYTES = 64 * 1024 * 1024
 # What a cell costs in a hash table beyond the length of its text.
 _CELL_OVERHEAD_BYTES = 24
 
+# Lookups stay apart if their join would be more than this many times their size.
+_MAX_INFLATION = 4
+
 
 @dataclass(frozen=True)
 class LookupSize:
-    """Upper bounds for a lookup table: the rows that share one key, and its bytes in memory."""
+    """Upper bounds for several lookup tables that share a key.
+
+    Attributes:
+        most_matches: the rows that one key makes when it is joined with all of them.
+        separate_bytes: their size in memory, together.
+        joined_bytes: the size of their full join. Keys that several of them repeat inflate it.
+    """
 
-    most_repeats: int = 1
-    total_bytes: int = 0
+    most_matches: int = 1
+    separate_bytes: int = 0
+    joined_bytes: int = 0
 
 
 def task_rows(rows: DataFrame) -> int:
@@ -40,10 +51,18 @@ def fits_one_task(rows: DataFrame, group_bound: int | None) -> bool:
     return group_bound is not None and group_bound <= task_rows(rows)
 
 
-def broadcast_if_small(lookup: DataFrame, size: LookupSize) -> DataFrame:
-    """The lookup, marked for broadcasting if its measured size allows, and for a shuffle if not."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    return lookup.hint("broadcast" if size.total_bytes <= limit else "merge")
+def prepare_lookups(lookups: Sequence[DataFrame], key: str, size: LookupSize) -> list[DataFrame]:
+    """What to left-join to a large table, one after the other, to add these lookups.
+
+    They are joined with each other first, so that they cost the table one join together, unless
+    that would multiply their rows. What is small enough is then broadcast; the rest is shuffled.
+    """
+    total_bytes = size.separate_bytes
+    if size.joined_bytes <= _MAX_INFLATION * size.separate_bytes:
+        lookups = [reduce(lambda left, right: left.join(right, key, "full"), lookups)]
+        total_bytes = size.joined_bytes
+    limit = int(lookups[0].sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    return [lookup.hint("broadcast" if total_bytes <= limit else "merge") for lookup in lookups]
 
 
 def largest_group(rows: DataFrame, keys: Sequence[Column | str]) -> int:
@@ -52,25 +71,27 @@ def largest_group(rows: DataFrame, keys: Sequence[Column | str]) -> int:
     return sizes.agg(F.max("count")).first()[0] or 0
 
 
-def joined_sizes(groups: Sequence[Sequence[DataFrame]], key: str) -> list[LookupSize]:
-    """For each group of tables, the size of their full join on `key`. One query, and no join."""
+def measure_lookups(groups: Sequence[Sequence[DataFrame]], key: str) -> list[LookupSize]:
+    """The size of each group of lookups. This takes one query and no join."""
     members = union_all(
         rows.select(F.lit(group).alias("group"), F.lit(place).alias("place"), key, _bytes(rows))
-        for group, tables in enumerate(groups)
-        for place, rows in enumerate(tables)
+        for group, lookups in enumerate(groups)
+        for place, rows in enumerate(lookups)
     )
-    widest = max(map(len, groups))
-    matches = [F.count_if(F.col("place") == place) for place in range(widest)]
+    repeats = [F.count_if(F.col("place") == place) for place in range(max(map(len, groups)))]
+    matches = prod(F.greatest(count, F.lit(1.0)) for count in repeats)
+    lookups_with_key = sum(F.least(count, F.lit(1)) for count in repeats)
     measured = (
         members.groupBy("group", key)
         .agg(
-            prod(F.greatest(count, F.lit(1.0)) for count in matches).alias("repeats"),
-            (F.max("bytes") * widest).alias("bytes"),
+            matches.alias("matches"),
+            (F.count("*") * F.max("bytes")).alias("separate"),
+            (matches * lookups_with_key * F.max("bytes")).alias("joined"),
         )
         .groupBy("group")
-        .agg(F.max("repeats"), F.sum(F.col("repeats") * F.col("bytes")))
+        .agg(F.max("matches"), F.sum("separate"), F.sum("joined"))
     )
-    found = {group: LookupSize(int(most), int(total)) for group, most, total in measured.collect()}
+    found = {group: LookupSize(*map(int, size)) for group, *size in measured.collect()}
     return [found.get(group, LookupSize()) for group in range(len(groups))]
 
 

@@ -162,10 +162,9 @@ def mart_incremental_refresh(
 ) -> DataFrame:
     """The mart as built at `first_run_time` and then refreshed, not rebuilt, for `run_date`."""
     views = Views(spark, data_dir)
-    warehouse = views.warehouse()
-    rebuild_bronze(_known_before(views.raw, first_run_time), warehouse.bronze)
-    location = warehouse.tables["inventory_summary"].location
-    mart = IncrementalMart(location, warehouse.bronze, views.masters)
+    bronze = views.warehouse().bronze
+    rebuild_bronze(_known_before(views.raw, first_run_time), bronze)
+    mart = IncrementalMart(scratch_folder(spark), bronze, views.masters)
     mart.rebuild(first_run_time.date())
     mart.merge(views.raw)
     mart.refresh(run_date)

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Positions are wide, and the JVM never compiles a generated method beyond this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One daily run generates several times as many classes as Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

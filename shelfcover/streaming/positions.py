@@ -9,7 +9,7 @@ outcome independent of the order of batches, and a replayed batch harmless.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from shelfcover.functions.numbers import rounded_sum
 from shelfcover.functions.stock import CRITICAL, is_stockout, replenishment_columns
 from shelfcover.models.bronze import (
     BRONZE_COLUMNS,
+    COMPLETENESS_MARK,
     TRUST_COLUMNS,
     best_copies,
     identified,
@@ -31,7 +32,7 @@ from shelfcover.operators.ranking import top_per_key
 from shelfcover.policy import DEFAULT_POLICY, Policy
 from shelfcover.schema import POSITION_KEY, STORE_SKU, typed_schema
 from shelfcover.sources.storage import Location
-from shelfcover.sources.tables import MONTHLY, PartitionedTable, Partitioning, by_bucket
+from shelfcover.sources.tables import DAILY, PartitionedTable, Partitioning, by_bucket
 
 _STORE_DAY = ("business_date", "store_name")
 _COSTS = ("sales_cost", "shrinkage_cost", "closing_cost")
@@ -44,11 +45,21 @@ _ALERTS_SCHEMA = f"{typed_schema(*_ALERT_COLUMNS)}, adc_7_days double, cover_day
 
 
 class LiveTable(ABC):
-    """A stored table that is brought up to date with each batch of raw rows."""
+    """A result that rests on stored positions and is brought up to date with each batch."""
+
+    def __init__(self, location: Location, partitioning: Partitioning, *columns: str) -> None:
+        self._columns = list(dict.fromkeys([*POSITION_KEY, *columns, *TRUST_COLUMNS]))
+        schema = typed_schema(*self._columns)
+        self._positions = PartitionedTable(location / "positions", partitioning, schema)
 
     def follow(self, raw: DataFrame) -> DataStreamWriter:
-        """A job that feeds this table from a stream."""
-        return raw.writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
+        """A job that feeds this table from a stream of raw rows."""
+        # Spark can't prune the columns of a batch once it has been handed to a function.
+        return self.relevant(raw).writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
+
+    def relevant(self, raw: DataFrame) -> DataFrame:
+        """Raw rows with only the columns that the result depends on."""
+        return raw.select([c for c in raw.columns if c in (*self._columns, COMPLETENESS_MARK)])
 
     @abstractmethod
     def absorb(self, raw: DataFrame) -> None:
@@ -56,18 +67,32 @@ class LiveTable(ABC):
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The table as of the last batch."""
+        """The result as of the last batch."""
+
+    def _merge(
+        self, arrivals: DataFrame, keep: Callable[[DataFrame], DataFrame] = best_copies
+    ) -> list[str]:
+        """Store what `keep` leaves of arriving and stored rows; give the partitions written."""
+        table = self._positions
+        table.recover()
+        touched = table.labels_of(arrivals)
+        typed = type_measures(arrivals).select(self._columns)
+        if set(touched).isdisjoint(table.labels()):
+            table.overwrite_partitions(keep(typed), touched)
+        else:
+            table.replace(keep(table.read(touched).unionByName(typed)), touched)
+        return touched
 
 
 class LiveBronze(LiveTable):
     """Bronze without a lookback: an arriving row replaces the stored one if it ranks higher."""
 
-    def __init__(self, location: Location, partitioning: Partitioning = MONTHLY) -> None:
-        self._positions = _ranked_table(location, partitioning, BRONZE_COLUMNS)
+    def __init__(self, location: Location, partitioning: Partitioning = DAILY) -> None:
+        super().__init__(location, partitioning, *BRONZE_COLUMNS)
 
     def absorb(self, raw: DataFrame) -> None:
         """Merge the batch into the stored positions."""
-        _merge(type_keys(raw), self._positions, best_copies)
+        self._merge(type_keys(raw))
 
     def read(self) -> DataFrame:
         """One typed row per date, store name and SKU."""
@@ -77,14 +102,13 @@ class LiveBronze(LiveTable):
 class LiveStoreTotals(LiveTable):
     """Totals per store and day in which a restated position replaces its earlier figures."""
 
-    def __init__(self, location: Location, partitioning: Partitioning = MONTHLY) -> None:
-        columns = (*POSITION_KEY, "closing_balance", *_COSTS)
-        self._positions = _ranked_table(location / "positions", partitioning, columns)
+    def __init__(self, location: Location, partitioning: Partitioning = DAILY) -> None:
+        super().__init__(location, partitioning, "closing_balance", *_COSTS)
         self._totals = PartitionedTable(location / "totals", partitioning, _TOTALS_SCHEMA)
 
     def absorb(self, raw: DataFrame) -> None:
         """Merge the batch, and total the partitions that it touched again."""
-        touched = _merge(type_keys(raw).dropna(subset=_STORE_DAY), self._positions, best_copies)
+        touched = self._merge(type_keys(raw).dropna(subset=_STORE_DAY))
         totals = (
             self._positions.read(touched)
             .groupBy(*_STORE_DAY)
@@ -119,15 +143,14 @@ class LiveAlerts(LiveTable):
         policy: Policy = DEFAULT_POLICY,
         buckets: int = 8,
     ) -> None:
-        self._regions, self._policy = regions, policy
         partitioning = by_bucket("store_name", buckets)
-        columns = (*POSITION_KEY, "closing_balance", "sales_qty")
-        self._positions = _ranked_table(location / "positions", partitioning, columns)
+        super().__init__(location, partitioning, "closing_balance", "sales_qty")
         self._alerts = PartitionedTable(location / "alerts", partitioning, _ALERTS_SCHEMA)
+        self._regions, self._policy = regions, policy
 
     def absorb(self, raw: DataFrame) -> None:
         """Merge the batch, and raise and clear the alerts of the partitions that it touched."""
-        touched = _merge(identified(type_keys(raw)), self._positions, _averaged_copies)
+        touched = self._merge(identified(type_keys(raw)), keep=_averaged_copies)
         latest = (
             self._positions.read(touched)
             .groupBy(*STORE_SKU)
@@ -147,28 +170,6 @@ class LiveAlerts(LiveTable):
         return self._alerts.read()
 
 
-def _ranked_table(
-    location: Location, partitioning: Partitioning, columns: Sequence[str]
-) -> PartitionedTable:
-    stored = dict.fromkeys([*columns, *TRUST_COLUMNS])
-    return PartitionedTable(location, partitioning, typed_schema(*stored))
-
-
-def _merge(
-    arrivals: DataFrame, table: PartitionedTable, keep: Callable[[DataFrame], DataFrame]
-) -> list[str]:
-    """Store what `keep` leaves of arriving and stored rows; give the partitions written."""
-    table.recover()
-    touched = table.labels_of(arrivals)
-    stored = table.read(touched)
-    merged = keep(stored.unionByName(type_measures(arrivals).select(stored.columns)))
-    if set(touched).isdisjoint(table.labels()):
-        table.overwrite_partitions(merged, touched)
-    else:
-        table.replace(merged, touched)
-    return touched
-
-
 def _averaged_copies(copies: DataFrame) -> DataFrame:
     span, newest_first = ADC_SPANS["adc_7_days"], [F.desc("business_date")]
     return top_per_key(best_copies(copies), STORE_SKU, newest_first, span, "age").drop("age")

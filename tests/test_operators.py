@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfcover.concurrency import run_together
 from shelfcover.models.silver import with_consumption
-from shelfcover.operators import chains, similarity
+from shelfcover.operators import chains, similarity, sizing
 from shelfcover.operators.components import component_roots
 from shelfcover.operators.merge import differing_rows, join_by_key, union_all, upsert
 from shelfcover.operators.ordered import with_preceding
 from shelfcover.operators.ranking import top_per_key
-from shelfcover.operators.sizing import TASK_ROWS_SETTING, joined_sizes, largest_group
+from shelfcover.operators.sizing import TASK_ROWS_SETTING, largest_group
 from shelfcover.operators.trailing import Series, with_trailing_means
 from shelfcover.schema import typed_schema
 from shelfcover.sources.storage import literal_rows
@@ -151,12 +151,19 @@ def test_batches_are_aligned_by_name(spark):
     assert values(union_all(batches), "a", "b") == [(None, 3), (1, 2)]
 
 
-def test_size_of_a_join_is_known_without_joining(spark):
+def test_lookups_are_measured_without_joining_them(spark):
     one = literal_rows(spark, [("a",), ("a",), ("b",), ("b",), ("b",)], "key string")
     other = literal_rows(spark, [("a",), ("a",), ("c",)], "key string")
-    both, alone, nothing = joined_sizes([[one, other], [one], [one.limit(0)]], "key")
-    assert (both.most_repeats, alone.most_repeats, nothing.most_repeats) == (4, 3, 1)
-    assert both.total_bytes > alone.total_bytes > nothing.total_bytes == 0
+    both, alone, nothing = sizing.measure_lookups([[one, other], [one], [one.limit(0)]], "key")
+    assert (both.most_matches, alone.most_matches, nothing) == (4, 3, sizing.LookupSize())
+    assert both.joined_bytes > both.separate_bytes > alone.separate_bytes == alone.joined_bytes
+
+
+@pytest.mark.parametrize("repeats, joins", [(2, 1), (50, 2)])
+def test_lookups_share_one_join_unless_they_multiply(spark, repeats, joins):
+    lookups = [literal_rows(spark, [("a", 1)] * repeats, f"key string, {c} int") for c in "xy"]
+    (size,) = sizing.measure_lookups([lookups], "key")
+    assert len(sizing.prepare_lookups(lookups, "key", size)) == joins
 
 
 def test_a_failed_job_is_raised_after_the_others_have_ended(spark):

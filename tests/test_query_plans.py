@@ -97,7 +97,7 @@ def test_a_hot_store_is_split_when_sheets_are_too_large_to_broadcast(spark, hot_
 def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, dirty_dir, capsys):
     views = Views(spark, dirty_dir)
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        for rows in (views.bronze, views.main, build_mart(views.main, march(10))):
+        for rows in (views.bronze, views.resolved, views.main, build_mart(views.main, march(10))):
             rows.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
     assert sizes and all(0 < int(size) <= 8000 for size in sizes)
