@@ -24,7 +24,7 @@ from shelfcover.extract.stores import NoUsableStores, store_entries
 from shelfcover.extract.windows import RunSettings
 from shelfcover.models.bronze import LOOKBACK_DAYS
 from shelfcover.models.masters import Masters
-from shelfcover.plans.bronze import merge_bronze, rebuild_bronze
+from shelfcover.plans.bronze import merge_bronze, rebuild_bronze, sync_deletes
 from shelfcover.plans.build import build_gold, build_silver
 from shelfcover.plans.daily import Workspace, run_day
 from shelfcover.plans.land import land_fetch, load_raw, preview_fetch
@@ -35,6 +35,8 @@ from shelfcover.sources.catalog import Sources
 from shelfcover.sources.service import LivePages, RecordedPages
 from shelfcover.sources.storage import Location, literal_rows
 from shelfcover.sources.tables import DAILY, MONTHLY, UnfinishedWrite
+from shelfcover.streaming.control import drain
+from shelfcover.streaming.raw import raw_loader
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +101,10 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Append the landing folder to raw."""
     workspace = _workspace(spark, options)
-    load_raw(workspace.landing, workspace.raw, options.run_time)
+    if options.only_new:
+        drain(raw_loader(workspace.landing, workspace.raw), workspace.runs / "load_checkpoint")
+    else:
+        load_raw(workspace.landing, workspace.raw, options.run_time)
     return True
 
 
@@ -111,6 +116,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
         rebuild_bronze(raw, warehouse.bronze)
     else:
         merge_bronze(raw, warehouse.bronze, options.lookback_days)
+    if options.sync_deletes:
+        log.info("%d positions were withdrawn", sync_deletes(raw, warehouse.bronze).count())
     build_silver(warehouse, masters)
     build_gold(warehouse, options.run_time, options.policy)
     return True
@@ -205,9 +212,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_daily, _storage_options, _source_options, _fetch_options, _model_options)
     add = command(_extract, _storage_options, _source_options, _fetch_options, _show_options)
     add("--dry-run", action="store_true", help="show what would be landed and land nothing")
-    command(_load, _storage_options)
+    add = command(_load, _storage_options)
+    add("--only-new", action="store_true", help="skip the files that were loaded this way before")
     add = command(_build, _storage_options, _source_options, _model_options)
     add("--full-refresh", action="store_true", help="rebuild bronze from all of raw")
+    add("--sync-deletes", action="store_true", help="drop positions that a reload no longer has")
     command(_test, _storage_options)
     command(_freshness, _storage_options)
     add = command(_query, _source_options, _show_options)

@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcover.models import star
+from shelfcover.models.bronze import type_keys
 from shelfcover.models.mart import build_mart
 from shelfcover.models.masters import MASTER_COLUMNS, Masters, best_store_rows
 from shelfcover.models.silver import (
@@ -61,8 +62,8 @@ def fact_item_balance(
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The date dimension. No sheet adds or removes a date, so none is joined."""
-    dates = star.date_dimension(real_stores(Views(spark, data_dir).bronze))
+    """The date dimension. Neither deduplication nor a sheet changes which dates occur."""
+    dates = star.date_dimension(real_stores(type_keys(Views(spark, data_dir).raw)))
     return Warehouse.open(spark, warehouse_dir).store("dim_date", dates)
 
 
@@ -72,9 +73,9 @@ def dim_store(
     warehouse_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """The store dimension, with its two sheets joined to distinct names instead of positions."""
+    """The store dimension. Every store name in raw reaches bronze, so those names suffice."""
     views = Views(spark, data_dir)
-    names = real_stores(views.bronze).select("store_name").distinct()
+    names = real_stores(views.raw).select("store_name").distinct()
     described = Masters(views.sources.masters("outlet_category", "store_master")).attach(names)
     stores = star.store_dimension(with_store_key(described), run_time)
     return Warehouse.open(spark, warehouse_dir).store("dim_store", stores)

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcover.models.bronze import build_bronze, identified
 from shelfcover.models.masters import Masters
-from shelfcover.models.silver import build_main, longest_series, resolve, with_consumption
+from shelfcover.models.silver import (
+    build_main,
+    longest_series,
+    real_stores,
+    resolve,
+    with_consumption,
+)
 from shelfcover.models.warehouse import Warehouse, partitioning_for
 from shelfcover.sources.catalog import Sources
 
@@ -49,10 +55,15 @@ class Views:
         """Bronze with all six sheets and the averages."""
         return resolve(self.bronze, self.masters, superset=self.raw)
 
+    @cached_property
+    def resolved_stores(self) -> DataFrame:
+        """`resolved` for real stores only. The sheets repeat a broken cell more than any name."""
+        return resolve(real_stores(self.bronze), self.masters, superset=real_stores(self.raw))
+
     @cached_property
     def main(self) -> DataFrame:
         """The conformed fact."""
-        return build_main(self.resolved)
+        return build_main(self.resolved_stores)
 
     def warehouse(self, path: str | None = None) -> Warehouse:
         """A place to store the models, laid out for the size of this history."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcover.operators.merge import union_all
+from shelfcover.operators.merge import join_by_key, union_all
 from shelfcover.sources.storage import materialize
 
 MAX_EDITS = 2
@@ -29,18 +29,20 @@ def near_pairs(probes: DataFrame, targets: DataFrame, scope: str) -> DataFrame:
     The inputs have a column `probe` and `target` respectively. Only texts of one scope can pair.
     """
     members = _members(probes, scope, "probe").unionByName(_members(targets, scope, "target"))
+    # Filing multiplies the rows, so their size before it says too little about the tasks needed.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     candidates = []
     while True:
-        members = materialize(_into_buckets(members))
+        members = materialize(_into_buckets(members.repartition(tasks, "text").distinct()))
         buckets = materialize(_shared_buckets(members))
         crowded = buckets.where("is_crowded")
-        ready = members.join(buckets.where(~F.col("is_crowded")), "bucket", "left_semi")
+        ready = join_by_key(members, buckets.where(~F.col("is_crowded")), ["bucket"], "left_semi")
         candidates.append(_pairs(ready, scope))
         if crowded.isEmpty():
             break
-        members = members.join(crowded, "bucket", "left_semi")
+        members = join_by_key(members, crowded, ["bucket"], "left_semi")
 
-    distance = F.levenshtein("probe", "target", MAX_EDITS)
+    distance = _distance("probe", "target")
     return union_all(candidates).distinct().withColumn("distance", distance).where("distance >= 0")
 
 
@@ -102,7 +104,14 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 
 
 def _pairs(members: DataFrame, scope: str) -> DataFrame:
-    is_probe = F.col("is_probe")
-    probes = members.where(is_probe).select("bucket", scope, F.col("text").alias("probe"))
-    targets = members.where(~is_probe).select("bucket", scope, F.col("text").alias("target"))
-    return probes.join(targets, ["bucket", scope]).drop("bucket")
+    """The members of a bucket that are near each other in the part that it leaves open."""
+    is_probe, columns = F.col("is_probe"), ("bucket", scope, "text", "rest")
+    probes = members.where(is_probe).select(*columns).toDF("bucket", scope, "probe", "own")
+    targets = members.where(~is_probe).select(*columns).toDF("bucket", scope, "target", "other")
+    near = probes.join(targets, ["bucket", scope]).where(_distance("own", "other") >= 0)
+    return near.select(scope, "probe", "target")
+
+
+def _distance(one: str, other: str) -> Column:
+    """The edit distance, or -1 beyond `MAX_EDITS`."""
+    return F.levenshtein(one, other, MAX_EDITS)

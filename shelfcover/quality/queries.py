@@ -42,7 +42,7 @@ def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension keys with several rows, and the fact rows that a join on them would multiply."""
-    return ambiguous_dimension_keys(Views(spark, data_dir).resolved)
+    return ambiguous_dimension_keys(Views(spark, data_dir).resolved_stores)
 
 
 def bronze_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
