@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from math import inf
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -22,7 +23,7 @@ _STARTS = 3
 
 
 def weekly_profiles(bronze: DataFrame) -> DataFrame:
-    """Each store's mean sales per weekday, as `SHARES` that add up to 1."""
+    """Each store's mean sales per weekday, as `SHARES` of a week whose total doesn't overflow."""
     sales = F.col("sales_qty")
     on_weekday = {
         name: F.when(F.weekday("business_date") == day, sales) for day, name in enumerate(SHARES)
@@ -33,7 +34,7 @@ def weekly_profiles(bronze: DataFrame) -> DataFrame:
         bronze.where(F.col("store_name").isNotNull() & (sales > 0))
         .groupBy("store_name")
         .agg(fewest_rows.alias("rows"), *[F.avg(x).alias(name) for name, x in on_weekday.items()])
-        .where(F.col("rows") >= MIN_ROWS_PER_WEEKDAY)
+        .where((F.col("rows") >= MIN_ROWS_PER_WEEKDAY) & (week < inf))
         .select("store_name", *[(F.col(name) / week).alias(name) for name in SHARES])
     )
 

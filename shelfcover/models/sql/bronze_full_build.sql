@@ -1,5 +1,5 @@
 -- The most trustworthy copy of each position.
 -- uses: typed_copies
-SELECT * EXCLUDE (call_id, element_no, row_id, is_new, is_complete, sku_text, trust_rank)
+SELECT * EXCLUDE (is_new, sku_text, trust_rank)
 FROM typed_copies
 WHERE trust_rank = 1

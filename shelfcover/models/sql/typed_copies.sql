@@ -1,6 +1,9 @@
 -- Every raw row, typed, and ranked among the copies of its position.
 -- uses: raw_rows
-SELECT *,
+SELECT business_date, store_name, store_code, branch_labels, sku,
+    item_type, category, item_name, measuring_unit, COLUMNS('^(opening|closing)'), activity,
+    COLUMNS('^(yield|sales|returns|voided|purchase|audit|adjustment|shrinkage|transfer|house)'),
+    source_file, load_dt, ingested_at, is_new, sku_text,
     row_number() OVER (
         PARTITION BY business_date, store_name, sku
         ORDER BY load_dt DESC NULLS FIRST, ingested_at DESC, is_complete DESC,

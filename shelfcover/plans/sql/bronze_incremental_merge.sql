@@ -8,7 +8,7 @@ WITH stored AS (
     WHERE load_dt >= (SELECT max(load_dt) - 8 FROM stored)
         OR (SELECT max(load_dt) FROM stored) IS NULL
 )
-SELECT * EXCLUDE (call_id, element_no, row_id, is_new, is_complete, sku_text, trust_rank, turn)
+SELECT * EXCLUDE (is_new, sku_text, trust_rank, turn)
 FROM (SELECT *, 1 AS turn FROM taken UNION ALL SELECT *, 2 FROM stored)
 QUALIFY row_number() OVER (
     PARTITION BY business_date, store_name, sku ORDER BY turn, trust_rank

@@ -2,7 +2,7 @@
 WITH loads AS (
     SELECT source_file, load_dt, ingested_at, count(*) AS row_count FROM raw_positions GROUP BY ALL
 )
-SELECT *, (high_water_mark - load_dt)::INTEGER AS days_behind
+SELECT * EXCLUDE (row_count), (high_water_mark - load_dt)::INTEGER AS days_behind, row_count
 FROM (
     SELECT *,
         (SELECT max(load_dt) FROM loads earlier WHERE earlier.ingested_at < loads.ingested_at)

@@ -23,6 +23,8 @@ WITH stores AS (
     UNION ALL SELECT *, 'item_freezer_volume',
         (SELECT count(*) FROM item_freezer_volume WHERE item_name = lookup_name) FROM items
 )
-SELECT *, if(match_count = 0, 'missing', 'repeated') AS problem
+SELECT master_name, lookup_name,
+    if(match_count = 0, 'missing', 'repeated') AS problem,
+    match_count, position_rows
 FROM counted
 WHERE match_count > 1 OR (match_count = 0 AND master_name <> 'item_freezer_volume')

@@ -16,8 +16,8 @@ SELECT date_trunc('month', business_date)::DATE AS month_start,
     count(*) FILTER (kind = 'superseded') AS superseded_rows,
     count(*) FILTER (kind = 'storeless') AS storeless_rows,
     count(*) FILTER (kind = 'non_store') AS non_store_rows,
+    count(*) FILTER (kind = 'fact') - count(*) FILTER (kind = 'kept') AS multiplied_rows,
     count(*) FILTER (kind = 'fact') AS fact_rows,
-    fact_rows - count(*) FILTER (kind = 'kept') AS multiplied_rows,
     count(*) FILTER (kind = 'mart') AS mart_rows
 FROM layers
 GROUP BY month_start

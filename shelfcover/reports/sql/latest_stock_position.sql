@@ -1,6 +1,6 @@
 -- The newest row of each store and SKU.
 -- uses: replenishment_metrics
-SELECT *,
+SELECT store_name, sku, * EXCLUDE (store_name, sku),
     (DATE '2025-03-10' - business_date)::INTEGER AS days_since_seen,
     days_since_seen <= 7 AS is_current
 FROM replenishment_metrics

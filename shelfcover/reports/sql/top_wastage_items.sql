@@ -1,7 +1,8 @@
 -- The five SKUs with the most shrinkage cost per store and month.
 -- uses: identified_positions
-SELECT *,
+SELECT month_start, store_name,
     (row_number() OVER (store_month ORDER BY wastage_cost DESC, sku))::INTEGER AS wastage_rank,
+    sku, wastage_cost, wastage_qty,
     wastage_cost / sum(wastage_cost) OVER store_month AS store_share
 FROM (
     SELECT date_trunc('month', business_date)::DATE AS month_start, store_name, sku,

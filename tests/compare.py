@@ -20,13 +20,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    """Equal columns, types and rows in any order; doubles may differ in their last digits."""
+    """The same columns, and the same rows in any order; doubles may differ in their last digits."""
     got = actual.toArrow()
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert {f.name: f.type for f in got.schema} == {f.name: f.type for f in wanted.schema}
+    assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
 
-    got, wanted = _in_order(got), _in_order(wanted.select(got.column_names))
+    got, wanted = _in_order(got), _in_order(wanted)
     for name in got.column_names:
         differs = np.flatnonzero(~_equal(got[name], wanted[name]))
         assert not differs.size, (
