@@ -17,17 +17,15 @@ def union_all(batches: Iterable[DataFrame]) -> DataFrame:
 def join_by_key(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join on keys of equal name and type; null matches null.
+    """An inner, left, semi or anti join on like-named keys in which null matches null.
 
     Adaptive execution splits the partition of a hot key only if the join shares its shuffle with
-    no aggregate or window before or after it. Joining on the keys' hash too makes sure of that.
+    no aggregate or window before or after it. A null-safe join is partitioned differently from
+    those, so use this one for hot keys even where they can't be null.
     """
     renamed = {key: f"_other_{key}" for key in keys}
-    condition = [
-        F.xxhash64(*renamed) == F.xxhash64(*renamed.values()),
-        *[F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()],
-    ]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

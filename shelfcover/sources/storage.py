@@ -59,6 +59,12 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Write a new small file so that it appears whole or not at all."""
+        draft = Location(self.spark, f"{self.path}.draft")
+        draft.write_text(text)
+        draft.move_to(self)
+
     def read_text(self) -> str:
         """Read a small file."""
         stream = self._file_system.open(self._hadoop_path)

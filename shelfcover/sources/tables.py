@@ -14,6 +14,9 @@ from shelfcover.sources.storage import Location, no_rows
 
 UNDATED = "undated"
 
+# Lies beside the saved rows of a replacement from when they are complete until they are applied.
+_PLAN = "plan.json"
+
 
 class UnfinishedWrite(RuntimeError):
     """The table was left in mid-write and must be recovered before it is read."""
@@ -142,8 +145,7 @@ class PartitionedTable:
         with (self.location / "_pending").work_folder() as change:
             self._within(rows, labels).write.parquet((change / "rows").path)
             plan = {"labels": sorted(labels), "schema": rows.schema.jsonValue()}
-            (change / "plan.json").write_text(json.dumps(plan))
-            (change / "_READY").write_text()
+            (change / _PLAN).publish_text(json.dumps(plan))
             self._apply(change)
 
     def recover(self) -> None:
@@ -161,15 +163,14 @@ class PartitionedTable:
         return self.location / f"_BUILT_BY_{self.partitioning.name}"
 
     def _apply(self, change: Location) -> None:
-        plan = json.loads((change / "plan.json").read_text())
+        plan = json.loads((change / _PLAN).read_text())
         reader = self.location.spark.read.schema(StructType.fromJson(plan["schema"]))
         self.overwrite_partitions(reader.parquet((change / "rows").path), plan["labels"])
-        (change / "_APPLIED").write_text()
+        (change / _PLAN).move_to(change / "applied.json")
 
     def _unfinished(self) -> list[Location]:
         pending = self.location / "_pending"
-        changes = [pending / name for name in pending.names()]
-        return [c for c in changes if (c / "_READY").exists() and not (c / "_APPLIED").exists()]
+        return [pending / name for name in pending.names() if (pending / name / _PLAN).exists()]
 
     def _within(self, rows: DataFrame, labels: Collection[str]) -> DataFrame:
         return rows.where(self.partitioning.label().isin(list(labels)))

@@ -10,9 +10,11 @@ from shelfcover.cli import ready_made_queries
 from shelfcover.models.bronze import within_lookback
 from shelfcover.models.mart import build_mart
 from shelfcover.models.masters import Masters
+from shelfcover.models.silver import with_consumption
 from shelfcover.models.views import Views
 from shelfcover.operators.merge import join_by_key
-from shelfcover.operators.sizing import BROADCAST_BYTES_SETTING
+from shelfcover.operators.ordered import with_preceding
+from shelfcover.operators.sizing import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from shelfcover.plans.daily import Workspace
 from shelfcover.plans.land import load_raw
 from tests.support import final_plan, march, noon, raw_row, settings, table
@@ -26,6 +28,7 @@ TINY_CLUSTER = {
     "spark.sql.shuffle.partitions": 32,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
 
@@ -94,6 +97,27 @@ def test_a_hot_store_is_split_when_sheets_are_too_large_to_broadcast(spark, hot_
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+def largest_share(rows):
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = rows.select(F.spark_partition_id().alias("task"), "*").toPandas().task
+    return tasks.value_counts(normalize=True).max()
+
+
+def test_one_huge_series_on_one_day_is_averaged_by_many_tasks(spark, hot_store):
+    fixed = {"item_name": F.lit("Peas"), "business_date": F.lit(march(1)), "sales_qty": F.lit(1.0)}
+    positions = hot_store.withColumnRenamed("id", "sku").withColumns(fixed)
+    with settings(spark, TINY_CLUSTER):
+        assert largest_share(with_consumption(positions)) > 0.5
+        with settings(spark, {TASK_ROWS_SETTING: 10_000}):
+            assert largest_share(with_consumption(positions)) < 0.1
+
+
+def test_one_huge_group_is_ranked_by_many_tasks(spark, hot_store):
+    with settings(spark, TINY_CLUSTER):
+        ranked = with_preceding(hot_store, ["store_name"], ["id"], {"before": (F.sum, F.lit(1))})
+        assert largest_share(ranked) < 0.2
+
+
 def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, dirty_dir, capsys):
     views = Views(spark, dirty_dir)
     with settings(spark, {"spark.sql.adaptive.enabled": False}):

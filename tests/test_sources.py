@@ -1,5 +1,6 @@
 """Stored tables, the landing folder, raw, and where source tables can lie."""
 
+from contextlib import nullcontext
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from shelfcover.schema import POSITION_COLUMNS
 from shelfcover.sources.catalog import Sources
 from shelfcover.sources.landing import Landing
 from shelfcover.sources.raw import RawTable, describe_payloads
-from shelfcover.sources.storage import literal_rows, materialize
+from shelfcover.sources.storage import Location, literal_rows, materialize
 from shelfcover.sources.tables import DAILY, MONTHLY, PartitionedTable, UnfinishedWrite
 from tests.support import march, noon, settings, table, values
 
@@ -72,6 +73,15 @@ def test_a_stopped_replace_is_unreadable_until_recovered(spark, root, monkeypatc
     assert values(stored.read(), "note") == ["newer", "old"]
 
 
+def test_a_half_removed_copy_is_never_applied_again(spark, root, monkeypatch):
+    stored, change = PartitionedTable(root, DAILY, SCHEMA), root / "_pending" / "kept"
+    monkeypatch.setattr(Location, "work_folder", lambda _: nullcontext(change))
+    stored.replace(notes(spark, "new", 1), labels(1))
+    for file in sorted(path for path in Path(change.path).rglob("*") if path.is_file()):
+        file.unlink()
+        stored.require_finished()
+
+
 def test_rows_that_cannot_be_computed_leave_the_table_as_it_was(spark, root):
     stored = PartitionedTable(root, DAILY, SCHEMA)
     stored.overwrite(notes(spark, "old", 1))
