@@ -110,19 +110,25 @@ def quarterly_movements(
 ) -> DataFrame:
     """Sales, purchases and shrinkage from the star schema, by quarter, outlet type and product.
 
-    A dimension can repeat a key, so each is first reduced to the least value per key.
+    The fact is summed by quarter before it meets the two dimensions that grow with the chain.
     """
-    wanted = {
-        "date_key": (dates, ("year_num", "quarter_name")),
-        "store_key": (stores, ("outlet_type",)),
-        "product_key": (products, ("item_name",)),
-    }
-    for key, (dimension, attributes) in wanted.items():
-        typed_key = F.col(key).cast(fact.schema[key].dataType).alias(key)
-        unique = dimension.groupBy(typed_key).agg(*[F.min(name).alias(name) for name in attributes])
-        fact = join_by_key(fact.dropna(subset=key), unique, [key])
-    return fact.groupBy([name for _, attributes in wanted.values() for name in attributes]).agg(
-        F.count("*").alias("fact_rows"),
+    quarter = ("year_num", "quarter_name")
+    totals = (
+        _with_attributes(fact, dates, "date_key", *quarter)
+        .groupBy(*quarter, "store_key", "product_key")
+        .agg(F.count("*").alias("rows"), *[F.sum(name).alias(name) for name in QUARTERLY_MEASURES])
+    )
+    totals = _with_attributes(totals, stores, "store_key", "outlet_type")
+    totals = _with_attributes(totals, products, "product_key", "item_name")
+    return totals.groupBy(*quarter, "outlet_type", "item_name").agg(
+        F.sum("rows").alias("fact_rows"),
         F.count_distinct("store_key").alias("store_count"),
         *[rounded_sum(name).alias(name) for name in QUARTERLY_MEASURES],
     )
+
+
+def _with_attributes(facts: DataFrame, dimension: DataFrame, key: str, *names: str) -> DataFrame:
+    """Link each fact row to its dimension once: of a repeated key, the least values count."""
+    typed_key = F.col(key).cast(facts.schema[key].dataType).alias(key)
+    unique = dimension.groupBy(typed_key).agg(*[F.min(name).alias(name) for name in names])
+    return join_by_key(facts.dropna(subset=key), unique, [key])

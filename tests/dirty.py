@@ -30,9 +30,15 @@ TYPES = ["Sales", "Sales", "Purchase", "Audit", "Shrinkage", "Transfer In", "Tra
 ODD_TYPES = [None, "", "sales", "Sales ", "Returns", "Voided", "Adjustment", "a.b `c`"]
 REGIONS = ["Metro Region", "Metro Region", "Metro Region", "Remote Region", "Central Warehouse"]
 EXTRA_FIELDS = ['{"a.b": 1, "A.b": ""}', '{"x": 1, "x": null}', '{"y": null, "y": [1]}', "{}"]
+EXTRA_FIELDS += ['{"": "", "n": "null", "é": false}', "", ' {"sku": null} ']
 EXTRA_FIELDS += ['{"sku": {"z": 1}}', '[{"w": 1}]', '{"cut": ', "null", '{"v": 1} tail', "{'q': 1}"]
 ODD_BODIES = [None, "", "null", "{}", "[]", '"text"', '{"data": [', "<html>", '{"data": {"a": 1}}']
 ODD_BODIES += ['{"Data": [{}], "LastKey": "k1"}', '{"data": 5, "lastKey": "k1"}', "{} {}"]
+ODD_BODIES += ['{"data": {"lastKey": [1]}, "lastKey": "k1"}', '{"data": "", "lastKey": "k1"}']
+ODD_FIELDS = [{"skuCode": 4, "closingBalance": 12.5}, {"SKUCODE": "5", "openingCost": True}]
+ODD_FIELDS += [{"skuCode": 10**25, "Yield": 1.25e-7}, {"Date": "x", "activity": '{"a": "\\"}'}]
+ODD_FIELDS += [{"activities": odd} for odd in ("none", "", 5, {"type": "Sales", "skuCode": [2]})]
+ODD_FIELDS += [{"activities": [{"quantity": {"cost": 9}, "type": "Sales", "cost": 2}]}]
 
 
 class _Dirt(Random):
@@ -70,7 +76,8 @@ class _Dirt(Random):
                     "ingested_at": noon(min(day + delay, 9)),
                 }
                 rows += [load | self.position(day) for _ in range(self.choice([0, 3, 30, 40]))]
-        rows = [row | {"row_id": number} for number, row in enumerate(rows)]
+        for number, row in enumerate(rows):
+            row |= {"row_id": number, "extra_fields": self.mostly(None, EXTRA_FIELDS)}
         return rows + self.sample(rows, 50)
 
     def landing_rows(self) -> list[dict]:
@@ -105,15 +112,14 @@ class _Dirt(Random):
         position = self.position(0)
         record = {field: position.get(column) for column, field in RECORD_FIELDS.items()}
         record["activities"] = self.activities([None, 3, '{"type": "Sales", "quantity": 1}', []])
-        odd_fields = [{"skuCode": 4, "closingBalance": 12.5}, {"activities": "none"}, {"Date": "x"}]
-        odd_fields += [{"activities": {"type": "Sales"}}, {"SKUCODE": "5", "openingCost": True}]
-        record |= self.mostly({}, odd_fields, 0.3)
+        record |= self.mostly({}, ODD_FIELDS, 0.5)
+        record = dict(self.sample(list(record.items()), len(record)))
         return self.mostly(record, [None, 7, "text", '{"skuCode": "1"}', [record], {}])
 
     def activity_pages(self) -> list[dict]:
         calls = []
         for run_id, code, day in product((1, 2, 3, 4), CODES, range(4, 11)):
-            trouble = 0.15 if run_id == 3 else 0.005
+            trouble = 0.15 if run_id == 3 else 0.002
             cursors = [None, *["k1", 2, "k3"][: self.randrange(4)]]
             followers = [*cursors[1:], self.choice([None, ""])]
             for cursor, follower in zip(cursors, followers, strict=True):
@@ -121,6 +127,7 @@ class _Dirt(Random):
                     "data": [self.json_record() for _ in range(self.randrange(3) * (day != 6))],
                     "lastKey": self.mostly(follower, ["k1", "nowhere", None], trouble),
                 }
+                text = json.dumps(page, indent=self.mostly(None, [1]), ensure_ascii=day > 6)
                 call = {
                     "run_id": run_id,
                     "store_code": code,
@@ -128,7 +135,7 @@ class _Dirt(Random):
                     "called_at": noon(10) + timedelta(seconds=self.randrange(300)),
                     "page_key": self.mostly(cursor and str(cursor), [""], trouble),
                     "http_status": self.mostly(200, [None, 429, 500], trouble),
-                    "body": self.mostly(json.dumps(page), ODD_BODIES, trouble * 2),
+                    "body": self.mostly(text, ODD_BODIES, trouble * 2),
                 }
                 calls += self.mostly([call], [[call | {"http_status": 429}, call]])
         return [call | {"call_id": number} for number, call in enumerate(calls)]

@@ -2,6 +2,7 @@
 
 from contextlib import nullcontext
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from shelfcover.schema import POSITION_COLUMNS
 from shelfcover.sources.catalog import Sources
 from shelfcover.sources.landing import Landing
 from shelfcover.sources.raw import RawTable, describe_payloads
-from shelfcover.sources.storage import Location, literal_rows, materialize
+from shelfcover.sources.storage import Location, literal_rows, materialize, scratch_folder
 from shelfcover.sources.tables import DAILY, MONTHLY, PartitionedTable, UnfinishedWrite
 from tests.support import march, noon, settings, table, values
 
@@ -107,6 +108,12 @@ def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark):
     assert values(stored, "id") == [0, 1, 2]
 
 
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="all executors can reach"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_landing_is_text_in_snappy_parquet_by_date(spark, root):
     Landing.at(root).replace_dates(positions(spark, 1, 2, 2), [march(1), march(2)])
     files = [pq.ParquetFile(path) for path in sorted(Path(root.path).glob("*/*.parquet"))]
