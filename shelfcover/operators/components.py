@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcover.operators.merge import join_by_key
-from shelfcover.sources.storage import materialize
+from shelfcover.sources.storage import Scratch, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -20,14 +20,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    graph = _settle(downward)
-    while not _is_stars(graph):
-        graph = _settle(_small_star(_large_star(graph)))
-    return graph.toDF("node", "root")
+    with Scratch(edges.sparkSession) as scratch:
+        graph = scratch.store(_simple(downward))
+        while not _is_stars(graph):
+            graph = scratch.advance(graph, _simple(_small_star(_large_star(graph))))
+        return materialize(graph.toDF("node", "root"))
 
 
-def _settle(graph: DataFrame) -> DataFrame:
-    return materialize(graph.where(F.col("high") != F.col("low")).distinct())
+def _simple(graph: DataFrame) -> DataFrame:
+    return graph.where(F.col("high") != F.col("low")).distinct()
 
 
 def _with_least_below(graph: DataFrame, end: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,24 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; master and resources are left to `spark-submit` or `overrides`."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("shelfcover").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Session settings that hold for the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
@@ -37,6 +38,10 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def uri(self) -> str:
+        """The absolute, escaped form of the path, for readers other than Spark."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def depth(self) -> int:
         """The number of parts in the absolute path."""
         return self._file_system.makeQualified(self._hadoop_path).depth()
@@ -51,14 +56,18 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_text(self, text: str = "") -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Write a small file."""
         stream = self._file_system.create(self._hadoop_path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str = "") -> None:
+        """Write a small file in UTF-8."""
+        self.write_bytes(text.encode())
+
     def publish_text(self, text: str) -> None:
         """Write a new small file so that it appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.draft")
@@ -106,9 +115,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, fixes the outcome of work that
     must not run twice, and gives the optimizer the real size of the result.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession) / "rows", {})
+
+
+class Scratch:
+    """The intermediate tables of one computation, removed at the end of its `with` block.
+
+    Whatever must outlast the block goes through `materialize` instead.
+    """
+
+    def __init__(self, spark: SparkSession, options: Mapping[str, str] | None = None) -> None:
+        self._folder = scratch_folder(spark)
+        self._options = options or {}
+        self._places: dict[DataFrame, Location] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove(self._folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, with this scratch space's Parquet options."""
+        place = self._folder / uuid4().hex
+        table = _write_and_read(rows, place, self._options)
+        self._places[table] = place
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned and that nothing will read again."""
+        for table in tables:
+            self._remove(self._places.pop(table))
+
+    def advance(self, table: DataFrame, successor: DataFrame) -> DataFrame:
+        """Store the next state of a loop and release the last."""
+        stored = self.store(successor)
+        self.release(table)
+        return stored
+
+    @staticmethod
+    def _remove(place: Location) -> None:
+        place._file_system.delete(place._hadoop_path, True)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -123,6 +170,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def _write_and_read(rows: DataFrame, place: Location, options: Mapping[str, str]) -> DataFrame:
+    rows.write.options(**options).parquet(place.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(place.path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -130,5 +182,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcover-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

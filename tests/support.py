@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, time, timedelta
 from itertools import count
 from pathlib import Path
@@ -39,22 +38,6 @@ def local_session() -> SparkSession:
     )
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
-    """Session settings that hold for the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def march(day: int) -> date:
     """A day of March 2025; 0 and below reach back into February."""
     return date(2025, 2, 28) + timedelta(day)

@@ -5,8 +5,8 @@ import pytest
 from shelfcover.cli import ready_made_queries
 from shelfcover.definitions import definition, sql_files
 from shelfcover.operators.sizing import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
+from shelfcover.session import settings
 from tests.compare import assert_same_rows, run_sql
-from tests.support import settings
 
 QUERIES = ready_made_queries()
 STATED = [name for name in QUERIES if name in sql_files()]

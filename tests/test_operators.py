@@ -18,9 +18,10 @@ from shelfcover.operators.ranking import top_per_key
 from shelfcover.operators.sizing import TASK_ROWS_SETTING, largest_group
 from shelfcover.operators.trailing import Series, with_trailing_means
 from shelfcover.schema import typed_schema
+from shelfcover.session import settings
 from shelfcover.sources.storage import literal_rows
 from tests.compare import assert_same_rows
-from tests.support import settings, values
+from tests.support import values
 
 
 @pytest.fixture(scope="module")

@@ -17,7 +17,8 @@ from shelfcover.operators.ordered import with_preceding
 from shelfcover.operators.sizing import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from shelfcover.plans.daily import Workspace
 from shelfcover.plans.land import load_raw
-from tests.support import final_plan, march, noon, raw_row, settings, table
+from shelfcover.session import settings
+from tests.support import final_plan, march, noon, raw_row, table
 
 QUERIES = ready_made_queries()
 

@@ -12,9 +12,10 @@ from shelfcover.functions.stock import replenishment_columns
 from shelfcover.operators.sizing import TASK_ROWS_SETTING
 from shelfcover.policy import DEFAULT_POLICY
 from shelfcover.reports import consumption, estimates, movements, queries, replenishment, valuation
+from shelfcover.session import settings
 from shelfcover.sources.storage import literal_rows
 from tests.compare import run_sql
-from tests.support import bronze_of, march, raw_row, settings, values
+from tests.support import bronze_of, march, raw_row, values
 
 
 def metro_positions(spark, stocks):

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from shelfcover.extract.conform import conform
 from shelfcover.plans.land import load_raw
 from shelfcover.schema import POSITION_COLUMNS
+from shelfcover.session import settings
 from shelfcover.sources.catalog import Sources
 from shelfcover.sources.landing import Landing
 from shelfcover.sources.raw import RawTable, describe_payloads
 from shelfcover.sources.storage import Location, literal_rows, materialize, scratch_folder
 from shelfcover.sources.tables import DAILY, MONTHLY, PartitionedTable, UnfinishedWrite
-from tests.support import march, noon, settings, table, values
+from tests.support import march, noon, table, values
 
 SCHEMA = "business_date date, note string"
 
