@@ -9,10 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcover.llm import mixing, secret_scan
+from shelfcover.llm import backoff, bpe, mixing, passages, secret_scan, token_store
 from shelfcover.llm.exact_dedup import DigestIndex
+from shelfcover.llm.language import LanguageProfiles
+from shelfcover.llm.near_dedup import near_duplicate_classes
+from shelfcover.llm.neighbours import VectorIndex
+from shelfcover.llm.vocabulary import tokenizer_file
 from shelfcover.sources.storage import scratch_folder
 
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 MIX_RECIPE = mixing.Recipe(volume=1.5, max_epochs=2)
 MIX_WEIGHTS = (3, 1, 2)
 
@@ -22,6 +28,21 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a trigram model of all other documents predicts each document."""
+    return backoff.score_documents(read_documents(spark, data_dir))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens and digests of its ids and of their decoded text."""
+    return bpe.round_trip(read_documents(spark, data_dir), tokenizer_file(TOKENIZER)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     sizes = mixing.document_sizes(read_documents(spark, data_dir))
@@ -29,6 +50,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.words_taken(sizes, targets, mixing.mix(sizes, targets, MIX_RECIPE))
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language. A quarter is held out of learning, to measure accuracy on."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predictions = LanguageProfiles.learn(docs.where(~held_out)).identify(docs)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_classes(read_documents(spark, data_dir)).drop("text_hash")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with its text, by way of a new index."""
     decisions = DigestIndex.open(scratch_folder(spark)).add(read_documents(spark, data_dir))
@@ -49,3 +83,30 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secret_scan.describe(of_kinds(*shapes)), 256).alias("base_sha256"),
         secret_scan.describe(F.col("spans")).alias("spans"),
     )
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place and checksum."""
+    store = scratch_folder(spark)
+    docs = read_documents(spark, data_dir)
+    token_store.write_tokens(docs, store, tokenizer_file(TOKENIZER), END_ID)
+    checksum = F.crc32("packed_ids").alias("ids_crc32")
+    return token_store.read_tokens(store).select("doc_id", "start", "n_tokens", checksum)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty of all others with the largest inner product."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses if all 400-byte strings that occur twice go, the first ones too."""
+    repeats = passages.Repeats(length=400, keep_first=False)
+    return passages.remove_repeats(read_documents(spark, data_dir), repeats).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
