@@ -3,8 +3,8 @@
 All vectors get a binary code and are dealt by the hash of their id into shards of bounded size, so
 a much-repeated vector crowds no task. Each block of queries meets each shard: it retrieves every
 code within a Hamming radius, reranks those by their true inner product, and passes on only its
-best. The radius of a query is the least that holds enough candidates, and how many are enough is
-measured against brute force when the index is built.
+best. The radius of a query is the least that holds enough distinct codes, and how many are enough
+is measured against brute force when the index is built.
 """
 
 from __future__ import annotations
@@ -150,14 +150,14 @@ def _add_codes(quantizer: Quantizer, batches: Batches) -> Batches:
 
 
 def _enough(sample: np.ndarray, quantizer: Quantizer, settings: Search) -> int:
-    """How many nearest codes of a shard hold the wanted share of its true nearest neighbours."""
-    codes, trials = quantizer.index_codes(sample), sample[:_TRIAL_QUERIES]
-    needed = [settings.neighbours + 1]
+    """How many of a shard's distinct codes hold the wanted share of its true nearest neighbours."""
+    codes, entries = np.unique(quantizer.index_codes(sample), axis=0, return_inverse=True)
+    trials, needed = sample[:_TRIAL_QUERIES], [settings.neighbours + 1]
     for own, code in enumerate(quantizer.query_codes(trials)):
         best = np.argsort(-(sample @ trials[own]))
+        wanted = entries[best[best != own][: settings.neighbours]]
         distances = np.bitwise_count(codes ^ code).sum(axis=1, dtype=np.intp)
-        nearer = offsets_of(np.bincount(distances))
-        needed += (nearer[distances[best[best != own][: settings.neighbours]]] + 1).tolist()
+        needed += (offsets_of(np.bincount(distances))[distances[wanted]] + 1).tolist()
     return max(ceil(np.quantile(needed, settings.recall)), settings.neighbours + 1)
 
 
@@ -166,14 +166,16 @@ def _search_shard(
 ) -> pa.Table:
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(shard) and len(queries):
-        ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], len(quantizer.centre))
+        ids = shard["vec_id"].to_numpy()
+        vectors = _matrix(shard["embedding"], len(quantizer.centre))
         codes = unpack(shard["code"], np.uint16)[0].reshape(len(shard), -1)
-        index = MultiIndex(codes, quantizer.substring_bits)
+        distinct, entries = np.unique(codes, axis=0, return_inverse=True)
+        index = MultiIndex(distinct, quantizer.substring_bits)
         asked = _matrix(queries["embedding"], vectors.shape[1])
         each = zip(queries["vec_id"].to_numpy(), asked, quantizer.query_codes(asked), strict=True)
         for query_id, query, code in each:
-            rows = index.nearest(code, candidates)
-            rows = rows[ids[rows] != query_id]
+            near = np.isin(entries, index.nearest(code, candidates), kind="table")
+            rows = np.flatnonzero(near & (ids != query_id))
             # Unlike a matrix product, this gives equal vectors exactly equal scores.
             scores = (vectors[rows] * query).sum(axis=1)
             best = np.lexsort((ids[rows], -scores))[:neighbours]
