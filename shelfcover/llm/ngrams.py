@@ -107,7 +107,7 @@ class CorpusSize:
 
 
 def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per `Block`. Words lie between ASCII white space and are compared in lower case.
+    """One row per `Block`. Words lie between ASCII white space and are lowered letter by letter.
 
     Where blocks begin depends on the order of arrival, so store them before reading them twice.
     """
@@ -116,7 +116,7 @@ def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         number = TaskContext.get().partitionId() << 36
         for rows in text_slices(batches, block_bytes):
             distinct, indices, offsets = split_words(rows["text"])
-            spellings = pc.utf8_lower(distinct).cast(pa.binary()).to_pylist()
+            spellings = pc.utf8_lower(distinct).cast(pa.binary()).to_numpy(zero_copy_only=False)
             hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
             keys = rows.select(DOCUMENT_KEY).to_struct_array()
             yield pa.record_batch(

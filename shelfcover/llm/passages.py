@@ -17,6 +17,7 @@ surroundings, is cut into single windows, which are folded by digest like the se
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -226,8 +227,9 @@ def _remove(length: int, batches: Batches) -> Batches:
     for batch in text_slices(batches, _SLICE_BYTES):
         contents = batch["text"].to_pylist()
         spans, kept = [], []
-        for content, ranges in zip(contents, batch["ranges"].to_pylist(), strict=True):
-            edges = _covered(len(content), ranges, length) if ranges else []
+        marks = batch["ranges"].to_numpy(zero_copy_only=False)
+        for content, ranges in zip(contents, marks, strict=True):
+            edges = [] if ranges is None else _covered(len(content), ranges, length)
             spans.append(list(zip(edges[::2], edges[1::2], strict=True)))
             between = zip([0, *edges[1::2]], [*edges[::2], len(content)], strict=True)
             kept.append(b"".join(content[start:end] for start, end in between))
@@ -241,7 +243,7 @@ def _remove(length: int, batches: Batches) -> Batches:
         )
 
 
-def _covered(size: int, ranges: list[dict], length: int) -> list[int]:
+def _covered(size: int, ranges: Iterable[dict], length: int) -> list[int]:
     """The starts and ends, in turn, of what suspect windows cover that were not cleared."""
     repeated = np.zeros(size, bool)
     for found in sorted(ranges, key=lambda found: found["clear"]):
