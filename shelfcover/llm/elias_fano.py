@@ -56,7 +56,8 @@ class EliasFano:
         count, low_bits, blocks = _HEADER.unpack(stream.read(_HEADER.size))
         low = np.frombuffer(stream.read((count * low_bits + 7) // 8), np.uint8)
         high = np.frombuffer(stream.read(blocks * _BLOCK_BYTES), np.uint8)
-        return cls(count, low_bits, low, high, np.frombuffer(stream.read(blocks * 4), "<u4", blocks))
+        ranks = np.frombuffer(stream.read(blocks * 4), "<u4", blocks)
+        return cls(count, low_bits, low, high, ranks)
 
     def write(self, stream: BinaryIO) -> None:
         """Write the header, the low bits, the high bits and the ranks."""

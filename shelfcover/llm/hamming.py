@@ -30,7 +30,9 @@ class Quantizer:
     substring_bits: int
 
     @classmethod
-    def learn(cls, sample: np.ndarray, substrings: int, substring_bits: int, seed: int) -> Quantizer:
+    def learn(
+        cls, sample: np.ndarray, substrings: int, substring_bits: int, seed: int
+    ) -> Quantizer:
         """Alternate between taking signs and the rotation that brings the sample nearest them."""
         centre = sample.mean(axis=0)
         radius = float(np.linalg.norm(sample - centre, axis=1).max())

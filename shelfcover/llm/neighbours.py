@@ -134,7 +134,7 @@ def _each(parts: int) -> Column:
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows of `width` doubles. Components beyond it meet only zeros, and are left out."""
+    """Vectors as rows of `width` doubles. Components beyond it would only meet zeros."""
     lists = pa.chunked_array(embeddings).combine_chunks()
     lengths = lists.value_lengths().to_numpy()
     matrix = np.zeros((len(lists), lengths.max(initial=width)))

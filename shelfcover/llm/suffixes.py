@@ -11,7 +11,9 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at `starts` by their first `depth` bytes, which must lie within `data`.
 
     Returns their order, as indices into `starts`, and each one's common prefix with the one before.
@@ -25,18 +27,20 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.
     return order, np.concatenate([[0], common])
 
 
-def longest_previous_factors(positions: np.ndarray, common: np.ndarray, floor: int = 1) -> np.ndarray:
+def longest_previous_factors(
+    positions: np.ndarray, common: np.ndarray, floor: int = 1
+) -> np.ndarray:
     """In suffix order, each suffix's longest match with one at a smaller position.
 
     `positions` and `common` are the suffix array and its common prefixes. Matches shorter than
     `floor` are given as 0, which ends their search early.
     """
-    before = _match_with_previous_smaller(positions, common, floor)
-    after = _match_with_previous_smaller(positions[::-1], np.roll(common[::-1], 1), floor)
+    before = _previous_smaller_match(positions, common, floor)
+    after = _previous_smaller_match(positions[::-1], np.roll(common[::-1], 1), floor)
     return np.maximum(before, after[::-1])
 
 
-def _match_with_previous_smaller(positions: np.ndarray, common: np.ndarray, floor: int) -> np.ndarray:
+def _previous_smaller_match(positions: np.ndarray, common: np.ndarray, floor: int) -> np.ndarray:
     """All suffixes jump back over greater positions at once, keeping the least prefix passed."""
     targets, matches = np.arange(-1, len(positions) - 1), common.copy()
     moving = np.arange(len(positions))

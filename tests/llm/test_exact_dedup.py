@@ -18,9 +18,10 @@ def test_known_texts_stay_with_their_earlier_document(spark, root):
     assert not runs_python(decisions)
 
     second = corpus(spark, [(5, "a"), (6, "b"), (7, "b")])
+    expected = [(5, 2, 1, False), (6, 7, 2, False), (7, 7, 2, True)]
     for _ in range(2):
         decisions = DigestIndex.open(root).add(second)
-        same_rows(decisions.select(*DECISION), [(5, 2, 1, False), (6, 7, 2, False), (7, 7, 2, True)])
+        same_rows(decisions.select(*DECISION), expected)
         assert spark.read.parquet(root.path).count() == 4
 
 

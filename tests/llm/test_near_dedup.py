@@ -19,7 +19,8 @@ def all_pairs_classes(rows):
     shingles = {}
     for doc_id, text in rows:
         words = words_of((text or "").lower())
-        shingles[doc_id] = Counter(" ".join(words[n : n + 5]) for n in range(max(len(words) - 4, 1)))
+        starts = range(max(len(words) - 4, 1))
+        shingles[doc_id] = Counter(" ".join(words[n : n + 5]) for n in starts)
     frequencies = Counter(key for found in shingles.values() for key in found)
     idf = {key: round(WEIGHT_UNITS * (2 - log(n, len(rows)))) for key, n in frequencies.items()}
     totals = {n: sum(tf * idf[key] for key, tf in found.items()) for n, found in shingles.items()}
@@ -46,9 +47,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size):
     draw = np.random.default_rng(size)
     keys = draw.integers(0, 2**64, size, np.uint64)
     one, other = draw.integers(1, 5000, (2, size))
-    agreement = np.mean(draw_samples(keys, one, 1024) == draw_samples(keys[::-1], other[::-1], 1024))
+    agrees = draw_samples(keys, one, 1024) == draw_samples(keys[::-1], other[::-1], 1024)
     similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
-    assert agreement == pytest.approx(similarity, abs=0.05)
+    assert agrees.mean() == pytest.approx(similarity, abs=0.05)
 
 
 @pytest.mark.parametrize("tile_shingles", [1500, 2**18])

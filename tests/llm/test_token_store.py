@@ -25,7 +25,8 @@ def path():
 def expected_rows(spark, path, rows, end_id):
     library = WordEncoder.load(spark, path).tokenizer
     rows = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
-    lists = [library.encode(text or "", add_special_tokens=False).ids + [end_id] for _, text in rows]
+    encoded = library.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    lists = [[*encoding.ids, end_id] for encoding in encoded]
     starts = accumulate(map(len, lists), initial=0)
     return [
         (doc_id, start, len(ids), struct.pack(f"<{len(ids)}I", *ids))
