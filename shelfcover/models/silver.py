@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcover.concurrency import run_together
@@ -80,7 +79,7 @@ def with_consumption(
     """
     if series_bound is None:
         series_bound = longest_series(positions)
-    series = Series(SERIES_KEY, SERIES_ORDER, _progress(), ties)
+    series = Series(SERIES_KEY, SERIES_ORDER, ties)
     return with_trailing_means(with_store(positions), series, "sales_qty", ADC_SPANS, series_bound)
 
 
@@ -88,8 +87,6 @@ def resolve(bronze: DataFrame, masters: Masters, superset: DataFrame | None = No
     """The positions that name a store, with master attributes and consumption averages.
 
     Where a sheet repeats a name, each copy of a position takes its own place in the averages.
-    A copy that equals an earlier one in every column is marked `is_duplicate`. The rows already
-    lie by series here, so the mark costs no shuffle and saves `build_main` one.
 
     Args:
         superset: rows that include bronze's and are cheaper to count, such as the raw rows behind
@@ -101,12 +98,18 @@ def resolve(bronze: DataFrame, masters: Masters, superset: DataFrame | None = No
         masters.fan_out,
     )
     joined = masters.attach(with_store(bronze))
-    averaged = with_consumption(joined, series_bound * fan_out, masters.columns)
-    if fan_out == 1:
-        return averaged.withColumn("is_duplicate", F.lit(False))
-    # Copies of one position can differ in nothing but master attributes and averages.
-    alike = Window.partitionBy(*SERIES_KEY, *SERIES_ORDER, *masters.columns, *ADC_SPANS)
-    return averaged.withColumn("is_duplicate", F.row_number().over(alike.orderBy("sku")) > 1)
+    return with_consumption(joined, series_bound * fan_out, masters.columns)
+
+
+def distinct_resolved(resolved: DataFrame) -> DataFrame:
+    """Resolved rows without exact repeats. Straight after `resolve` this takes no shuffle.
+
+    Copies of one position can differ in nothing but master attributes and averages, so the other
+    columns aren't compared.
+    """
+    attributes = [name for name in MASTER_COLUMNS if name in resolved.columns]
+    alike = Window.partitionBy(*SERIES_ORDER, *SERIES_KEY, *attributes, *ADC_SPANS).orderBy("sku")
+    return resolved.withColumn("_copy", F.row_number().over(alike)).where("_copy = 1").drop("_copy")
 
 
 def with_store_key(rows: DataFrame) -> DataFrame:
@@ -126,15 +129,6 @@ def with_product_key(rows: DataFrame) -> DataFrame:
 
 def build_main(resolved: DataFrame, non_stores: Collection[str] = NON_STORES) -> DataFrame:
     """The conformed fact that all of gold reads: the distinct resolved rows of real stores."""
-    distinct = real_stores(resolved, non_stores).where(~F.col("is_duplicate"))
+    distinct = distinct_resolved(real_stores(resolved, non_stores))
     keyed = with_product_key(with_store_key(distinct))
     return keyed.withColumn("date_key", date_key("business_date")).select(*MAIN_COLUMNS)
-
-
-def _progress() -> Column:
-    """`SERIES_ORDER` as one number: the day, plus a fraction below 1 that grows with the SKU."""
-    after_all_days = F.unix_date(F.lit(date.max)) + 1
-    sku = F.col("sku").cast("double")
-    # The logarithm of 38 digits is below 90.
-    fraction = (90 + F.signum(sku) * F.log1p(F.abs(sku))) / 200
-    return F.coalesce(F.unix_date("business_date"), after_all_days) + F.nvl(fraction, F.lit(0.95))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcover.operators.merge import join_by_key, union_all
-from shelfcover.sources.storage import materialize
+from shelfcover.session import shuffle_partitions
+from shelfcover.sources.storage import Scratch, materialize
 
 MAX_EDITS = 2
 
@@ -30,17 +31,20 @@ def near_pairs(probes: DataFrame, targets: DataFrame, scope: str) -> DataFrame:
     """
     members = _members(probes, scope, "probe").unionByName(_members(targets, scope, "target"))
     # Filing multiplies the rows, so their size before it says too little about the tasks needed.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = []
-    while True:
-        members = materialize(_into_buckets(members.repartition(tasks, "text").distinct()))
-        buckets = materialize(_shared_buckets(members))
-        crowded = buckets.where("is_crowded")
-        ready = join_by_key(members, buckets.where(~F.col("is_crowded")), ["bucket"], "left_semi")
-        candidates.append(_pairs(ready, scope))
-        if crowded.isEmpty():
-            break
-        members = join_by_key(members, crowded, ["bucket"], "left_semi")
+    tasks = shuffle_partitions(members.sparkSession)
+    candidates, used = [], []
+    with Scratch(members.sparkSession) as scratch:
+        while True:
+            members = scratch.store(_into_buckets(members.repartition(tasks, "text").distinct()))
+            scratch.release(*used)
+            buckets = scratch.store(_shared_buckets(members))
+            crowded, small = buckets.where("is_crowded"), buckets.where("NOT is_crowded")
+            ready = join_by_key(members, small, ["bucket"], "left_semi")
+            candidates.append(materialize(_pairs(ready, scope)))
+            if crowded.isEmpty():
+                break
+            used = [members, buckets]
+            members = join_by_key(members, crowded, ["bucket"], "left_semi")
 
     distance = _distance("probe", "target")
     return union_all(candidates).distinct().withColumn("distance", distance).where("distance >= 0")

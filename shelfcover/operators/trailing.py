@@ -2,27 +2,23 @@
 
 A window function gives each group to one task. Here a group that is too large for that is cut into
 slices, and each slice borrows the few rows before it that its first averages need. The result is
-the same, and the rows are still shuffled only once.
+the same. Cuts follow the columns of the order themselves, so only rows that tie stay together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import inf
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcover.operators.merge import join_by_key, union_all
 from shelfcover.operators.ranking import nulls_last, top_per_key
 from shelfcover.operators.sizing import fits_one_task, task_rows
+from shelfcover.session import shuffle_partitions
 from shelfcover.sources.storage import materialize
 
-# At most this many groups are cut, into at most this many slices. Any group left whole is smaller
-# than each of these, so no task gets much more than one part in this many of all rows.
-_MAX_PARTS = 10_000
-
 # Slices are made smaller than a task may be, so that they spread evenly over the tasks.
 _SLICES_PER_TASK = 16
 
@@ -34,13 +30,11 @@ class Series:
     Attributes:
         keys: the columns that a group shares.
         order: the columns that order a group, ascending with nulls last.
-        progress: a non-null number, made of `order`, that never falls along it. Cuts lie on it.
         ties: further columns to order by. Rows that tie in `order` must have the same value.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    progress: Column
     ties: Sequence[str] = ()
 
 
@@ -59,45 +53,26 @@ def with_trailing_means(
     if fits_one_task(rows, group_bound):
         return _with_means(rows, series, value, spans)
 
-    values = materialize(rows.select(*series.keys, *series.order, value))
-    cuts = _Cuts.find(values, series)
-    if cuts is None:
+    keys, limit = series.keys, task_rows(rows)
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit))
+    large_rows = large.agg(F.sum("count")).first()[0]
+    if large_rows is None:
         return _with_means(rows, series, value, spans)
 
-    of_large_groups = cuts.apply(values.where(cuts.progress > -inf))
-    borrowed = _lead_ins(of_large_groups, series, max(spans.values()) - 1)
-    own = cuts.apply(rows).withColumn("_is_own", F.lit(True))
-    sliced = own.unionByName(borrowed, allowMissingColumns=True)
-    averaged = _with_means(sliced, series, value, spans, "_slice")
+    # The cuts come from sampling, so they are stored before two branches rely on them.
+    tasks = min(large_rows // limit, shuffle_partitions(rows.sparkSession))
+    cut = join_by_key(rows, large, keys, "left_semi").repartitionByRange(
+        tasks * _SLICES_PER_TASK, *keys, *nulls_last(series.order)
+    )
+    sliced = materialize(cut.withColumn("_slice", F.spark_partition_id()))
+    values = sliced.select(*keys, *series.order, value, "_slice")
+    borrowed = _lead_ins(values, series, max(spans.values()) - 1)
+    own = union_all([join_by_key(rows, large, keys, "left_anti"), sliced])
+    together = union_all([own.withColumn("_is_own", F.lit(True)), borrowed])
+    averaged = _with_means(together, series, value, spans, "_slice")
     return averaged.where("_is_own").drop("_slice", "_is_own")
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Numbers the slices of the large groups. All other groups lie in slice 0."""
-
-    progress: Column
-    points: Sequence[float]
-
-    @classmethod
-    def find(cls, rows: DataFrame, series: Series) -> _Cuts | None:
-        group, limit = F.xxhash64(*series.keys), task_rows(rows)
-        sizes = rows.groupBy(group).count().where(F.col("count") > limit)
-        large = dict(sizes.orderBy(F.desc("count")).take(_MAX_PARTS))
-        if not large:
-            return None
-        slices = min(sum(large.values()) * _SLICES_PER_TASK // limit, _MAX_PARTS)
-        progress = F.when(group.isin(list(large)), series.progress.cast("double"))
-        points = rows.select(progress.alias("progress")).approxQuantile(
-            "progress", [cut / slices for cut in range(1, slices)], 0.25 / slices
-        )
-        return cls(F.coalesce(progress, F.lit(-inf)), sorted({-inf, *points, inf}))
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        slicer = Bucketizer(splits=self.points, inputCol="_progress", outputCol="_slice")
-        return slicer.transform(rows.withColumn("_progress", self.progress)).drop("_progress")
-
-
 def _lead_ins(sliced: DataFrame, series: Series, reach: int) -> DataFrame:
     """Copies of the `reach` rows before each slice, filed under it. They can span short slices."""
     last_first = [F.desc_nulls_first(name) for name in series.order]

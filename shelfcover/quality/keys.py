@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcover.functions.text import clean_item_name, match_name
 from shelfcover.models.bronze import TRUST_COLUMNS, best_copies, type_keys
-from shelfcover.models.silver import real_stores
+from shelfcover.models.silver import distinct_resolved, real_stores
 from shelfcover.models.star import STORE_ATTRIBUTES
 from shelfcover.operators.merge import join_by_key
 from shelfcover.quality.checks import GRAIN, repeated_keys
@@ -35,7 +35,7 @@ def ambiguous_dimension_keys(resolved: DataFrame) -> DataFrame:
 
     This reads resolved rows, because the name behind a product key is gone once it is cleaned.
     """
-    facts = real_stores(resolved).where(~F.col("is_duplicate"))
+    facts = distinct_resolved(real_stores(resolved))
     is_store = F.col("is_store")
     spellings = facts.groupingSets(
         [list(STORE_ATTRIBUTES), ["item_name"]], *STORE_ATTRIBUTES, "item_name"

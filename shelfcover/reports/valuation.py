@@ -18,6 +18,7 @@ from shelfcover.operators.sizing import largest_group
 from shelfcover.schema import POSITION_KEY, STORE_SKU
 from shelfcover.sources.storage import materialize
 
+_STRETCH_DAYS = 32
 _STORE_MONTH = ("month_start", "store_name")
 
 
@@ -127,7 +128,8 @@ def weighted_average_costs(positions: DataFrame) -> DataFrame:
     """Each position valued at the running average of what its stock was bought for.
 
     Every average depends on the one before, which no window function can express, so the days of
-    a store and SKU are gathered into an array and folded in order.
+    a store and SKU are gathered into an array and folded in order. Appending copies an array,
+    so the fold goes through short stretches and joins their results.
     """
     quantities = ("opening_balance", "purchase_qty", "sales_qty", "closing_balance")
     filled = [or_zero(name).alias(name) for name in quantities]
@@ -136,7 +138,13 @@ def weighted_average_costs(positions: DataFrame) -> DataFrame:
     def with_next(costs: Column, next_day: Column) -> Column:
         return F.array_append(costs, _unit_cost(F.try_element_at(costs, F.lit(-1)), next_day))
 
-    unit_costs = F.aggregate("days", F.array().cast("array<double>"), with_next)
+    def with_stretch(costs: Column, first: Column) -> Column:
+        last_cost = F.array(F.try_element_at(costs, F.lit(-1)))
+        continued = F.aggregate(F.slice("days", first, _STRETCH_DAYS), last_cost, with_next)
+        return F.concat(costs, F.slice(continued, 2, _STRETCH_DAYS))
+
+    firsts = F.sequence(F.lit(1), F.size("days"), F.lit(_STRETCH_DAYS))
+    unit_costs = F.aggregate(firsts, F.array().cast("array<double>"), with_stretch)
     unit_cost = F.col("unit_cost")
     return (
         # Gathering before the shuffle would send the same rows, only packed.

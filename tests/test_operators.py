@@ -50,7 +50,7 @@ def test_preceding_aggregates(spark, skewed, group_bound):
 @pytest.mark.parametrize("task_rows", [2, 60, 200, 1000])
 def test_trailing_means_do_not_depend_on_the_cuts(spark, skewed, task_rows):
     rows = literal_rows(spark, skewed, "key string, place int, value double")
-    series, spans = Series(["key"], ["place"], F.col("place")), {"short": 3, "long": 20}
+    series, spans = Series(["key"], ["place"]), {"short": 3, "long": 20}
     with settings(spark, {TASK_ROWS_SETTING: task_rows}):
         found = with_trailing_means(rows, series, "value", spans).collect()
     assert len(found) == len(skewed)
