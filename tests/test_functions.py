@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,7 @@ CASES = {
     documents.is_json_object: {
         ' {"a": [1, {"b": 2}], "a": 3}\n': True,
         **dict.fromkeys([None, "", "null", "[]", '{"a": ', "{} {}", "{}}", "{'a': 1}"], False),
+        **dict.fromkeys(['{"a": 1},"b": 2', "{},{}", "{}]", '{},{"shelfcover_mark":1}]'], False),
     },
     documents.filled_keys: {
         '{"a.b": "", "A": {"c": 1}, "gone": 1, "gone": null}': ["a.b", "A"],
@@ -88,6 +90,22 @@ def test_function_of_text(spark, function):
     assert dict(inputs.select("value", function(F.col("value"))).collect()) == CASES[function]
 
 
+def test_checking_and_parsing_at_once_equals_doing_so_in_turn(spark):
+    draw, whole = Random(0), '{"data": [{"a": [1, "x"]}, null, "b"], "other": {}, "key": 7}'
+    scraps = ["", "{", "}", "[", "]", ",", ":", '"', " ", "1", ',"key":[]', '],"b":[{}', ",{}"]
+    damaged = [
+        whole[:at] + draw.choice(scraps) + whole[at + draw.randrange(3) :]
+        for at in [*range(len(whole) + 1)] * 20
+    ]
+    odd = [None, "null", '{"data": 5, "key": {}}', '{"shelfcover_mark": "x"}', '{"fault": 1}']
+    rows, body = literal_rows(spark, zip([*damaged, *odd]), "body string"), F.col("body")
+    schema = "data array<string>, key string"
+    in_turn = F.when(documents.is_json_object(body), documents.parse_json_as(body, schema))
+    both = documents.with_json_object(rows, "at_once", body, schema).withColumn("in_turn", in_turn)
+    assert both.where("at_once IS DISTINCT FROM in_turn").collect() == []
+    assert both.where("at_once IS NOT NULL").count() > 100
+
+
 def metrics(spark, cases, policy):
     rows = literal_rows(spark, cases, "region string, closing double, adc double")
     region, closing, adc = map(F.col, rows.columns)
