@@ -24,24 +24,27 @@ from shelfcover.extract.stores import NoUsableStores, store_entries
 from shelfcover.extract.windows import RunSettings
 from shelfcover.models.bronze import LOOKBACK_DAYS
 from shelfcover.models.masters import Masters
-from shelfcover.plans.bronze import merge_bronze, rebuild_bronze, sync_deletes
+from shelfcover.models.warehouse import PERIODS, Warehouse
+from shelfcover.plans.bronze import merge_bronze, rebuild_bronze, repair_bronze, sync_deletes
 from shelfcover.plans.build import build_gold, build_silver
 from shelfcover.plans.daily import Workspace, run_day
-from shelfcover.plans.land import land_fetch, load_raw, preview_fetch
+from shelfcover.plans.land import land_fetch, load_raw, preview_fetch, report_unkeyed_files
+from shelfcover.plans.refresh import IncrementalWarehouse, warehouse_listener
 from shelfcover.policy import DEFAULT_POLICY, Policy
 from shelfcover.quality.checks import CheckReport, check_freshness, check_warehouse
 from shelfcover.session import build_session
+from shelfcover.sources.builds import LayoutMismatch
 from shelfcover.sources.catalog import Sources
+from shelfcover.sources.raw import read_field_names
 from shelfcover.sources.service import LivePages, RecordedPages
 from shelfcover.sources.storage import Location, literal_rows
-from shelfcover.sources.tables import DAILY, MONTHLY, UnfinishedWrite
-from shelfcover.streaming.control import drain
-from shelfcover.streaming.raw import raw_loader
+from shelfcover.sources.tables import UnfinishedWrite
+from shelfcover.streaming.positions import LiveBronze
+from shelfcover.streaming.raw import ingest
 
 log = logging.getLogger(__name__)
 
 _QUERY_PACKAGES = ("extract", "models", "plans", "quality", "reports", "learning")
-_BRONZE_LAYOUTS = {"day": DAILY, "month": MONTHLY}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -66,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0 if options.command(build_session(), options) else 1
     except (FetchRefused, NoUsableStores) as refusal:
         log.error("nothing was landed: %s", refusal)
-    except (AnalysisException, UnfinishedWrite) as error:
+    except (AnalysisException, LayoutMismatch, UnfinishedWrite) as error:
         log.error("%s", error)
     return 1
 
@@ -82,6 +85,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> bool:
         gate=_gate(options),
         lookback_days=options.lookback_days,
         require_all_runs=True,
+        incremental=options.incremental,
     )
     return _shown(spark, outcome.checks)
 
@@ -101,25 +105,45 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Append the landing folder to raw."""
     workspace = _workspace(spark, options)
-    if options.only_new:
-        drain(raw_loader(workspace.landing, workspace.raw), workspace.runs / "load_checkpoint")
+    landing, raw, bronze = workspace.landing, workspace.raw, workspace.warehouse.bronze
+    report_unkeyed_files(landing, raw)
+    if options.into_bronze and not bronze.is_built():
+        rebuild_bronze(raw.positions(), bronze)
+    if options.only_new or options.into_bronze:
+        listener = warehouse_listener(workspace.warehouse) if options.incremental else None
+        live = LiveBronze(bronze, listener) if options.into_bronze else None
+        ingest(landing, raw, live, workspace.runs)
     else:
-        load_raw(workspace.landing, workspace.raw, options.run_time)
+        load_raw(landing, raw, options.run_time)
     return True
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Merge raw into bronze, then rebuild silver and gold."""
+    """Merge raw into bronze, then rebuild or refresh silver and gold."""
     workspace, masters = _workspace(spark, options), _masters(spark, options)
     raw, warehouse = workspace.raw.positions(), workspace.warehouse
+    models, bronze = IncrementalWarehouse(warehouse, masters, options.policy), warehouse.bronze
+    listener = models.note if options.incremental else None
     if options.full_refresh:
-        rebuild_bronze(raw, warehouse.bronze)
+        rebuild_bronze(raw, bronze)
     else:
-        merge_bronze(raw, warehouse.bronze, options.lookback_days)
+        merge_bronze(raw, bronze, options.lookback_days, listener)
+    if options.repair:
+        log.info("%d dates were repaired", len(repair_bronze(raw, bronze, listener).dates))
     if options.sync_deletes:
-        log.info("%d positions were withdrawn", sync_deletes(raw, warehouse.bronze).count())
-    build_silver(warehouse, masters)
-    build_gold(warehouse, options.run_time, options.policy)
+        log.info("%d positions were withdrawn", sync_deletes(raw, bronze, listener).count())
+    if options.incremental:
+        log.info("%d partitions of the mart were written", len(models.refresh(options.run_time)))
+    else:
+        build_silver(warehouse, masters)
+        build_gold(warehouse, options.run_time, options.policy)
+    return True
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Run a statement on the stored tables, which it names like gold.inventory_summary."""
+    Warehouse.open(spark, options.root, options.partition_by, options.publish_as or "{layer}")
+    spark.sql(options.statement).show(options.rows, truncate=False)
     return True
 
 
@@ -148,8 +172,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
     history = Sources(spark, options.history).read("raw_positions") if options.history else None
-    bronze_by = _BRONZE_LAYOUTS.get(options.bronze_by)
-    return Workspace.at(Location(spark, options.root), history, bronze_by)
+    mapping = options.field_names and read_field_names(Location(spark, options.field_names))
+    root = Location(spark, options.root)
+    return Workspace.at(root, history, options.partition_by, options.publish_as, mapping)
 
 
 def _masters(spark: SparkSession, options: argparse.Namespace) -> Masters:
@@ -214,9 +239,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--dry-run", action="store_true", help="show what would be landed and land nothing")
     add = command(_load, _storage_options)
     add("--only-new", action="store_true", help="skip the files that were loaded this way before")
+    add("--into-bronze", action="store_true", help="like --only-new, and stream raw into bronze")
+    add("--incremental", action="store_true", help="note its changes for build --incremental")
     add = command(_build, _storage_options, _source_options, _model_options)
     add("--full-refresh", action="store_true", help="rebuild bronze from all of raw")
+    add("--repair", action="store_true", help="bring in the loads that the lookback missed")
     add("--sync-deletes", action="store_true", help="drop positions that a reload no longer has")
+    add = command(_sql, _storage_options, _show_options)
+    add("statement", help="a Spark SQL statement")
     command(_test, _storage_options)
     command(_freshness, _storage_options)
     add = command(_query, _source_options, _show_options)
@@ -229,7 +259,9 @@ def _storage_options(add: Callable) -> None:
     add("--root", required=True, help="folder of landing, raw and the warehouse")
     add("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
     add("--history", help="folder with a table raw_positions of earlier loads")
-    add("--bronze-by", choices=_BRONZE_LAYOUTS, help="partitions; default: as stored, or days")
+    add("--partition-by", choices=PERIODS, help=f"default: as stored, or {PERIODS[0]}")
+    add("--publish-as", metavar="NAMESPACE", help="name the tables in the catalog, e.g. {layer}")
+    add("--field-names", metavar="FILE", help="JSON file of other spellings of the columns")
 
 
 def _source_options(add: Callable) -> None:
@@ -258,3 +290,4 @@ def _model_options(add: Callable) -> None:
     add("--policy", type=_policy_file, default=DEFAULT_POLICY, help="JSON file of thresholds")
     add("--lookback-days", type=int, default=LOOKBACK_DAYS, help="how far back a merge reads")
     add("--unique-masters", action="store_true", help="keep one row per name of every sheet")
+    add("--incremental", action="store_true", help="rewrite only the dates that change")

@@ -9,9 +9,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MOST_AT_ONCE = 16
+
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """The results of `jobs`, in order. A failure is raised once all of them have ended."""
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

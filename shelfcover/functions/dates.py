@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+import re
+from datetime import UTC, date, datetime
 from functools import cache
 from zoneinfo import available_timezones
 
@@ -26,11 +27,26 @@ def date_from_path(path: Column | str) -> Column:
     return parse_date(F.regexp_extract(path, _DATE_IN_PATH, 1))
 
 
+def date_in_name(name: str) -> date | None:
+    """`date_from_path` for one name."""
+    found = re.search(_DATE_IN_PATH, name, re.ASCII)
+    try:
+        return found and date.fromisoformat(found[1])
+    except ValueError:
+        return None
+
+
 def date_key(day: Column | str) -> Column:
     """The date as the integer YYYYMMDD."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_from_key(key: str) -> Column:
+    """The date of a `date_key` column."""
+    number = F.col(key)
+    return F.make_date(F.floor(number / 10_000), F.floor(number / 100) % 100, number % 100)
+
+
 def month_start(day: Column | str = "business_date") -> Column:
     """The first day of the date's month, named `month_start`."""
     return F.trunc(day, "month").alias("month_start")

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 _OUTER_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s+\z"
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, which may have dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def or_blank(text: Column | str) -> Column:
     """The text, or '' for null."""
     return F.coalesce(text, F.lit(""))

@@ -91,13 +91,8 @@ def build_bronze(raw: DataFrame, only: DataFrame | None = None) -> DataFrame:
     return type_measures(best_copies(copies)).select(*BRONZE_COLUMNS)
 
 
-def high_water_mark(bronze: DataFrame) -> date | None:
-    """The newest file date that bronze holds."""
-    return bronze.agg(F.max("load_dt")).first()[0]
-
-
 def within_lookback(raw: DataFrame, mark: date | None, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The raw rows of files at most `days` behind the mark; all rows if there is no mark.
+    """The raw rows of files at most `days` behind the newest file date, or all without one.
 
     The cutoff is a literal, so it prunes partitions and row groups.
     """

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcover.functions.text import match_name
+from shelfcover.operators.merge import union_all
 from shelfcover.operators.ranking import first_per_key, nulls_last
 from shelfcover.operators.sizing import LookupSize, measure_lookups, prepare_lookups
 
@@ -86,6 +87,16 @@ class Masters:
         """Each sheet as it is matched: a non-null `match_key` and the attributes."""
         return {name: self._lookup(name) for name in self.sheets}
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A text that changes with any row of any sheet, and not with their order."""
+        hashes = union_all(
+            rows.select(F.xxhash64(F.lit(name), F.to_json(F.struct("*"))).alias("hash"))
+            for name, rows in self.sheets.items()
+        )
+        total = hashes.agg(F.sum(F.col("hash").cast("decimal(28,0)"))).first()[0]
+        return f"{total} {'unique' if self.unique else 'with repeats'}"
+
     def fan_out(self) -> int:
         """An upper bound on the rows that `attach` makes of one position."""
         return prod(size.most_matches for size in self._sizes.values())

@@ -15,7 +15,6 @@ from shelfcover.models.silver import (
     resolve,
     with_consumption,
 )
-from shelfcover.models.warehouse import Warehouse, partitioning_for
 from shelfcover.sources.catalog import Sources
 
 
@@ -65,10 +64,6 @@ class Views:
         """The conformed fact."""
         return build_main(self.resolved_stores)
 
-    def warehouse(self, path: str | None = None) -> Warehouse:
-        """A place to store the models, laid out for the size of this history."""
-        return Warehouse.open(self.sources.spark, path, partitioning_for(self.raw))
-
     def unique_masters(self, *sheets: str) -> Masters:
         """The named sheets, or all six, each reduced to one row per name."""
         return Masters(self.sources.masters(*sheets), unique=True)

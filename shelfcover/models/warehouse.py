@@ -1,17 +1,20 @@
-"""Where the eight models are stored: `<root>/<layer>/<table>`."""
+"""Where the eight models are stored, `<root>/<layer>/<table>`, and what SQL calls them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcover.functions.dates import date_from_key
 from shelfcover.models.bronze import BRONZE_SCHEMA
 from shelfcover.operators.merge import union_all
+from shelfcover.sources.builds import BuiltTable
 from shelfcover.sources.storage import Location, scratch_folder
-from shelfcover.sources.tables import DAILY, MONTHLY, PartitionedTable, Partitioning, Table
+from shelfcover.sources.tables import WHOLE, by_period
 
 LAYERS = {
     "bronze": "bronze",
@@ -23,47 +26,61 @@ LAYERS = {
     "dim_product": "gold",
     "inventory_summary": "gold",
 }
-STAR_TABLES = ("fact_item_balance", "dim_date", "dim_store", "dim_product")
+DIMENSIONS = ("dim_date", "dim_store", "dim_product")
+STAR_TABLES = ("fact_item_balance", *DIMENSIONS)
 GOLD_TABLES = (*STAR_TABLES, "inventory_summary")
 
-# A history of this size has enough rows per day to give each day a file of its own.
-DAILY_FROM_ROWS = 200_000_000
-
-
-def partitioning_for(raw: DataFrame) -> Partitioning:
-    """Days for a large history, so that a merge rewrites little; else months, for fewer files."""
-    return DAILY if raw.count() >= DAILY_FROM_ROWS else MONTHLY
+# Months make few files, which suits full builds. With days, an update rewrites least.
+PERIODS = ("month", "day")
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The stored tables by name. Only bronze is merged into, so only bronze is partitioned."""
+    """The stored tables by name. All but the dimensions are partitioned by business date."""
 
-    tables: Mapping[str, Table | PartitionedTable]
+    root: Location
+    tables: Mapping[str, BuiltTable]
 
     @classmethod
-    def at(cls, root: Location, bronze_by: Partitioning | None = None) -> Warehouse:
+    def at(
+        cls, root: Location, period: str | None = None, namespace: str | None = None
+    ) -> Warehouse:
         """The tables under `root`.
 
-        Bronze keeps the partitioning it has, and a new one gets days. If `bronze_by` asks for
-        another, the next merge rebuilds the table.
+        Args:
+            period: the span of a partition, one of `PERIODS`. By default it is the stored one, or
+                a month. A table that is stored by another can be rebuilt but not read or merged.
+            namespace: publish the tables in the session's catalog, each in this namespace with
+                `{layer}` filled in: "{layer}" gives `gold.inventory_summary`.
         """
-        places = {name: root / layer / name for name, layer in LAYERS.items()}
-        tables = {name: Table(place) for name, place in places.items()}
-        if bronze_by is None:
-            bronze_by = MONTHLY if PartitionedTable(places["bronze"], MONTHLY).is_built() else DAILY
-        tables["bronze"] = PartitionedTable(places["bronze"], bronze_by, BRONZE_SCHEMA)
-        return cls(tables)
+        stored = BuiltTable(root / "bronze" / "bronze", WHOLE).notes().get("layout")
+        period = period or stored or PERIODS[0]
+        layouts = dict.fromkeys(LAYERS, by_period(period)) | dict.fromkeys(DIMENSIONS, WHOLE)
+        layouts["fact_item_balance"] = by_period(period, partial(date_from_key, "date_key"))
+
+        def table(name: str, layer: str) -> BuiltTable:
+            published = namespace and f"{_create_namespace(namespace, root, layer)}.{name}"
+            return BuiltTable(root / layer / name, layouts[name], name=published)
+
+        tables = {name: table(name, layer) for name, layer in LAYERS.items()}
+        tables["bronze"] = replace(tables["bronze"], schema=BRONZE_SCHEMA, tracked="load_dt")
+        for each in tables.values():
+            each.publish()
+        return cls(root, tables)
 
     @classmethod
     def open(
-        cls, spark: SparkSession, path: str | None = None, bronze_by: Partitioning | None = None
+        cls,
+        spark: SparkSession,
+        path: str | None = None,
+        period: str | None = None,
+        namespace: str | None = None,
     ) -> Warehouse:
         """The warehouse at `path`, or a new one in scratch space."""
-        return cls.at(Location(spark, path) if path else scratch_folder(spark), bronze_by)
+        return cls.at(Location(spark, path) if path else scratch_folder(spark), period, namespace)
 
     @property
-    def bronze(self) -> PartitionedTable:
+    def bronze(self) -> BuiltTable:
         """The bronze table."""
         return self.tables["bronze"]
 
@@ -77,8 +94,8 @@ class Warehouse:
         return self.read(name)
 
     def describe(self) -> DataFrame:
-        """Each table's layer, rows and columns, not counting silver's mark for duplicates."""
-        stored = {name: self.read(name).drop("is_duplicate") for name in self.tables}
+        """Each table's layer, rows and columns."""
+        stored = {name: self.read(name) for name in self.tables}
         return union_all(
             rows.agg(
                 F.lit(name).alias("table_name"),
@@ -88,3 +105,9 @@ class Warehouse:
             )
             for name, rows in stored.items()
         )
+
+
+def _create_namespace(pattern: str, root: Location, layer: str) -> str:
+    name, path = pattern.format(layer=layer), (root / layer).path
+    root.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {{path}}", path=path)
+    return name

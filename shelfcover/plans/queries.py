@@ -7,7 +7,7 @@ jobs work on copies in scratch space, or under `warehouse_dir` where they take o
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +21,16 @@ from shelfcover.functions.dates import utc_timestamp
 from shelfcover.functions.numbers import or_zero
 from shelfcover.models.bronze import type_measures
 from shelfcover.models.views import Views
-from shelfcover.models.warehouse import partitioning_for
+from shelfcover.models.warehouse import Warehouse
 from shelfcover.operators.merge import union_all
-from shelfcover.plans.bronze import merge_bronze, rebuild_bronze, sync_deletes
+from shelfcover.plans.bronze import merge_bronze, rebuild_bronze, repair_bronze, sync_deletes
 from shelfcover.plans.build import build_warehouse
 from shelfcover.plans.daily import Workspace, run_day
 from shelfcover.plans.land import land_backfill, land_fetch, load_raw, preview_fetch
-from shelfcover.plans.refresh import IncrementalMart
+from shelfcover.plans.refresh import IncrementalMart, IncrementalWarehouse
 from shelfcover.policy import DEFAULT_POLICY, Policy
 from shelfcover.schema import POSITION_COLUMNS
+from shelfcover.sources.builds import BuiltTable
 from shelfcover.sources.catalog import Sources
 from shelfcover.sources.landing import Landing
 from shelfcover.sources.raw import describe_payloads
@@ -39,14 +40,14 @@ from shelfcover.sources.storage import literal_rows, materialize, scratch_folder
 SHOWN_FIELDS = ("business_date", "store_name", "sku", "closing_balance", "lot_code")
 
 
-def start_of_day(views: Views) -> Workspace:
+def start_of_day(views: Views, period: str | None = None) -> Workspace:
     """A new workspace that holds a source folder's landing rows, its raw history and its bronze."""
     spark = views.sources.spark
-    workspace = Workspace.at(scratch_folder(spark), views.raw, partitioning_for(views.raw))
+    workspace = Workspace.at(scratch_folder(spark), views.raw, period)
     run_together(
         spark,
         lambda: rebuild_bronze(views.raw, workspace.warehouse.bronze),
-        lambda: workspace.landing.stage_by_date(views.sources.read("landing_rows")),
+        lambda: workspace.landing.stage_by_name(views.sources.read("landing_rows")),
     )
     return workspace
 
@@ -64,6 +65,21 @@ def daily_run(
     return workspace.warehouse.read("inventory_summary")
 
 
+def daily_run_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = snapshot.RUN_TIME,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """`daily_run` on the tables of the day before, rewriting only the dates that change."""
+    views = Views(spark, data_dir)
+    workspace, extract = start_of_day(views, "day"), Extract.recorded(views.sources)
+    day_before = run_time - timedelta(1)
+    IncrementalWarehouse(workspace.warehouse, views.masters, policy).refresh(day_before)
+    run_day(extract, views.masters, workspace, run_time, policy, incremental=True)
+    return workspace.warehouse.read("inventory_summary")
+
+
 def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder after all runs of the extract, with its measures parsed."""
     sources = Sources(spark, data_dir)
@@ -130,7 +146,7 @@ def warehouse_build(
 ) -> DataFrame:
     """The size of each of the eight tables after a full rebuild."""
     views = Views(spark, data_dir)
-    warehouse = views.warehouse(warehouse_dir)
+    warehouse = Warehouse.open(spark, warehouse_dir)
     build_warehouse(views.raw, views.masters, warehouse, run_time, policy)
     return warehouse.describe()
 
@@ -139,17 +155,21 @@ def bronze_incremental_merge(
     spark: SparkSession, data_dir: str, first_run_time: datetime = snapshot.PREVIOUS_RUN_TIME
 ) -> DataFrame:
     """Bronze as built at `first_run_time` and then merged with everything that raw holds now."""
-    views = Views(spark, data_dir)
-    bronze = views.warehouse().bronze
-    merge_bronze(_known_before(views.raw, first_run_time), bronze)
-    merge_bronze(views.raw, bronze)
-    return bronze.read()
+    return _merged_twice(Views(spark, data_dir).raw, first_run_time).read()
+
+
+def missed_load_repair(
+    spark: SparkSession, data_dir: str, first_run_time: datetime = snapshot.PREVIOUS_RUN_TIME
+) -> DataFrame:
+    """The positions that change when the loads that a merge missed are brought into bronze."""
+    raw = Views(spark, data_dir).raw
+    return repair_bronze(raw, _merged_twice(raw, first_run_time, "day")).changes
 
 
 def bronze_sync_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that a fully built bronze loses or changes when it follows deletions."""
     views = Views(spark, data_dir)
-    bronze = views.warehouse().bronze
+    bronze = Warehouse.open(spark).bronze
     rebuild_bronze(views.raw, bronze)
     return sync_deletes(views.raw, bronze)
 
@@ -158,17 +178,24 @@ def mart_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     first_run_time: datetime = snapshot.PREVIOUS_RUN_TIME,
-    run_date: date = snapshot.RUN_DATE,
+    run_time: datetime = snapshot.RUN_TIME,
 ) -> DataFrame:
-    """The mart as built at `first_run_time` and then refreshed, not rebuilt, for `run_date`."""
+    """The mart as built at `first_run_time` and then refreshed, not rebuilt, at `run_time`."""
     views = Views(spark, data_dir)
-    bronze = views.warehouse().bronze
+    bronze = Warehouse.open(spark, period="day").bronze
     rebuild_bronze(_known_before(views.raw, first_run_time), bronze)
-    mart = IncrementalMart(scratch_folder(spark), bronze, views.masters)
-    mart.rebuild(first_run_time.date())
-    mart.merge(views.raw)
-    mart.refresh(run_date)
-    return mart.table.read()
+    follower = IncrementalMart(scratch_folder(spark), bronze, views.masters)
+    follower.refresh(first_run_time)
+    merge_bronze(views.raw, bronze, listener=follower.note)
+    follower.refresh(run_time)
+    return follower.mart.read()
+
+
+def _merged_twice(raw: DataFrame, first_run: datetime, period: str | None = None) -> BuiltTable:
+    bronze = Warehouse.open(raw.sparkSession, period=period).bronze
+    merge_bronze(_known_before(raw, first_run), bronze)
+    merge_bronze(raw, bronze)
+    return bronze
 
 
 def _known_before(raw: DataFrame, moment: datetime) -> DataFrame:
@@ -177,7 +204,7 @@ def _known_before(raw: DataFrame, moment: datetime) -> DataFrame:
 
 def _landing(sources: Sources) -> Landing:
     landing = Landing.at(scratch_folder(sources.spark))
-    landing.stage_by_date(sources.read("landing_rows"))
+    landing.stage_by_name(sources.read("landing_rows"))
     return landing
 
 

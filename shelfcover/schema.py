@@ -36,8 +36,11 @@ POSITION_COLUMNS = (
 )
 LINEAGE_COLUMNS = ("source_file", "load_dt", "ingested_at")
 
-# Where a landed row came from: a fetched page and the place in it, or a numbered row of a file.
-ORIGIN_COLUMNS = ("call_id", "element_no", "row_id")
+# The order of fetched records: by page, then by the place in it.
+FETCH_ORDER = ("call_id", "element_no")
+
+# Where a landed row came from: the number that its writer gave it, and its place in its file.
+ORIGIN_COLUMNS = ("row_id", "row_no")
 
 POSITION_KEY = ("business_date", "store_name", "sku")
 STORE_SKU = ("store_name", "sku")

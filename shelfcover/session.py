@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A table by days has a thousand small folders, too many to give each a task for its listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.ui.enabled": "false",
 }
 
@@ -44,6 +46,13 @@ def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Ite
                 spark.conf.set(key, value)
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which `sku` and `SKU` are two columns."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.caseSensitive", True)
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session deals a shuffle to."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
+from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# By default a stream ignores files a week older than its newest, such as moved or restored ones.
+_ANY_AGE = "100000d"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -36,7 +41,29 @@ class Location:
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # One text for all entries saves several calls into the JVM for each.
+        joined = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def files(self, skip: str) -> dict[str, int]:
+        """The files at any depth, by relative path, with their last change in milliseconds.
+
+        Entries that Spark hides, and those whose name starts with `skip`, are passed over.
+        """
+        found = {}
+        for name in (name for name in self.names() if not name.startswith(("_", ".", skip))):
+            status = self._file_system.getFileStatus((self / name)._hadoop_path)
+            if status.isDirectory():
+                found |= {f"{name}/{rest}": at for rest, at in (self / name).files(skip).items()}
+            else:
+                found[name] = status.getModificationTime()
+        return found
+
+    def watch(self, schema: StructType | str, **options: bool | int) -> DataFrame:
+        """The Parquet files that arrive in the folder, as a stream. None is skipped for its age."""
+        reader = self.spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **options)
+        return reader.parquet(self.make_folder().path)
 
     def uri(self) -> str:
         """The absolute, escaped form of the path, for readers other than Spark."""
@@ -95,15 +122,41 @@ class Location:
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    def _java(self, name: str) -> JavaClass:
+        return JavaClass(name, self.spark.sparkContext._gateway._gateway_client)
+
     @cached_property
     def _hadoop_path(self) -> JavaObject:
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+@dataclass(frozen=True)
+class Journal:
+    """A few values that change together or not at all. Each state is a numbered JSON file."""
+
+    folder: Location
+
+    def read(self) -> dict[str, Any]:
+        """The latest values."""
+        number = self._latest()
+        return json.loads(self._state(number).read_text()) if number else {}
+
+    def add(self, /, **values: Any) -> None:
+        """Set some values and keep the others."""
+        self._state(self._latest() + 1).publish_text(json.dumps(self.read() | values))
+
+    def _latest(self) -> int:
+        stems = (name.removesuffix(".json") for name in self.folder.names())
+        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+
+    def _state(self, number: int) -> Location:
+        return self.folder / f"{number:08d}.json"
+
+
 def scratch_folder(spark: SparkSession) -> Location:
     """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
     return Location(spark, _shared_root(spark)).session_folder()

@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcover.concurrency import run_together
 from shelfcover.sources.storage import Location, no_rows
 
 UNDATED = "undated"
@@ -19,7 +22,7 @@ _PLAN = "plan.json"
 
 
 class UnfinishedWrite(RuntimeError):
-    """The table was left in mid-write and must be recovered before it is read."""
+    """The table was left in mid-write, or never written, and can't be read as it is."""
 
 
 @dataclass(frozen=True)
@@ -29,49 +32,27 @@ class Partitioning:
     name: str
     label: Callable[[], Column]
 
+    def arrange(self, labelled: DataFrame) -> DataFrame:
+        """Deal rows to the writing tasks: a small partition to one, a large one to many."""
+        return labelled.hint("rebalance", self.name)
 
-def date_label(day: Column) -> Column:
-    """A date as YYYY-MM-DD, or `UNDATED` for null."""
-    return F.coalesce(day.cast("string"), F.lit(UNDATED))
 
+def by_period(
+    period: str, day: Callable[[], Column] = lambda: F.col("business_date")
+) -> Partitioning:
+    """One partition per `day` or `month`, labelled YYYY-MM-DD by its first day, or `UNDATED`."""
+    start = {"day": lambda: day().cast("date"), "month": lambda: F.trunc(day(), "month")}[period]
+    return Partitioning(period, lambda: F.coalesce(start().cast("string"), F.lit(UNDATED)))
 
-def by_day(name: str, column: str = "business_date") -> Partitioning:
-    """One partition per day of a date or timestamp."""
-    return Partitioning(name, lambda: date_label(F.col(column).cast("date")))
 
-
-def by_bucket(column: str, buckets: int) -> Partitioning:
+def by_bucket(columns: Collection[str], buckets: int) -> Partitioning:
     """Labels from 0 to `buckets` - 1, by hash."""
-    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(column), buckets).cast("string"))
+    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(*columns), buckets).cast("string"))
 
 
-DAILY = by_day("day")
-MONTHLY = Partitioning("month", lambda: date_label(F.trunc("business_date", "month")))
-
-
-@dataclass(frozen=True)
-class Table:
-    """An unpartitioned table. With a declared `schema`, one not yet written reads as empty."""
-
-    location: Location
-    schema: str | None = None
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        spark = self.location.spark
-        if self.schema is None:
-            return spark.read.parquet(self.location.path)
-        if self.location.exists():
-            return spark.read.schema(self.schema).parquet(self.location.path)
-        return no_rows(spark, self.schema)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        rows.write.parquet(self.location.path, mode="append")
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        rows.write.parquet(self.location.path, mode="overwrite")
+DAILY = by_period("day")
+MONTHLY = by_period("month")
+WHOLE = Partitioning("part", lambda: F.lit("all"))
 
 
 @dataclass(frozen=True)
@@ -85,16 +66,11 @@ class PartitionedTable:
 
     location: Location
     partitioning: Partitioning
-    schema: str | None = None
-
-    def is_built(self) -> bool:
-        """Whether `overwrite` has run to its end, with this partitioning."""
-        return self._built_mark.exists()
+    schema: StructType | str | None = None
 
     def labels(self) -> list[str]:
-        """The stored partitions."""
-        prefix = f"{self.partitioning.name}="
-        return [n.removeprefix(prefix) for n in self.location.names() if n.startswith(prefix)]
+        """The stored partitions, emptied ones included."""
+        return list(self._folders())
 
     def labels_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong in."""
@@ -103,39 +79,35 @@ class PartitionedTable:
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given partitions; other partitions aren't even listed."""
         self.require_finished()
-        folders = [self.location] if labels is None else map(self._folder, sorted(set(labels)))
-        paths = [folder.path for folder in folders if folder.exists()]
+        paths = [folder.path for folder in self._folders(labels).values()]
         spark = self.location.spark
-        reader = spark.read.option("recursiveFileLookup", "true")
         if paths:
-            return reader.load(paths, "parquet", self.schema)
-        if self.schema is not None:
-            return no_rows(spark, self.schema)
-        return reader.parquet(self._folder(min(self.labels(), default=UNDATED)).path).limit(0)
+            return spark.read.load(paths, "parquet", self.schema, recursiveFileLookup=True)
+        if self.schema is None:
+            raise UnfinishedWrite(f"{self.location.path} has not been written")
+        return no_rows(spark, self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._writer(rows).parquet(self.location.path, mode="append")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._overwrite(rows, "static")
-        if self.schema is None and not self.labels():
-            self._write_empty(UNDATED, rows.schema)
-        self._built_mark.write_text()
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Replace the whole table in place. Rows that are `arranged` by date skip a shuffle."""
+        self._overwrite(self._writer(rows, arranged), "static")
 
     def overwrite_partitions(self, rows: DataFrame, labels: Collection[str]) -> None:
         """Make exactly these partitions hold their share of `rows`, in place.
 
-        A listed partition without rows ends empty, and rows of other partitions aren't written.
-        Use `replace` unless a stop in mid-write is made good by writing the same rows again.
+        A listed partition without rows ends without files, and rows of others aren't written. Use
+        `replace` unless a stop in mid-write is made good by writing the same rows again.
         """
-        old_files = {label: self._folder(label).names() for label in labels}
-        self._overwrite(self._within(rows, labels), "dynamic")
-        for label, files in old_files.items():
-            # Spark leaves a partition as it was if there are no rows for it.
-            if files and self._folder(label).names() == files:
-                self._write_empty(label, rows.schema)
+        old = [(folder, _data_files(folder)) for folder in self._folders(labels).values()]
+        self._overwrite(self._writer(self._within(rows, labels)), "dynamic")
+        # Spark leaves a partition as it was if there are no rows for it.
+        left = [folder for folder, files in old if files and _data_files(folder) == files]
+        nothing = no_rows(self.location.spark, rows.schema)
+        emptied = [partial(PartitionedTable(folder, WHOLE).overwrite, nothing) for folder in left]
+        run_together(self.location.spark, *emptied)
 
     def replace(self, rows: DataFrame, labels: Collection[str]) -> None:
         """`overwrite_partitions` so that no stop loses a row. `rows` may read this table."""
@@ -158,10 +130,6 @@ class PartitionedTable:
         if self._unfinished():
             raise UnfinishedWrite(f"{self.location.path} is half-written; recover it first")
 
-    @property
-    def _built_mark(self) -> Location:
-        return self.location / f"_BUILT_BY_{self.partitioning.name}"
-
     def _apply(self, change: Location) -> None:
         plan = json.loads((change / _PLAN).read_text())
         reader = self.location.spark.read.schema(StructType.fromJson(plan["schema"]))
@@ -175,18 +143,21 @@ class PartitionedTable:
     def _within(self, rows: DataFrame, labels: Collection[str]) -> DataFrame:
         return rows.where(self.partitioning.label().isin(list(labels)))
 
-    def _folder(self, label: str) -> Location:
-        return self.location / f"{self.partitioning.name}={label}"
-
-    def _write_empty(self, label: str, schema: StructType) -> None:
-        Table(self._folder(label)).overwrite(no_rows(self.location.spark, schema))
+    def _folders(self, labels: Collection[str] | None = None) -> dict[str, Location]:
+        prefix = f"{self.partitioning.name}="
+        names = (name for name in self.location.names() if name.startswith(prefix))
+        stored = {unquote(name.removeprefix(prefix)): self.location / name for name in names}
+        return stored if labels is None else {x: stored[x] for x in sorted(labels) if x in stored}
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", scope)
-        writer.parquet(self.location.path, mode="overwrite")
+    def _overwrite(self, writer: DataFrameWriter, scope: str) -> None:
+        writer.option("partitionOverwriteMode", scope).parquet(self.location.path, mode="overwrite")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
         name = self.partitioning.name
-        labelled = rows.withColumn(name, self.partitioning.label()).hint("rebalance", name)
-        return labelled.write.partitionBy(name).option("compression", "snappy")
+        labelled = rows.withColumn(name, self.partitioning.label())
+        dealt = labelled if arranged else self.partitioning.arrange(labelled)
+        return dealt.write.partitionBy(name).options(compression="snappy", maxRecordsPerFile=0)
+
+
+def _data_files(folder: Location) -> list[str]:
+    return [name for name in folder.names() if name.endswith(".parquet")]

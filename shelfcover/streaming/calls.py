@@ -10,7 +10,7 @@ from shelfcover.extract.fetch import is_page_body
 from shelfcover.operators.merge import upsert
 from shelfcover.sources.service import HTTP_OK, HTTP_THROTTLED
 from shelfcover.sources.storage import Location
-from shelfcover.sources.tables import PartitionedTable, by_day
+from shelfcover.sources.tables import PartitionedTable, by_period
 
 # Calls are counted where they are read, so only one row per run and minute reaches the state.
 STATE_PARTITIONS = 2
@@ -48,7 +48,8 @@ class CallMonitor:
     """
 
     def __init__(self, location: Location) -> None:
-        self._minutes = PartitionedTable(location, by_day("day", "window_start"), _SCHEMA)
+        days = by_period("day", lambda: F.col("window_start"))
+        self._minutes = PartitionedTable(location, days, _SCHEMA)
 
     def follow(self, calls: DataFrame) -> DataStreamWriter:
         """A job that feeds this table from a stream."""

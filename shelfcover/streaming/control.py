@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfcover.session import settings
 from shelfcover.sources.catalog import SCHEMAS
 from shelfcover.sources.storage import Location
 
@@ -13,10 +14,8 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 def watch(folder: Location, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a source table's schema."""
-    reader = folder.spark.readStream.schema(SCHEMAS[table])
-    if max_bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(folder.path)
+    limit = {} if max_bytes_per_batch is None else {"maxBytesPerTrigger": max_bytes_per_batch}
+    return folder.watch(SCHEMAS[table], **limit)
 
 
 def start(
@@ -27,13 +26,9 @@ def start(
     Spark splits a stream's state into as many parts as the session has shuffle partitions when
     it first starts, and writes every part in every batch. Give `state_partitions` for small state.
     """
-    settings = checkpoint.spark.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
-    try:
+    parts = {_SHUFFLE_PARTITIONS: state_partitions} if state_partitions else {}
+    with settings(checkpoint.spark, parts):
         return job.start(checkpointLocation=checkpoint.path)
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def drain(job: DataStreamWriter, checkpoint: Location, state_partitions: int | None = None) -> None:

@@ -1,7 +1,7 @@
 """Tables that follow a stream of raw rows: bronze, totals per store and day, and stock alerts.
 
 A correction can come at any time, so no watermark could ever release a position from Spark's
-state store. The state is a partitioned table instead, and a batch rewrites only the partitions
+state store. The state is a partitioned table instead, and a batch touches only the partitions
 that it has rows for. A stored row keeps the columns that copies are ranked by, which makes the
 outcome independent of the order of batches, and a replayed batch harmless.
 """
@@ -9,12 +9,13 @@ outcome independent of the order of batches, and a replayed batch harmless.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcover.concurrency import run_together
 from shelfcover.functions.numbers import rounded_sum
 from shelfcover.functions.stock import CRITICAL, is_stockout, replenishment_columns
 from shelfcover.models.bronze import (
@@ -28,11 +29,14 @@ from shelfcover.models.bronze import (
 )
 from shelfcover.models.masters import Masters
 from shelfcover.models.silver import ADC_SPANS
+from shelfcover.operators.merge import differing_rows, join_by_key, union_all
 from shelfcover.operators.ranking import top_per_key
+from shelfcover.plans.bronze import Listener
 from shelfcover.policy import DEFAULT_POLICY, Policy
 from shelfcover.schema import POSITION_KEY, STORE_SKU, typed_schema
-from shelfcover.sources.storage import Location
-from shelfcover.sources.tables import DAILY, PartitionedTable, Partitioning, by_bucket
+from shelfcover.sources.builds import BuiltTable
+from shelfcover.sources.storage import Location, Scratch
+from shelfcover.sources.tables import MONTHLY, PartitionedTable, Partitioning, by_bucket
 
 _STORE_DAY = ("business_date", "store_name")
 _COSTS = ("sales_cost", "shrinkage_cost", "closing_cost")
@@ -43,72 +47,83 @@ _TOTALS_SCHEMA = (
 _ALERT_COLUMNS = (*STORE_SKU, "store_region", "business_date", "closing_balance")
 _ALERTS_SCHEMA = f"{typed_schema(*_ALERT_COLUMNS)}, adc_7_days double, cover_days double"
 
+# The state of the alerts is appended to, and cut back to what counts once in this many batches.
+_COMPACT_EVERY = 16
+
 
 class LiveTable(ABC):
     """A result that rests on stored positions and is brought up to date with each batch."""
 
-    def __init__(self, location: Location, partitioning: Partitioning, *columns: str) -> None:
-        self._columns = list(dict.fromkeys([*POSITION_KEY, *columns, *TRUST_COLUMNS]))
-        schema = typed_schema(*self._columns)
-        self._positions = PartitionedTable(location / "positions", partitioning, schema)
+    def __init__(self, *columns: str) -> None:
+        self._columns = list(dict.fromkeys([*columns, *POSITION_KEY, *TRUST_COLUMNS]))
+        self._schema = typed_schema(*self._columns)
 
     def follow(self, raw: DataFrame) -> DataStreamWriter:
         """A job that feeds this table from a stream of raw rows."""
         # Spark can't prune the columns of a batch once it has been handed to a function.
-        return self.relevant(raw).writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
+        return self.relevant(raw).writeStream.foreachBatch(self.absorb)
 
     def relevant(self, raw: DataFrame) -> DataFrame:
         """Raw rows with only the columns that the result depends on."""
         return raw.select([c for c in raw.columns if c in (*self._columns, COMPLETENESS_MARK)])
 
     @abstractmethod
-    def absorb(self, raw: DataFrame) -> None:
+    def absorb(self, raw: DataFrame, batch_no: int = 0) -> None:
         """Take in one batch."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last batch."""
 
-    def _merge(
-        self, arrivals: DataFrame, keep: Callable[[DataFrame], DataFrame] = best_copies
-    ) -> list[str]:
-        """Store what `keep` leaves of arriving and stored rows; give the partitions written."""
-        table = self._positions
-        table.recover()
-        touched = table.labels_of(arrivals)
-        typed = type_measures(arrivals).select(self._columns)
-        if set(touched).isdisjoint(table.labels()):
-            table.overwrite_partitions(keep(typed), touched)
-        else:
-            table.replace(keep(table.read(touched).unionByName(typed)), touched)
-        return touched
+    def _typed(self, copies: DataFrame) -> DataFrame:
+        return type_measures(copies).select(self._columns)
 
 
 class LiveBronze(LiveTable):
-    """Bronze without a lookback: an arriving row replaces the stored one if it ranks higher."""
+    """Bronze without a lookback: an arriving row replaces the stored one if it ranks higher.
+
+    The table can be a warehouse's, so that the models are built on it. If it isn't built yet, the
+    first batch builds it. A `listener` is told of every later change before it is made.
+    """
 
-    def __init__(self, location: Location, partitioning: Partitioning = DAILY) -> None:
-        super().__init__(location, partitioning, *BRONZE_COLUMNS)
+    def __init__(self, bronze: BuiltTable, listener: Listener | None = None) -> None:
+        super().__init__(*BRONZE_COLUMNS)
+        self._bronze, self._ranked = bronze, replace(bronze, schema=self._schema)
+        self._listener = listener
 
-    def absorb(self, raw: DataFrame) -> None:
+    def absorb(self, raw: DataFrame, batch_no: int = 0) -> None:
         """Merge the batch into the stored positions."""
-        self._merge(type_keys(raw))
+        arrivals = self._typed(type_keys(raw))
+        if not self._bronze.is_built():
+            self._bronze.overwrite(best_copies(arrivals))
+            return
+        self._bronze.recover()
+        touched = self._bronze.labels_of(arrivals)
+        stored = self._ranked.read(touched)
+        merged = best_copies(arrivals.unionByName(stored))
+        if self._listener:
+            self._listener(stored, merged)
+        self._bronze.replace(merged, touched, announced=bool(self._listener))
 
     def read(self) -> DataFrame:
         """One typed row per date, store name and SKU."""
-        return self._positions.read().select(*BRONZE_COLUMNS)
+        return self._ranked.read().select(*BRONZE_COLUMNS)
 
 
 class LiveStoreTotals(LiveTable):
     """Totals per store and day in which a restated position replaces its earlier figures."""
 
-    def __init__(self, location: Location, partitioning: Partitioning = DAILY) -> None:
-        super().__init__(location, partitioning, "closing_balance", *_COSTS)
+    def __init__(self, location: Location, partitioning: Partitioning = MONTHLY) -> None:
+        super().__init__("closing_balance", *_COSTS)
+        self._positions = PartitionedTable(location / "positions", partitioning, self._schema)
         self._totals = PartitionedTable(location / "totals", partitioning, _TOTALS_SCHEMA)
 
-    def absorb(self, raw: DataFrame) -> None:
+    def absorb(self, raw: DataFrame, batch_no: int = 0) -> None:
         """Merge the batch, and total the partitions that it touched again."""
-        touched = self._merge(type_keys(raw).dropna(subset=_STORE_DAY))
+        arrivals, table = self._typed(type_keys(raw).dropna(subset=_STORE_DAY)), self._positions
+        table.recover()
+        touched = table.labels_of(arrivals)
+        table.replace(best_copies(arrivals.unionByName(table.read(touched))), touched)
         totals = (
             self._positions.read(touched)
             .groupBy(*_STORE_DAY)
@@ -128,12 +143,15 @@ class LiveStoreTotals(LiveTable):
 class LiveAlerts(LiveTable):
     """The stores and SKUs whose latest position is Critical.
 
-    A position is never withdrawn, so the newest seven of each store and SKU are all the state.
+    A position is never withdrawn, so only the newest seven of each store and SKU matter. A batch
+    ranks just the pairs that it has rows for, appends those of its rows that matter to the state,
+    and rewrites the alerts only where one has changed. Rows that have ceased to matter do no harm,
+    and are dropped from time to time.
 
     Args:
         regions: the sheet of store regions, reduced to one row per store.
-        buckets: the number of partitions, fixed for the life of the table. More of them make a
-            batch with few stores cheaper; a large one is written by many tasks in any case.
+        buckets: the number of partitions by store and SKU, fixed for the life of the table. With
+            more of them a small batch reads less; a large one takes many tasks in any case.
     """
 
     def __init__(
@@ -143,32 +161,50 @@ class LiveAlerts(LiveTable):
         policy: Policy = DEFAULT_POLICY,
         buckets: int = 8,
     ) -> None:
-        partitioning = by_bucket("store_name", buckets)
-        super().__init__(location, partitioning, "closing_balance", "sales_qty")
+        super().__init__("closing_balance", "sales_qty")
+        partitioning = by_bucket(STORE_SKU, buckets)
+        self._positions = PartitionedTable(location / "positions", partitioning, self._schema)
         self._alerts = PartitionedTable(location / "alerts", partitioning, _ALERTS_SCHEMA)
         self._regions, self._policy = regions, policy
 
-    def absorb(self, raw: DataFrame) -> None:
-        """Merge the batch, and raise and clear the alerts of the partitions that it touched."""
-        touched = self._merge(identified(type_keys(raw)), keep=_averaged_copies)
-        latest = (
-            self._positions.read(touched)
-            .groupBy(*STORE_SKU)
-            .agg(
-                F.max("business_date").alias("business_date"),
-                F.max_by("closing_balance", "business_date").alias("closing_balance"),
-                F.avg("sales_qty").alias("adc_7_days"),
+    def absorb(self, raw: DataFrame, batch_no: int = 0) -> None:
+        """Merge the batch, and raise and clear the alerts of its stores and SKUs."""
+        state, spark = self._positions, self._positions.location.spark
+        state.recover()
+        self._alerts.recover()
+        with Scratch(spark) as scratch:
+            arrivals = scratch.store(self._typed(identified(type_keys(raw))))
+            touched = state.labels_of(arrivals)
+            known = join_by_key(state.read(touched), arrivals, STORE_SKU, "left_semi")
+            copies = union_all([arrivals.withColumn("is_new", F.lit(True)), known])
+            newest = scratch.store(_averaged_copies(copies))
+            run_together(
+                spark,
+                lambda: state.append(newest.where("is_new").drop("is_new")),
+                lambda: self._update_alerts(newest, touched),
             )
-        )
-        assessed = self._regions.attach(latest).withColumns(replenishment_columns(self._policy))
-        critical = assessed.where(F.col("stock_health") == CRITICAL)
-        alerts = critical.select(*_ALERT_COLUMNS, "adc_7_days", "cover_days")
-        self._alerts.overwrite_partitions(alerts, touched)
+        if (batch_no + 1) % _COMPACT_EVERY == 0:
+            state.replace(_averaged_copies(state.read()), state.labels())
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
         return self._alerts.read()
 
+    def _update_alerts(self, newest: DataFrame, touched: list[str]) -> None:
+        latest = newest.groupBy(*STORE_SKU).agg(
+            F.max("business_date").alias("business_date"),
+            F.max_by("closing_balance", "business_date").alias("closing_balance"),
+            F.avg("sales_qty").alias("adc_7_days"),
+        )
+        assessed = self._regions.attach(latest).withColumns(replenishment_columns(self._policy))
+        critical = assessed.where(F.col("stock_health") == CRITICAL)
+        raised = critical.select(*_ALERT_COLUMNS, "adc_7_days", "cover_days")
+
+        standing = self._alerts.read(touched)
+        changes = differing_rows(join_by_key(standing, newest, STORE_SKU, "left_semi"), raised)
+        others = join_by_key(standing, newest, STORE_SKU, "left_anti")
+        self._alerts.replace(others.unionByName(raised), self._alerts.labels_of(changes))
+
 
 def _averaged_copies(copies: DataFrame) -> DataFrame:
     span, newest_first = ADC_SPANS["adc_7_days"], [F.desc("business_date")]

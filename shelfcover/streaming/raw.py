@@ -1,20 +1,38 @@
-"""Continuous ingestion of landing files into raw."""
+"""Continuous ingestion: landing files into raw, and raw into bronze."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from shelfcover.functions.dates import utc_now
-from shelfcover.sources.landing import LANDED_SCHEMA, Landing
+from shelfcover.functions.dates import utc_now, utc_timestamp
+from shelfcover.sources.landing import Landing
 from shelfcover.sources.raw import RawTable, pack_payload
+from shelfcover.sources.storage import Location
+from shelfcover.streaming.control import drain
+from shelfcover.streaming.positions import LiveTable
 
 
 def raw_loader(
-    landing: Landing, raw: RawTable, schema: StructType | str = LANDED_SCHEMA
+    landing: Landing, raw: RawTable, ingested_at: datetime | None = None
 ) -> DataStreamWriter:
-    """Append each arriving file to raw exactly once, stamped with the time of its batch.
+    """Append each arriving file to raw exactly once, as of `ingested_at` or of its batch."""
+    stamp = utc_now() if ingested_at is None else utc_timestamp(ingested_at)
+    return raw.append_stream(pack_payload(landing.stream(), stamp))
+
+
+def ingest(
+    landing: Landing,
+    raw: RawTable,
+    live: LiveTable | None,
+    checkpoints: Location,
+    ingested_at: datetime | None = None,
+) -> None:
+    """Load the files that have arrived into raw, and let `live`, if given, catch up with raw.
 
-    A stream reads only the columns of `schema`; restart it with a wider one to pick up more.
+    Each hop resumes from a checkpoint of its own, so a stop anywhere loses and doubles nothing.
     """
-    return raw.append_stream(pack_payload(landing.stream(schema), utc_now()))
+    drain(raw_loader(landing, raw, ingested_at), checkpoints / "load_checkpoint")
+    if live is not None:
+        drain(live.follow(raw.stream_positions()), checkpoints / type(live).__name__)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, time, timedelta
 from itertools import count
@@ -15,9 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcover.models.bronze import build_bronze
+from shelfcover.models.masters import SHEETS, Masters
 from shelfcover.schema import POSITION_COLUMNS, text_schema
 from shelfcover.session import build_session
 from shelfcover.sources.catalog import SCHEMAS
+from shelfcover.sources.storage import Location
 
 _LANDING = f"row_id bigint, {text_schema('source_file', *POSITION_COLUMNS, 'lot_code')}"
 _ALL_SCHEMAS = {**SCHEMAS, "landing_rows": _LANDING}
@@ -74,6 +77,20 @@ def bronze_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return build_bronze(table(spark, "raw_positions", rows))
 
 
+def masters_of(spark: SparkSession, **sheets: Iterable[Mapping | tuple]) -> Masters:
+    """All six sheets; those not given are empty."""
+    return Masters({name: table(spark, name, sheets.get(name, [])) for name in SHEETS})
+
+
+def write_file(folder: Location, name: str, age_days: int = 0, **columns: list) -> None:
+    """A Parquet file as another writer leaves it."""
+    path = Path(folder.path) / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), path)
+    changed_at = (datetime.now() - timedelta(age_days)).timestamp()
+    os.utime(path, (changed_at, changed_at))
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """Write all source tables; those not given are empty."""
     for name in _ALL_SCHEMAS:

@@ -77,7 +77,7 @@ def test_silver_shuffles_positions_once_for_copies_and_once_for_series(spark, di
 
 def test_a_lookback_prunes_raw(spark, root):
     workspace = Workspace.at(root)
-    workspace.landing.stage_by_date(table(spark, "landing_rows", [raw_row(1), raw_row(20)]))
+    workspace.landing.stage_by_name(table(spark, "landing_rows", [raw_row(1), raw_row(20)]))
     load_raw(workspace.landing, workspace.raw, noon(21))
     plan = final_plan(within_lookback(workspace.raw.positions(), march(20)))
     assert re.search(r"PartitionFilters: \[[^\]]*load_dt#\d+ >= 2025-03-12", plan)
@@ -104,9 +104,10 @@ def largest_share(rows):
     return tasks.value_counts(normalize=True).max()
 
 
-def test_one_huge_series_on_one_day_is_averaged_by_many_tasks(spark, hot_store):
+@pytest.mark.parametrize("first_sku", [0, 10**17])
+def test_one_huge_series_on_one_day_is_averaged_by_many_tasks(spark, hot_store, first_sku):
     fixed = {"item_name": F.lit("Peas"), "business_date": F.lit(march(1)), "sales_qty": F.lit(1.0)}
-    positions = hot_store.withColumnRenamed("id", "sku").withColumns(fixed)
+    positions = hot_store.withColumn("sku", F.col("id") + first_sku).withColumns(fixed)
     with settings(spark, TINY_CLUSTER):
         assert largest_share(with_consumption(positions)) > 0.5
         with settings(spark, {TASK_ROWS_SETTING: 10_000}):

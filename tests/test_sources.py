@@ -10,15 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcover.extract.conform import conform
-from shelfcover.plans.land import load_raw
+from shelfcover.models.bronze import build_bronze
+from shelfcover.plans.land import load_raw, report_unkeyed_files
 from shelfcover.schema import POSITION_COLUMNS
 from shelfcover.session import settings
+from shelfcover.sources.builds import BuiltTable
 from shelfcover.sources.catalog import Sources
 from shelfcover.sources.landing import Landing
-from shelfcover.sources.raw import RawTable, describe_payloads
-from shelfcover.sources.storage import Location, literal_rows, materialize, scratch_folder
-from shelfcover.sources.tables import DAILY, MONTHLY, PartitionedTable, UnfinishedWrite
-from tests.support import march, noon, table, values
+from shelfcover.sources.raw import RawTable, describe_payloads, read_field_names
+from shelfcover.sources.storage import Location, Scratch, literal_rows, materialize, scratch_folder
+from shelfcover.sources.tables import DAILY, PartitionedTable, UnfinishedWrite
+from tests.support import march, noon, table, values, write_file
 
 SCHEMA = "business_date date, note string"
 
@@ -36,12 +38,6 @@ def positions(spark, *days):
     return conform(table(spark, "position_records", records), table(spark, "store_list", []))
 
 
-def write_file(root, name, **columns):
-    path = Path(root.path) / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path)
-
-
 def test_replace_changes_exactly_the_listed_partitions(spark, root):
     stored = PartitionedTable(root, DAILY, SCHEMA)
     stored.overwrite(notes(spark, "old", None, 1, 2, 3))
@@ -95,18 +91,53 @@ def test_rows_that_cannot_be_computed_leave_the_table_as_it_was(spark, root):
 
 @pytest.mark.parametrize("schema", [SCHEMA, None])
 def test_an_empty_table_keeps_its_columns(spark, root, schema):
-    stored = PartitionedTable(root, DAILY, schema)
+    stored = BuiltTable(root, DAILY, schema)
     stored.overwrite(notes(spark, "none"))
     for rows in (stored.read(), stored.read(labels(1))):
         assert (rows.columns, rows.count()) == (["business_date", "note"], 0)
-    assert stored.is_built() and not PartitionedTable(root, MONTHLY).is_built()
+    assert stored.is_built()
+
 
+def test_a_name_shows_the_last_whole_build_through_failed_ones(spark, root):
+    stored = BuiltTable(root, DAILY, name="published_notes")
+    stored.overwrite(notes(spark, "old", 1, 2))
+    for _ in range(2):
+        with pytest.raises(Exception, match="no such note"):
+            stored.overwrite(stored.read().where(F.raise_error("no such note").isNull()))
+        assert values(spark.table("published_notes"), "note") == ["old", "old"]
+    stored.overwrite(notes(spark, "new", 1, 3))
+    stored.replace(notes(spark, "newer", 3), labels(3))
+    found = spark.sql("SELECT * FROM published_notes")
+    assert sorted(found.collect()) == [(march(1), "new"), (march(3), "newer")]
+    spark.sql("DROP TABLE published_notes")
+    assert stored.read().count() == 2
+
+
+def test_the_greatest_date_follows_replacements_also_after_a_stop(spark, root, monkeypatch):
+    stored = BuiltTable(root, DAILY, SCHEMA, tracked="business_date")
+    stored.overwrite(notes(spark, "old", None, 1, 2, 3))
+    stored.replace(notes(spark, "none"), labels(3))
+    assert stored.greatest() == march(2)
 
-def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark):
-    stored = materialize(spark.range(3))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
-    assert values(stored, "id") == [0, 1, 2]
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "overwrite_partitions", stop)
+        stored.replace(notes(spark, "none"), labels(2))
+    stored.recover()
+    assert stored.greatest() == march(1)
+
+
+def test_scratch_tables_go_to_the_checkpoint_folder_and_are_released(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": tmp_path.as_uri()}.get)
+    with Scratch(spark) as scratch:
+        state = scratch.store(spark.range(3))
+        for _ in range(2):
+            state = scratch.advance(state, state.withColumn("id", F.col("id") + 1))
+            assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
+        result = materialize(state)
+    assert values(result, "id") == [2, 3, 4] and len(list(tmp_path.iterdir())) == 1
 
 
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
@@ -125,6 +156,56 @@ def test_landing_is_text_in_snappy_parquet_by_date(spark, root):
     assert values(Landing.at(root).scan(), "load_dt") == [march(1), march(2), march(2)]
 
 
+def test_replacing_a_date_covers_every_file_that_names_it(spark, root):
+    landing, name = Landing.at(root), "stock/daily/business_date=2025-03-0{}.parquet".format
+    for day in (1, 2, 3):
+        write_file(root, name(day), age_days=1, closing_balance=["111"], row_id=[1])
+    staged = [{"source_file": f"z/{name(day)}", "closing_balance": "222"} for day in (1, 2)]
+    landing.stage_by_name(table(spark, "landing_rows", staged))
+
+    for _ in range(2):
+        landing.replace_dates(positions(spark, 1), [march(1), march(2)])
+        found = values(landing.scan(), "source_file", "closing_balance")
+        assert found == [(name(1), "5.0"), (name(3), "111")]
+    assert (root / name(2)).exists()
+
+    write_file(root, name(2), closing_balance=["7"])
+    assert values(landing.scan(), "closing_balance") == ["111", "5.0", "7"]
+
+
+def test_the_first_fetched_copy_wins_though_files_have_only_position_columns(spark, root):
+    order = {"call_id": (999 - F.col("id")) % 10, "element_no": 999 - F.col("id")}
+    copies = positions(spark, 1).join(spark.range(1000, numPartitions=4)).withColumns(order)
+    spelt = F.concat(F.repeat(F.lit("0"), (F.col("id") % 3).cast("int")), F.col("id") % 2)
+    copies = copies.withColumns({"sku": spelt, "closing_balance": F.col("element_no")})
+    landing, raw = Landing.at(root / "in"), RawTable(root / "raw")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        landing.replace_dates(copies, [march(1)])
+    for file in Path(root.path).rglob("part-*.parquet"):
+        assert pq.read_schema(file).names == list(POSITION_COLUMNS)
+    load_raw(landing, raw, noon(2))
+    assert values(build_bronze(raw.positions()), "sku", "closing_balance") == [(0, 1), (1, 0)]
+
+
+def test_a_mapping_joins_spellings_that_differ_only_in_case(spark, root):
+    write_file(root / "in", "ours.parquet", business_date=["x"], store_name=["A"], sku=["1"])
+    write_file(root / "in", "theirs.parquet", Date=["x"], Store_Name=["B"], SKU=["2"])
+    write_file(root / "in", "both.parquet", store_name=["C"], Store_Name=["D"], SKU=["3"])
+    mapping = root / "fields.json"
+    mapping.write_text('{"business_date": "Date", "store_name": "Store_Name", "sku": "SKU"}')
+    landing = Landing.at(root / "in")
+    raw = RawTable(root / "raw", field_names=read_field_names(mapping))
+    load_raw(landing, raw, noon(1))
+    assert values(raw.positions(), "store_name", "sku") == [("A", "1"), ("B", "2"), ("C", "3")]
+    theirs = raw.read().where("source_file = 'theirs.parquet'").first().payload
+    assert theirs.toPython() == {"Date": "x", "Store_Name": "B", "SKU": "2"}
+    assert report_unkeyed_files(landing, raw) == {"both.parquet": ["business_date"]}
+
+    mapping.write_text('{"skew": "SKU"}')
+    with pytest.raises(ValueError, match="skew"):
+        read_field_names(mapping)
+
+
 def test_raw_keeps_every_load_of_files_whose_columns_differ(spark, root):
     landing, raw = Landing.at(root / "in"), RawTable(root / "raw", field_names={"sku": "Art.No"})
     load_raw(landing, raw, noon(1))

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from shelfcover.extract.conform import conform
 from shelfcover.models.masters import Masters
 from shelfcover.models.views import Views
+from shelfcover.models.warehouse import Warehouse
 from shelfcover.plans.daily import Workspace
 from shelfcover.sources.catalog import Sources
-from shelfcover.sources.tables import MONTHLY, PartitionedTable
+from shelfcover.sources.tables import PartitionedTable
+from shelfcover.streaming import positions
 from shelfcover.streaming.calls import STATE_PARTITIONS, CallMonitor, failures_per_minute
 from shelfcover.streaming.control import drain, watch
 from shelfcover.streaming.positions import LiveAlerts, LiveBronze, LiveStoreTotals
-from shelfcover.streaming.raw import raw_loader
+from shelfcover.streaming.raw import ingest, raw_loader
 from tests.compare import assert_same_rows
-from tests.support import march, noon, raw_row, table, values
+from tests.support import march, noon, raw_row, table, values, write_file
 
 
 @pytest.fixture
@@ -48,8 +50,44 @@ def test_each_landed_file_is_loaded_once(spark, root):
     assert first < second
 
 
+def test_old_and_wider_files_flow_through_raw_into_bronze(root):
+    workspace = Workspace.at(root, field_names={"sku": "SKU"})
+    landing, raw, live = workspace.landing, workspace.raw, LiveBronze(workspace.warehouse.bronze)
+
+    def drained(day):
+        ingest(landing, raw, live, root / "checkpoints", noon(day))
+        return values(workspace.warehouse.read("bronze"), "sku", "sales_qty", "ingested_at")
+
+    assert drained(1) == []
+    write_file(landing.location, "a.parquet", sku=["1", "2"], sales_qty=["1", "1"])
+    assert drained(2) == [(1, 1, noon(2)), (2, 1, noon(2))]
+    write_file(landing.location, "b.parquet", age_days=30, SKU=["2"], lot_code=["L1"])
+    assert drained(3) == drained(4) == [(1, 1, noon(2)), (2, None, noon(3))]
+    payloads = [row.payload.toPython() for row in raw.read().collect()]
+    assert len(payloads) == 3 and {"SKU": "2", "lot_code": "L1"} in payloads
+
+
+def test_a_watched_folder_skips_no_file_for_its_age(root):
+    seen = []
+    for age in (0, 30):
+        write_file(root / "inbox", f"{age}.parquet", age_days=age, call_id=[age])
+        arriving = watch(root / "inbox", "activity_pages").writeStream
+        job = arriving.foreachBatch(lambda batch, _: seen.extend(values(batch, "call_id")))
+        drain(job, root / "checkpoint")
+    assert seen == [0, 30]
+
+
+def test_a_stream_skips_superseded_files(spark, root):
+    workspace = Workspace.at(root)
+    write_file(root / "landing", "business_date=2025-03-01.parquet", sku=["1"])
+    nothing = conform(table(spark, "position_records", []), table(spark, "store_list", []))
+    workspace.landing.replace_dates(nothing, [march(1)])
+    drain(raw_loader(workspace.landing, workspace.raw), root / "checkpoint")
+    assert workspace.raw.read().isEmpty()
+
+
 def test_live_bronze_equals_a_full_build(spark, root, dirty_dir, deliver):
-    views, live = Views(spark, dirty_dir), LiveBronze(root / "bronze", MONTHLY)
+    views, live = Views(spark, dirty_dir), LiveBronze(Warehouse.at(root).bronze)
     batches = views.raw.randomSplit([1.0, 1.0, 1.0], seed=1)
     for batch in [*batches, batches[0]]:
         stored = deliver(live, batch)
@@ -98,6 +136,29 @@ def test_alerts_are_raised_and_cleared(spark, root, deliver):
     assert alerts(raw_row(9, sales_qty=2, closing_balance=-2)) == [(march(9), -1)]
 
 
+def test_one_arriving_row_ranks_its_own_pair_and_writes_one_row(spark, root, deliver, monkeypatch):
+    regions = table(spark, "outlet_category", [("North", "Metro Region")])
+    live = LiveAlerts(root / "live", Masters({"outlet_category": regions}, unique=True))
+    stock = {"sales_qty": 2, "closing_balance": 1}
+    deliver(live, [raw_row(day, sku=sku, **stock) for day in range(1, 9) for sku in range(50)])
+
+    def state():
+        return spark.read.parquet((root / "live" / "positions").path)
+
+    ranked, rank, files = [], positions._averaged_copies, set(state().inputFiles())
+
+    def counted(copies):
+        ranked.append(copies.count())
+        return rank(copies)
+
+    monkeypatch.setattr(positions, "_averaged_copies", counted)
+    assert deliver(live, [raw_row(9, sku=3, sales_qty=2, closing_balance=99)]).count() == 49
+    assert ranked == [8] and state().count() == 351 and files < set(state().inputFiles())
+
+    live.absorb(table(spark, "raw_positions", []), batch_no=15)
+    assert (state().count(), live.read().count()) == (350, 49)
+
+
 def test_late_calls_count_once(spark, root, dirty_dir):
     calls, monitor = Sources(spark, dirty_dir).read("activity_pages"), CallMonitor(root / "minutes")
     for batch in [*calls.randomSplit([1.0, 1.0], seed=1), calls.limit(0)]:
