@@ -7,38 +7,62 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcover.functions.dates import month_start
+from shelfcover.functions.dates import date_from_key, month_start
 from shelfcover.models.bronze import type_keys
-from shelfcover.models.silver import NON_STORES, real_stores
+from shelfcover.models.masters import MASTER_COLUMNS, Masters
+from shelfcover.models.silver import ADC_SPANS, NON_STORES, SERIES_KEY, real_stores, with_store
+from shelfcover.models.warehouse import Warehouse
 from shelfcover.operators.merge import join_by_key, union_all
 from shelfcover.operators.ordered import with_preceding
+from shelfcover.schema import POSITION_KEY
 from shelfcover.sources.storage import materialize
 
+_ACCOUNTED = ("bronze", "silver_resolved", "silver_main", "fact_item_balance", "inventory_summary")
+_EXPECTED = {
+    "bronze_rows": "raw_rows - superseded_rows",
+    "resolved_rows": "bronze_rows - storeless_rows + multiplied_rows",
+    "main_rows": "resolved_rows - non_store_rows - repeated_rows",
+    "fact_rows": "main_rows",
+    "mart_rows": "main_rows - expired_rows",
+}
+
 
 def account_for_rows(
-    raw: DataFrame, bronze: DataFrame, main: DataFrame, horizon_start: date
+    raw: DataFrame, masters: Masters, warehouse: Warehouse, horizon_start: date
 ) -> DataFrame:
-    """Row counts per month of the business date, and the reasons for their differences.
+    """Per month of the business date, the rows of each stored table and why they differ.
 
-    Raw rows, less the superseded copies, the positions without a store and those of non-stores,
-    plus the rows that repeated master entries multiply, are the fact's rows.
+    Each cause is counted in the input of its step, never as a difference between two tables.
+    `unexplained_rows` adds up how far each table is from what its input and causes call for, so a
+    row lost from the middle shows in the step before it and in those after it.
     """
-    layers = union_all(
-        rows.select("business_date", "store_name", F.lit(True).alias(name))
-        for name, rows in {"raw": type_keys(raw), "bronze": bronze, "main": main}.items()
-    )
-    in_bronze, store = F.col("bronze"), F.col("store_name")
-    storeless = F.count_if(in_bronze & store.isNull())
-    non_stores = F.count_if(in_bronze & store.isin(list(NON_STORES)))
-    return layers.groupBy(month_start()).agg(
-        F.count("raw").alias("raw_rows"),
-        (F.count("raw") - F.count("bronze")).alias("superseded_rows"),
-        storeless.alias("storeless_rows"),
-        non_stores.alias("non_store_rows"),
-        (F.count("main") - (F.count("bronze") - storeless - non_stores)).alias("multiplied_rows"),
-        F.count("main").alias("fact_rows"),
-        F.count_if(F.col("main") & (F.col("business_date") >= horizon_start)).alias("mart_rows"),
+    bronze, resolved, main, fact, mart = map(warehouse.read, _ACCOUNTED)
+    day, store, rows = F.col("business_date"), F.col("store_name"), F.col("count")
+    is_non_store = store.isin(list(NON_STORES))
+    series = with_store(bronze).groupBy(day, *SERIES_KEY).count()
+    matches = masters.attach(series).groupBy(series.columns).agg(F.count("*").alias("matches"))
+    alike = resolved.where(~is_non_store).groupBy(*POSITION_KEY, *ADC_SPANS, *MASTER_COLUMNS)
+    tallies = {
+        "raw_rows": (type_keys(raw), 1),
+        "superseded_rows": (type_keys(raw).groupBy(*POSITION_KEY).count(), rows - 1),
+        "bronze_rows": (bronze, 1),
+        "storeless_rows": (bronze.where(store.isNull()), 1),
+        "multiplied_rows": (matches, rows * (F.col("matches") - 1)),
+        "resolved_rows": (resolved, 1),
+        "non_store_rows": (resolved.where(is_non_store), 1),
+        "repeated_rows": (alike.count(), rows - 1),
+        "main_rows": (main, 1),
+        "fact_rows": (fact.withColumn("business_date", date_from_key("date_key")), 1),
+        "expired_rows": (main.where(day.isNull() | (day < horizon_start)), 1),
+        "mart_rows": (mart, 1),
+    }
+    counted = union_all(
+        table.select(month_start(), F.lit(weight).alias(name))
+        for name, (table, weight) in tallies.items()
     )
+    totals = counted.groupBy("month_start").agg(*[F.sum(name).alias(name) for name in tallies])
+    gaps = [F.abs(F.col(name) - F.expr(expected)) for name, expected in _EXPECTED.items()]
+    return totals.fillna(0).withColumn("unexplained_rows", sum(gaps))
 
 
 def silent_periods(raw: DataFrame) -> DataFrame:

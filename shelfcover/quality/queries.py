@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcover.models.masters import Masters
 from shelfcover.models.views import Views
 from shelfcover.models.warehouse import Warehouse
-from shelfcover.plans.build import build_star
+from shelfcover.plans.build import build_star, build_warehouse
 from shelfcover.policy import DEFAULT_POLICY, Policy
 from shelfcover.quality.checks import check_freshness, check_warehouse
 from shelfcover.quality.completeness import account_for_rows, silent_periods
@@ -18,7 +18,7 @@ from shelfcover.quality.keys import ambiguous_dimension_keys, broken_grain, coll
 from shelfcover.quality.loads import missed_loads, reload_coverage, restatements
 from shelfcover.quality.masters import match_problems, suggest_names
 from shelfcover.quality.payloads import cast_failures, field_presence
-from shelfcover.snapshot import FRESHNESS_CHECK_TIMES, RUN_DATE, RUN_TIME
+from shelfcover.snapshot import FRESHNESS_CHECK_TIMES, RUN_TIME
 
 
 def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +90,16 @@ def partial_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_accounting(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Per month, where rows are dropped and added on their way from raw to the mart."""
-    views = Views(spark, data_dir)
-    return account_for_rows(views.raw, views.bronze, views.main, policy.horizon_start(run_date))
+    """Per month, where rows go between raw and newly built tables, and how many without a cause."""
+    views, warehouse = Views(spark, data_dir), Warehouse.open(spark)
+    build_warehouse(views.raw, views.masters, warehouse, run_time, policy)
+    horizon_start = policy.horizon_start(run_time.date())
+    return account_for_rows(views.raw, views.masters, warehouse, horizon_start)
 
 
 def store_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

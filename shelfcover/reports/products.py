@@ -1,44 +1,15 @@
-"""What a SKU was called over time, and which SKUs are the same product."""
+"""Which SKUs are the same product."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcover.functions.text import product_name
 from shelfcover.operators.components import component_roots
 from shelfcover.operators.merge import join_by_key
-from shelfcover.operators.ranking import first_per_key, nulls_last
 from shelfcover.sources.storage import materialize
 
-DESCRIPTION = ("item_name", "category", "measuring_unit")
-
-
-def description_periods(bronze: DataFrame) -> DataFrame:
-    """The periods in which each SKU had one description, by the majority of stores each day.
-
-    `valid_to` is exclusive, and null for the current period.
-    """
-    sku_day = ["sku", "business_date"]
-    votes = bronze.dropna(subset=sku_day).groupBy(*sku_day, *DESCRIPTION).count()
-    days = first_per_key(votes, sku_day, [F.desc("count"), *nulls_last(DESCRIPTION)])
-
-    in_order = Window.partitionBy("sku").orderBy("business_date")
-    description = F.struct(*DESCRIPTION)
-    is_change = ~description.eqNullSafe(F.lag(description).over(in_order))
-    return (
-        days.withColumn("is_change", is_change)
-        .where("is_change")
-        .select(
-            "sku",
-            F.row_number().over(in_order).alias("version_no"),
-            *DESCRIPTION,
-            F.col("business_date").alias("valid_from"),
-            F.lead("business_date").over(in_order).alias("valid_to"),
-        )
-        .withColumn("is_current", F.col("valid_to").isNull())
-    )
-
 
 def identity_groups(bronze: DataFrame) -> DataFrame:
     """Each SKU with the group of all SKUs that it is linked to through names they ever shared."""

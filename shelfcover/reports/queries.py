@@ -16,6 +16,8 @@ from shelfcover.reports import (
     consumption,
     estimates,
     health,
+    hindsight,
+    history,
     movements,
     products,
     replenishment,
@@ -46,6 +48,15 @@ def replenishment_metrics(
     return assessed.select(*POSITION_KEY, *_ASSESSMENT)
 
 
+def advice_as_first_known(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each position's cover, order and band when first loaded, beside what they are now."""
+    views = Views(spark, data_dir)
+    regions = views.unique_masters("outlet_category")
+    return hindsight.first_and_final_advice(views.raw, regions, policy)
+
+
 def latest_stock_position(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -197,7 +208,14 @@ def star_movement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each SKU had one name, category and unit."""
-    return products.description_periods(Views(spark, data_dir).bronze)
+    return history.product_periods(Views(spark, data_dir).bronze)
+
+
+def store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each store code had one name, with that name's region and coaches."""
+    views = Views(spark, data_dir)
+    sheets = views.unique_masters("outlet_category", "store_master")
+    return history.store_periods(views.bronze, sheets)
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

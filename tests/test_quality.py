@@ -6,11 +6,11 @@ from shelfcover.models.masters import SHEETS, Masters
 from shelfcover.models.warehouse import Warehouse
 from shelfcover.plans.build import build_warehouse
 from shelfcover.quality.checks import check_freshness, check_warehouse
-from shelfcover.quality.completeness import silent_periods
+from shelfcover.quality.completeness import account_for_rows, silent_periods
 from shelfcover.quality.keys import colliding_positions
 from shelfcover.quality.loads import missed_loads, reload_coverage, restatements
 from shelfcover.quality.masters import suggest_names
-from tests.support import bronze_of, march, noon, raw_row, table, values
+from tests.support import bronze_of, march, masters_of, noon, raw_row, table, values
 
 
 def raw(spark, rows):
@@ -94,3 +94,23 @@ def test_a_day_on_which_nobody_traded_is_no_gap(spark):
     reported = {"North": (1, 2, 4, 5, 6), "South": (2, 6)}
     rows = [raw_row(day, store) for store, days in reported.items() for day in days]
     assert silent_periods(raw(spark, rows)).collect() == [("South", march(3), march(5), 2)]
+
+
+def test_every_row_has_a_cause_and_a_lost_one_is_unexplained(spark, root):
+    warehouse = Warehouse.at(root)
+    masters = masters_of(spark, outlet_category=[("North", "Hill")] * 2 + [("North", "Coast")])
+    rows = [raw_row(), raw_row(), raw_row(store=None), raw_row(store="#REF!"), raw_row(2, "South")]
+    build_warehouse(raw(spark, rows), masters, warehouse, noon(2).replace(year=2027))
+
+    def account():
+        return account_for_rows(raw(spark, rows), masters, warehouse, march(2)).first().asDict()
+
+    assert account() == {
+        "month_start": march(1),
+        **{"raw_rows": 5, "superseded_rows": 1, "bronze_rows": 4, "storeless_rows": 1},
+        **{"multiplied_rows": 2, "resolved_rows": 5, "non_store_rows": 1, "repeated_rows": 1},
+        **{"main_rows": 3, "fact_rows": 3, "expired_rows": 2, "mart_rows": 1},
+        "unexplained_rows": 0,
+    }
+    warehouse.store("silver_main", warehouse.read("silver_main").where("store_name = 'North'"))
+    assert account()["unexplained_rows"] == 3
