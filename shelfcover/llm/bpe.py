@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property, lru_cache
 from math import inf
 
@@ -138,15 +138,9 @@ class PrefixEncoder:
 class BytePairCodec(WordEncoder):
     """A byte-level BPE vocabulary, with or without marked word ends."""
 
-    def encode_word(self, word: str) -> list[int]:
-        ids = []
-        for part in self._special_pattern.split(word):
-            if part in self._specials:
-                ids.append(self._specials[part])
-                continue
-            for piece, _ in self._pre_tokenize(self._normalize(part)):
-                ids += self._prefixes.encode(piece[:-1] + chr(ord(piece[-1]) + self._word_end))
-        return ids
+    def encode_words(self, words: list[str]) -> Iterable[list[int]]:
+        """The ids of each word, by `PrefixEncoder`."""
+        return map(self._encode_word, words)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list. Without a decoder in the file, tokens are joined by spaces."""
@@ -159,6 +153,16 @@ class BytePairCodec(WordEncoder):
             return pc.binary_join(tokens, " ")
         return pa.array([self.tokenizer.decoder.decode(row.as_py()) for row in tokens], pa.string())
 
+    def _encode_word(self, word: str) -> list[int]:
+        ids = []
+        for part in self._special_pattern.split(word):
+            if part in self._specials:
+                ids.append(self._specials[part])
+                continue
+            for piece, _ in self._pre_tokenize(self._normalize(part)):
+                ids += self._prefixes.encode(piece[:-1] + chr(ord(piece[-1]) + self._word_end))
+        return ids
+
     @cached_property
     def _prefixes(self) -> PrefixEncoder:
         model = json.loads(self.definition)["model"]

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Sequence
+from collections.abc import Iterable
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfcover.llm.arrays import index_words, split_words, unpack
+from shelfcover.llm.arrays import index_words, offsets_of, pack, split_words, unpack
 from shelfcover.sources.storage import Location
 
-# The text that a task encodes at once, and the words whose ids it remembers.
+# The text that a task encodes at once, and the words and ids that a worker remembers.
 SLICE_BYTES = 4 * 2**20
-_CACHED_WORDS = 690_000
-_CACHED_LENGTH = 40
+_CACHE_BYTES = 56 * 2**20
+_WORDS_AT_ONCE = 512
 
 _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 _PROBE = "It's  two words,\n\tand 12 more. "
@@ -39,7 +40,7 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordEncoder:
@@ -63,25 +64,39 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, and the offsets at which each text's ids start."""
         words, indices, word_offsets = self._split(texts)
-        known, learn = self._known.get, self._learn
-        encoded = pa.array([known(word) or learn(word) for word in words.to_pylist()], pa.binary())
-        ids, id_offsets = unpack(encoded.take(indices), np.uint32)
+        ids, id_offsets = unpack(self._look_up(words).take(indices), np.uint32)
         return ids, id_offsets[word_offsets]
 
-    def encode_word(self, word: str) -> Sequence[int]:
-        """The ids of one word, with whatever punctuation clings to it."""
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+    def encode_words(self, words: list[str]) -> Iterable[list[int]]:
+        """The ids of each word, with whatever punctuation clings to it."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return (encoding.ids for encoding in encodings)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        if not self.encode_word(" \t\n\v\f\r"):
+        if not any(self.encode_words([" \t\n\v\f\r"])):
             return split_words(texts)
         spaced = [_LONE_SPACE.split(text) for text in texts.to_pylist()]
         return index_words(pa.array(spaced, pa.list_(pa.string())))
 
-    def _learn(self, word: str) -> bytes:
-        ids = array("I", self.encode_word(word)).tobytes()
-        if len(self._known) >= _CACHED_WORDS:
-            self._known.clear()
-        if len(word) <= _CACHED_LENGTH:
-            self._known[word] = ids
-        return ids
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. A full cache keeps its older, commoner half."""
+        if self._known.nbytes > _CACHE_BYTES:
+            older = self._known.to_batches()
+            self._known = pa.Table.from_batches(older[: len(older) // 2], self._known.schema)
+        places = pc.index_in(self._known["word"], words)
+        hits = places.drop_null().to_numpy()
+        known_ids = self._known["ids"].filter(places.is_valid())
+        misses = np.delete(np.arange(len(words)), hits)
+        learnt = self._learn(words.take(misses))
+        self._known = pa.concat_tables([self._known, learnt])
+        found = pa.concat_arrays([*known_ids.chunks, *learnt["ids"].chunks])
+        return found.take(np.concatenate([hits, misses]).argsort())
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        spellings, packed = words.to_numpy(zero_copy_only=False), [pa.array([], pa.binary())]
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            lists = list(self.encode_words(spellings[start : start + _WORDS_AT_ONCE].tolist()))
+            ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+            packed.append(pack(ids, offsets_of(list(map(len, lists)))))
+        return pa.table({"word": words, "ids": pa.concat_arrays(packed)})
