@@ -25,7 +25,7 @@ from shelfcover.sources.storage import Scratch, materialize
 
 _FOUND = "query_id long, vec_id long, score double"
 
-# Of the sample, the rows that the rotation is learnt from and those that serve as trial queries.
+# The rotation is learnt from the last rows of the sample, and its first serve as trial queries.
 _ROTATION_ROWS = 4096
 _TRIAL_QUERIES = 200
 
@@ -85,9 +85,8 @@ class VectorIndex:
             first = dealt.where(F.col("shard") == 0).toArrow().sort_by("vec_id")
             sample = _matrix(first["embedding"], width) if len(first) else np.ones((1, width))
             np.random.default_rng(settings.seed).shuffle(sample)
-            quantizer = Quantizer.learn(
-                sample[:_ROTATION_ROWS], settings.substrings, settings.substring_bits, settings.seed
-            )
+            shape = settings.substrings, settings.substring_bits
+            quantizer = Quantizer.learn(sample[-_ROTATION_ROWS:], *shape, settings.seed)
             schema = f"{dealt.schema.toDDL()}, code binary"
             entries = materialize(map_batches(dealt, partial(_add_codes, quantizer), schema))
         return cls(entries, shards, quantizer, _enough(sample, quantizer, settings), settings)
