@@ -6,12 +6,11 @@ Search in Hamming Space with Multi-Index Hashing" (CVPR 2012).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from shelfcover.llm.arrays import offsets_of, places_within
+from shelfcover.llm.arrays import offsets_of
 
 _ROTATION_STEPS = 20
 
@@ -60,48 +59,56 @@ class MultiIndex:
     """One hash table per substring of some codes.
 
     With m substrings, a code within m * s + j bits of a query differs by at most s in one of the
-    first j + 1 substrings, or by less than s in one of the others. So one more bit of radius takes
-    probes of just one table, at just one distance.
+    first j + 1 substrings, or by less than s in one of the others. Probing the buckets that near
+    therefore finds every code within the radius.
     """
 
     def __init__(self, codes: np.ndarray, substring_bits: int) -> None:
-        self._codes = codes
+        self._substrings, self._words = codes.shape[1], _as_words(codes).T.copy()
         values = np.arange(2**substring_bits)
         self._flips = [values[np.bitwise_count(values) == n] for n in range(substring_bits + 1)]
-        self._tables = [
-            (column.argsort(kind="stable"), offsets_of(np.bincount(column, minlength=len(values))))
-            for column in codes.T
-        ]
 
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """The rows of all codes that differ from `code` in `radius` bits at most."""
-        return self._search(code, radius, len(self._codes))
+        # The tables lie end to end, each as its rows in order of their buckets.
+        self._first_buckets = np.arange(self._substrings) << substring_bits
+        buckets = (codes + self._first_buckets).ravel()
+        self._rows = buckets.argsort() // self._substrings
+        self._sizes = np.bincount(buckets, minlength=self._substrings << substring_bits)
+        self._starts = offsets_of(self._sizes)
+
+    def within(self, code: np.ndarray, radius: int, count: int | None = None) -> np.ndarray:
+        """The rows of all codes within `radius` bits, or within the least that holds `count`."""
+        beyond = len(self._flips) * self._substrings + radius + 1
+        distances = np.full(self._words.shape[1], beyond, np.int32)
+        homes, words = code + self._first_buckets, _as_words(code[None])[0]
+        for errors, flips in enumerate(self._flips):
+            tables = radius - errors * self._substrings + 1
+            if tables <= 0:
+                break
+            fresh = np.flatnonzero(self._probe(homes[:tables, None] ^ flips) & (distances == beyond))
+            differences = self._words.take(fresh, axis=1) ^ words[:, None]
+            distances[fresh] = np.bitwise_count(differences).sum(axis=0, dtype=np.int32)
+            if count is not None and count <= len(distances):
+                radius = min(radius, np.partition(distances, count - 1)[count - 1])
+        return np.flatnonzero(distances <= radius)
 
     def nearest(self, code: np.ndarray, count: int) -> np.ndarray:
         """The rows of all codes within the least radius that holds `count` of them, or all rows."""
-        return self._search(code, len(self._flips) * len(self._tables), count)
-
-    def _search(self, code: np.ndarray, max_radius: int, count: int) -> np.ndarray:
-        unseen = np.ones(len(self._codes), bool)
-        rows, distances = np.zeros(0, np.intp), np.zeros(0, np.uint16)
-        for radius, hits in enumerate(self._probe(code)):
-            hits = hits[unseen[hits]]
-            unseen[hits] = False
-            differences = np.bitwise_count(self._codes[hits] ^ code).sum(axis=1, dtype=np.uint16)
-            rows, distances = np.concatenate([rows, hits]), np.concatenate([distances, differences])
-            inside = distances <= radius
-            if radius >= max_radius or np.count_nonzero(inside) >= min(count, len(unseen)):
-                break
-        return rows[inside]
-
-    def _probe(self, code: np.ndarray) -> Iterator[np.ndarray]:
-        """For radius 0, 1, 2 and so on, the rows in the buckets that it adds."""
-        for flips in self._flips:
-            for substring, (rows, offsets) in zip(code.tolist(), self._tables, strict=True):
-                buckets = flips ^ substring
-                starts = offsets[buckets]
-                sizes = offsets[buckets + 1] - starts
-                yield rows[np.repeat(starts, sizes) + places_within(sizes)]
+        return self.within(code, len(self._flips) * self._substrings, count)
+
+    def _probe(self, buckets: np.ndarray) -> np.ndarray:
+        """For each row, whether it is in one of the buckets."""
+        sizes, starts = self._sizes[buckets.ravel()], self._starts[buckets.ravel()]
+        offsets = offsets_of(sizes)
+        found = np.zeros(self._words.shape[1], bool)
+        found[self._rows[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]] = True
+        return found
+
+
+def _as_words(codes: np.ndarray) -> np.ndarray:
+    """Codes as 64-bit words, so that a distance takes few operations."""
+    padded = np.zeros((len(codes), -(-codes.shape[1] // 4) * 4), np.uint16)
+    padded[:, : codes.shape[1]] = codes
+    return padded.view(np.uint64)
 
 
 def _lift(centred: np.ndarray, radius: float) -> np.ndarray:
