@@ -79,7 +79,7 @@ def _with_first_average(versions: DataFrame, series_bound: int) -> DataFrame:
     """The first versions, each with the average over the versions that held when it came.
 
     Nearly all find those in the two blocks behind them. The others look eight times further in
-    each round, so that no series is joined with itself as a whole.
+    each step, so that no series is joined with itself as a whole.
     """
     own = (*POSITION_KEY, "item_name", "closing_balance", "ingested_at", "place")
     order = nulls_last([*SERIES_ORDER, "ingested_at"])
