@@ -48,13 +48,16 @@ def score_documents(
         partitions = sum(size.partitions for size in sizes)
 
         def counts(n: int) -> DataFrame:
-            sides = [ngrams.explode_ngrams(rows, partial(_tally, n), partitions) for rows in blocks]
-            return scratch.store(ngrams.join_counts(*sides).withColumn("order", F.lit(n)))
+            tally = partial(_tally, n)
+            asked, *counted = (ngrams.explode_ngrams(rows, tally, partitions) for rows in blocks)
+            joined = ngrams.join_counts(asked, partitions, *counted)
+            return scratch.store(joined.withColumn("order", F.lit(n)))
 
         answers = union_all(counts(n) for n in range(1, order + 1))
         model = _Model(order, factor, sizes[-1].words, leave_own_out=training is None)
         schema = "doc_id long, n_words long, n_unseen long, log10_score double"
-        scores = materialize(ngrams.with_counts(blocks[0], answers, model.score, schema))
+        summed = ngrams.with_counts(blocks[0], answers, partitions, model.score, schema)
+        scores = materialize(summed)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 

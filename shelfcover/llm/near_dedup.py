@@ -118,9 +118,10 @@ def _vectors(docs: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame
     blocks = scratch.store(ngrams.word_blocks(docs))
     size = CorpusSize.of(blocks)
     tally = partial(_tally, matching.shingle_words)
-    counts = scratch.store(ngrams.join_counts(ngrams.explode_ngrams(blocks, tally, size.partitions)))
+    shingles = ngrams.explode_ngrams(blocks, tally, size.partitions)
+    counts = scratch.store(ngrams.join_counts(shingles, size.partitions))
     weigh = partial(_weigh, matching, size.documents)
-    vectors = scratch.store(ngrams.with_counts(blocks, counts, weigh, _VECTORS))
+    vectors = scratch.store(ngrams.with_counts(blocks, counts, size.partitions, weigh, _VECTORS))
     scratch.release(blocks, counts)
     return vectors
 

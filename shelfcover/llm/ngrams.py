@@ -37,6 +37,10 @@ _BLOCKS = (
     "lengths binary, vocabulary binary, words binary"
 )
 
+# Most counts fit a byte. For the others that byte is full, and the count is listed apart.
+_COUNTS = "counts binary, large_counts binary"
+_FULL_BYTE = 255
+
 
 @dataclass(frozen=True)
 class Block:
@@ -65,7 +69,7 @@ class Block:
             rows["block"][place].as_py(),
             pa.RecordBatch.from_struct_array(rows["documents"][place].values),
             numbers("lengths", np.int64),
-            numbers("vocabulary", np.uint64)[numbers("words", np.int32)],
+            numbers("vocabulary", np.uint64)[_from_planes(numbers("words", np.uint8))],
         )
 
     @cached_property
@@ -126,7 +130,7 @@ def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
                     "documents": pa.ListArray.from_arrays([0, len(rows)], keys),
                     "lengths": [np.diff(offsets).tobytes()],
                     "vocabulary": [hashes.tobytes()],
-                    "words": [indices.tobytes()],
+                    "words": [_to_planes(indices)],
                 }
             )
             number += len(rows)
@@ -141,7 +145,7 @@ def explode_ngrams(blocks: DataFrame, tally: Tally, partitions: int) -> DataFram
         for batch in batches:
             for block in (Block.at(batch, place) for place in range(len(batch))):
                 keys, counts = tally(block)
-                homes = ((keys >> 32) * partitions >> 32).astype(np.int64)
+                homes = ((keys >> 32) * partitions >> 32).astype(np.int32)
                 starts = np.flatnonzero(np.diff(homes, prepend=-1))
                 offsets = np.append(starts, len(keys))
                 yield pa.record_batch(
@@ -149,14 +153,14 @@ def explode_ngrams(blocks: DataFrame, tally: Tally, partitions: int) -> DataFram
                         "block": np.full(len(starts), block.number),
                         "partition": homes[starts],
                         "keys": pack(keys, offsets),
-                        "counts": pack(counts.astype(np.uint32), offsets),
+                        **_pack_counts(counts, offsets),
                     }
                 )
 
-    return map_batches(blocks, explode, "block long, partition long, keys binary, counts binary")
+    return map_batches(blocks, explode, f"block long, partition int, keys binary, {_COUNTS}")
 
 
-def join_counts(ngrams: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+def join_counts(ngrams: DataFrame, partitions: int, counted: DataFrame | None = None) -> DataFrame:
     """Per `block` and `partition` of `ngrams`, its keys' `counts` in all of `counted`.
 
     `counted` defaults to `ngrams` themselves. The task that sums a partition of the count table
@@ -165,13 +169,14 @@ def join_counts(ngrams: DataFrame, counted: DataFrame | None = None) -> DataFram
     rows = ngrams.withColumns({"asks": F.lit(True), "adds": F.lit(counted is None)})
     if counted is not None:
         rows = rows.unionByName(counted.withColumns({"asks": F.lit(False), "adds": F.lit(True)}))
-    schema = "block long, partition long, counts binary"
-    return map_groups(rows, ["partition"], _sum_and_join, schema)
+    dealt = rows.repartitionById(partitions, "partition")
+    return map_groups(dealt, ["partition"], _sum_and_join, f"block long, partition int, {_COUNTS}")
 
 
 def with_counts(
     blocks: DataFrame,
     answers: DataFrame,
+    partitions: int,
     function: Callable[[Block, pa.Table], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
@@ -180,18 +185,38 @@ def with_counts(
     def run(block: pa.Table, its_answers: pa.Table) -> pa.Table:
         return pa.table(function(Block.at(block, 0), its_answers.sort_by("partition")))
 
-    return map_cogroups(blocks, answers, ["block"], run, schema)
+    sides = [rows.repartition(partitions, "block") for rows in (blocks, answers)]
+    return map_cogroups(*sides, ["block"], run, schema)
+
 
+def counts_of(rows: pa.Table) -> np.ndarray:
+    """The packed counts of some rows, end to end: for a block, one per key of its tally."""
+    counts = unpack(rows["counts"], np.uint8)[0].astype(np.int64)
+    counts[counts == _FULL_BYTE] = unpack(rows["large_counts"], np.int64)[0]
+    return counts
 
-def counts_of(answers: pa.Table) -> np.ndarray:
-    """The counts that `with_counts` delivered, one per key of the block's tally."""
-    return unpack(answers["counts"], np.int64)[0]
+
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    large = np.flatnonzero(counts >= _FULL_BYTE)
+    return {
+        "counts": pack(np.minimum(counts, _FULL_BYTE).astype(np.uint8), offsets),
+        "large_counts": pack(counts[large], np.searchsorted(large, offsets)),
+    }
 
 
 def _sum_and_join(rows: pa.Table) -> pa.Table:
     keys, offsets = unpack(rows["keys"], np.uint64)
     adds = np.repeat(rows["adds"].to_numpy(), np.diff(offsets))
     entries = np.unique(keys, return_inverse=True)[1]
-    table = np.bincount(entries, unpack(rows["counts"], np.uint32)[0] * adds).astype(np.int64)
-    answers = rows.select(["block", "partition"])
-    return answers.append_column("counts", pack(table[entries], offsets)).filter(rows["asks"])
+    table = np.bincount(entries, counts_of(rows) * adds).astype(np.int64)
+    origin = {name: rows[name] for name in ("block", "partition")}
+    return pa.table(origin | _pack_counts(table[entries], offsets)).filter(rows["asks"])
+
+
+def _to_planes(indices: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on. The upper ones then compress away."""
+    return indices.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    return planes.reshape(4, -1).T.ravel().view(np.int32)
