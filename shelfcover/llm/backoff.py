@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcover.llm import ngrams
-from shelfcover.llm.ngrams import Block, CorpusSize
+from shelfcover.llm.ngrams import Block, Routing
 from shelfcover.llm.tasks import staging
 from shelfcover.operators.merge import union_all
 from shelfcover.sources.storage import materialize
@@ -43,21 +43,18 @@ def score_documents(
         raise ValueError("the order must be positive, and the factor above 0 and at most 1")
     with staging(docs.sparkSession) as scratch:
         corpora = [docs] if training is None else [docs, training]
-        blocks = [scratch.store(ngrams.word_blocks(rows, block_bytes)) for rows in corpora]
-        sizes = [CorpusSize.of(table) for table in blocks]
-        partitions = sum(size.partitions for size in sizes)
+        blocks, *counted = (scratch.store(ngrams.word_blocks(c, block_bytes)) for c in corpora)
+        words = [ngrams.corpus_size(table)[1] for table in (blocks, *counted)]
+        routing = Routing.for_words(docs.sparkSession, sum(words))
 
         def counts(n: int) -> DataFrame:
-            tally = partial(_tally, n)
-            asked, *counted = (ngrams.explode_ngrams(rows, tally, partitions) for rows in blocks)
-            joined = ngrams.join_counts(asked, partitions, *counted)
+            joined = ngrams.join_counts(blocks, partial(_tally, n), routing, *counted)
             return scratch.store(joined.withColumn("order", F.lit(n)))
 
         answers = union_all(counts(n) for n in range(1, order + 1))
-        model = _Model(order, factor, sizes[-1].words, leave_own_out=training is None)
+        model = _Model(order, factor, words[-1], leave_own_out=training is None)
         schema = "doc_id long, n_words long, n_unseen long, log10_score double"
-        summed = ngrams.with_counts(blocks[0], answers, partitions, model.score, schema)
-        scores = materialize(summed)
+        scores = materialize(ngrams.with_counts(blocks, answers, routing, model.score, schema))
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 

@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 from shelfcover.llm import ngrams
 from shelfcover.llm.arrays import offsets_of, pack, unpack
 from shelfcover.llm.corpus import DOCUMENT_KEY
-from shelfcover.llm.ngrams import Block, CorpusSize
+from shelfcover.llm.ngrams import Block, Routing
 from shelfcover.llm.tasks import map_groups, staging
 from shelfcover.llm.weighted_minhash import draw_samples
 from shelfcover.operators.components import component_roots
@@ -116,12 +116,11 @@ def inverse_frequency(frequencies: np.ndarray, documents: int) -> np.ndarray:
 
 def _vectors(docs: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:
     blocks = scratch.store(ngrams.word_blocks(docs))
-    size = CorpusSize.of(blocks)
-    tally = partial(_tally, matching.shingle_words)
-    shingles = ngrams.explode_ngrams(blocks, tally, size.partitions)
-    counts = scratch.store(ngrams.join_counts(shingles, size.partitions))
-    weigh = partial(_weigh, matching, size.documents)
-    vectors = scratch.store(ngrams.with_counts(blocks, counts, size.partitions, weigh, _VECTORS))
+    documents, words = ngrams.corpus_size(blocks)
+    routing = Routing.for_words(docs.sparkSession, words)
+    tally, weigh = partial(_tally, matching.shingle_words), partial(_weigh, matching, documents)
+    counts = scratch.store(ngrams.join_counts(blocks, tally, routing))
+    vectors = scratch.store(ngrams.with_counts(blocks, counts, routing, weigh, _VECTORS))
     scratch.release(blocks, counts)
     return vectors
 

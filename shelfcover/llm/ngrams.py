@@ -4,7 +4,11 @@ The plan is relational: explode the n-grams, group them by key into a count tabl
 back. Two things keep its shuffle near nine bytes per n-gram. A block of documents sums its own
 n-grams first, so even the commonest is sent once per block and no key is hot. And what a block has
 for one hash partition travels as one row of packed arrays, whose answer is just the counts in the
-same order. Blocks and partitions have a bounded size at any size of the corpus.
+same order.
+
+Blocks and partitions have a bounded size, so a large corpus has millions of both. Then n-grams are
+relayed: summed by coarse hash ranges first and sent on to finer ones. Rows stay well filled that
+way, and no task hears from more than a few thousand others.
 
 An n-gram is known by a 64-bit hash. Among 10 ** 12 distinct ones, one in 18 million shares its
 count with another.
@@ -14,7 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +35,20 @@ from shelfcover.llm.tasks import Batches, map_batches, map_cogroups, map_groups,
 from shelfcover.session import shuffle_partitions
 
 BLOCK_BYTES = 4 * 2**20
+MAX_FAN_OUT = 2**13
 _PARTITION_WORDS = 2**20
 
+# Beyond this many, a task takes several partitions in turn.
+_TASKS = 2**15
+
 _BLOCKS = (
     "block long, n_words long, documents array<struct<doc_id: long, text_hash: long>>, "
     "lengths binary, vocabulary binary, words binary"
 )
 
 # Most counts fit a byte. For the others that byte is full, and the count is listed apart.
-_COUNTS = "counts binary, large_counts binary"
+_NGRAMS = "block long, partition int, keys binary, counts binary, large_counts binary"
+_ANSWERS = "block long, partition int, counts binary, large_counts binary"
 _FULL_BYTE = 255
 
 
@@ -95,19 +105,25 @@ Tally = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
-class CorpusSize:
-    """The rows and words of a corpus, and the hash partitions that its count tables need."""
+class Routing:
+    """A count table has `fan_out` ** `levels` hash partitions, which are dealt to `tasks`."""
 
-    documents: int
-    words: int
-    partitions: int
+    fan_out: int
+    levels: int
+    tasks: int
 
     @classmethod
-    def of(cls, blocks: DataFrame) -> CorpusSize:
-        """Measure stored blocks."""
-        documents, words = blocks.agg(F.sum(F.size("documents")), F.sum("n_words")).first()
-        partitions = max(shuffle_partitions(blocks.sparkSession), (words or 0) // _PARTITION_WORDS)
-        return cls(documents or 0, words or 0, partitions)
+    def for_words(cls, spark: SparkSession, words: int) -> Routing:
+        """Enough partitions for the n-grams of so many words, in as few levels as possible."""
+        partitions = max(shuffle_partitions(spark), words // _PARTITION_WORDS, 2)
+        levels = ceil(log(partitions, MAX_FAN_OUT))
+        return cls(ceil(partitions ** (1 / levels)), levels, min(partitions, _TASKS))
+
+
+def corpus_size(blocks: DataFrame) -> tuple[int, int]:
+    """The documents and the words of stored blocks."""
+    documents, words = blocks.agg(F.sum(F.size("documents")), F.sum("n_words")).first()
+    return documents or 0, words or 0
 
 
 def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -138,45 +154,29 @@ def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return map_batches(keyed_texts(docs), cut, _BLOCKS)
 
 
-def explode_ngrams(blocks: DataFrame, tally: Tally, partitions: int) -> DataFrame:
-    """Per `block` and hash `partition`, the packed `keys` and `counts` of its n-grams."""
-
-    def explode(batches: Batches) -> Batches:
-        for batch in batches:
-            for block in (Block.at(batch, place) for place in range(len(batch))):
-                keys, counts = tally(block)
-                homes = ((keys >> 32) * partitions >> 32).astype(np.int32)
-                starts = np.flatnonzero(np.diff(homes, prepend=-1))
-                offsets = np.append(starts, len(keys))
-                yield pa.record_batch(
-                    {
-                        "block": np.full(len(starts), block.number),
-                        "partition": homes[starts],
-                        "keys": pack(keys, offsets),
-                        **_pack_counts(counts, offsets),
-                    }
-                )
-
-    return map_batches(blocks, explode, f"block long, partition int, keys binary, {_COUNTS}")
-
-
-def join_counts(ngrams: DataFrame, partitions: int, counted: DataFrame | None = None) -> DataFrame:
-    """Per `block` and `partition` of `ngrams`, its keys' `counts` in all of `counted`.
+def join_counts(
+    blocks: DataFrame, tally: Tally, routing: Routing, counted: DataFrame | None = None
+) -> DataFrame:
+    """Per `block` and hash `partition`, the counts that its n-grams have in all `counted` blocks.
 
-    `counted` defaults to `ngrams` themselves. The task that sums a partition of the count table
+    `counted` defaults to `blocks` themselves. The task that sums a partition of the count table
     also joins it, so the table needs no shuffle of its own.
     """
-    rows = ngrams.withColumns({"asks": F.lit(True), "adds": F.lit(counted is None)})
+
+    def exploded(side: DataFrame, asks: bool, adds: bool) -> DataFrame:
+        rows = map_batches(side, partial(_explode, tally, routing.fan_out), _NGRAMS)
+        return rows.withColumns({"asks": F.lit(asks), "adds": F.lit(adds)})
+
+    rows = exploded(blocks, asks=True, adds=counted is None)
     if counted is not None:
-        rows = rows.unionByName(counted.withColumns({"asks": F.lit(False), "adds": F.lit(True)}))
-    dealt = rows.repartitionById(partitions, "partition")
-    return map_groups(dealt, ["partition"], _sum_and_join, f"block long, partition int, {_COUNTS}")
+        rows = rows.unionByName(exploded(counted, asks=False, adds=True))
+    return _answer(rows, routing, level=1)
 
 
 def with_counts(
     blocks: DataFrame,
     answers: DataFrame,
-    partitions: int,
+    routing: Routing,
     function: Callable[[Block, pa.Table], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
@@ -185,7 +185,7 @@ def with_counts(
     def run(block: pa.Table, its_answers: pa.Table) -> pa.Table:
         return pa.table(function(Block.at(block, 0), its_answers.sort_by("partition")))
 
-    sides = [rows.repartition(partitions, "block") for rows in (blocks, answers)]
+    sides = [rows.repartition(routing.tasks, "block") for rows in (blocks, answers)]
     return map_cogroups(*sides, ["block"], run, schema)
 
 
@@ -204,13 +204,60 @@ def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]
     }
 
 
-def _sum_and_join(rows: pa.Table) -> pa.Table:
+def _explode(tally: Tally, partitions: int, batches: Batches) -> Batches:
+    for batch in batches:
+        for block in (Block.at(batch, place) for place in range(len(batch))):
+            yield _by_partition(block.number, *tally(block), partitions)
+
+
+def _by_partition(
+    sender: int, keys: np.ndarray, counts: np.ndarray, partitions: int
+) -> pa.RecordBatch:
+    """Cut ascending keys at equal ranges of the hash."""
+    homes = ((keys >> 32) * partitions >> 32).astype(np.int32)
+    starts = np.flatnonzero(np.diff(homes, prepend=-1))
+    offsets = np.append(starts, len(keys))
+    address = {"block": np.full(len(starts), sender), "partition": homes[starts]}
+    return pa.record_batch(address | {"keys": pack(keys, offsets)} | _pack_counts(counts, offsets))
+
+
+def _answer(rows: DataFrame, routing: Routing, level: int) -> DataFrame:
+    """Below the last level a partition is shared by several relays, which ask on as blocks."""
+    relays = routing.fan_out ** (routing.levels - level)
+    relay = F.col("partition") * relays + F.pmod(F.hash("block"), F.lit(relays))
+    dealt = rows.withColumn("relay", relay)
+    if relays == 1:
+        return map_groups(dealt.repartitionById(routing.tasks, "relay"), ["relay"], _join, _ANSWERS)
+
+    def send_on(group: pa.Table) -> pa.Table:
+        keys, counts, _ = _sum(group)
+        sender, partitions = group["relay"][0].as_py(), routing.fan_out ** (level + 1)
+        return pa.table(_by_partition(sender, keys, counts, partitions))
+
+    dealt = dealt.repartition(routing.tasks, "relay")
+    finer = map_groups(dealt, ["relay"], send_on, _NGRAMS)
+    both = finer.withColumns(dict.fromkeys(["asks", "adds"], F.lit(True)))
+    answers = _answer(both, routing, level + 1).withColumn("relay", F.col("block").cast("int"))
+    returned = answers.repartition(routing.tasks, "relay")
+    return map_cogroups(dealt, returned, ["relay"], _join, _ANSWERS)
+
+
+def _sum(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The count table of some rows, as keys and counts, and each of their keys' entry in it."""
     keys, offsets = unpack(rows["keys"], np.uint64)
     adds = np.repeat(rows["adds"].to_numpy(), np.diff(offsets))
-    entries = np.unique(keys, return_inverse=True)[1]
-    table = np.bincount(entries, counts_of(rows) * adds).astype(np.int64)
-    origin = {name: rows[name] for name in ("block", "partition")}
-    return pa.table(origin | _pack_counts(table[entries], offsets)).filter(rows["asks"])
+    distinct, entries = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(entries, counts_of(rows) * adds).astype(np.int64), entries
+
+
+def _join(rows: pa.Table, relayed: pa.Table | None = None) -> pa.Table:
+    """Answer the rows that ask, from their own count table or from what was relayed back for it."""
+    _, counts, entries = _sum(rows)
+    if relayed is not None:
+        counts = counts_of(relayed.sort_by("partition"))
+    offsets = unpack(rows["counts"], np.uint8)[1]
+    address = {name: rows[name] for name in ("block", "partition")}
+    return pa.table(address | _pack_counts(counts[entries], offsets)).filter(rows["asks"])
 
 
 def _to_planes(indices: np.ndarray) -> bytes:
