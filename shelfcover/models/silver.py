@@ -129,6 +129,10 @@ def with_product_key(rows: DataFrame) -> DataFrame:
 
 def build_main(resolved: DataFrame, non_stores: Collection[str] = NON_STORES) -> DataFrame:
     """The conformed fact that all of gold reads: the distinct resolved rows of real stores."""
-    distinct = distinct_resolved(real_stores(resolved, non_stores))
-    keyed = with_product_key(with_store_key(distinct))
+    return with_keys(distinct_resolved(real_stores(resolved, non_stores)))
+
+
+def with_keys(resolved: DataFrame) -> DataFrame:
+    """Resolved rows in the layout of the conformed fact."""
+    keyed = with_product_key(with_store_key(resolved))
     return keyed.withColumn("date_key", date_key("business_date")).select(*MAIN_COLUMNS)
