@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcover.functions.text import column_named
+
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 
@@ -31,7 +33,7 @@ def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     Of input rows with one key, the least by their other columns stands for all. The texts are
     shuffled once: the join reuses the partitioning of the window.
     """
-    others = [docs[place] for place, name in enumerate(docs.columns) if name != "text"]
+    others = [column_named(name) for name in docs.columns if name != "text"]
     rows = keyed_texts(docs, F.struct("*").alias("row"), F.to_json(F.struct(*others)).alias("rest"))
     key = F.struct(*DOCUMENT_KEY).alias("key")
     return (

@@ -31,6 +31,7 @@ UNDETERMINED = "und"
 
 _LETTER = regex.compile(r"\p{L}")
 _CODE_BITS = 21
+_STRETCH = 2**20
 
 # Texts that are counted together, texts that are profiled together, and trigrams expanded at once.
 _COUNT_BYTES = 2 * 2**20
@@ -128,12 +129,16 @@ class LanguageProfiles:
 def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct letter trigrams within words, each as three codes in a number, and their counts.
 
-    Case is ignored, and code 0 stands for the edge of a word.
+    Case is ignored, and code 0 stands for the edge of a word. A long text is taken in stretches.
     """
-    codes = _letter_codes()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")]
-    codes = codes.astype(np.int64)
-    trigrams = codes[:-2] << 2 * _CODE_BITS | codes[1:-1] << _CODE_BITS | codes[2:]
-    return np.unique(trigrams[codes[1:-1] > 0], return_counts=True)
+    padded = f" {text.lower()} "
+    trigrams, counts = np.unique(_trigrams(padded[: _STRETCH + 2]), return_counts=True)
+    for start in range(_STRETCH, len(padded), _STRETCH):
+        more = _trigrams(padded[start : start + _STRETCH + 2])
+        more, more_counts = np.unique(more, return_counts=True)
+        trigrams, entries = np.unique(np.append(trigrams, more), return_inverse=True)
+        counts = np.bincount(entries, np.append(counts, more_counts)).astype(np.int64)
+    return trigrams, counts
 
 
 def profiles(strings: Sequence[str], dimensions: int) -> np.ndarray:
@@ -168,6 +173,12 @@ def bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     return np.unpackbits(bound.view(np.uint8), axis=1)
 
 
+def _trigrams(text: str) -> np.ndarray:
+    codes = _letter_codes()[np.frombuffer(text.encode("utf-32-le"), "<u4")].astype(np.int64)
+    trigrams = codes[:-2] << 2 * _CODE_BITS | codes[1:-1] << _CODE_BITS | codes[2:]
+    return trigrams[codes[1:-1] > 0]
+
+
 def _count_trigrams(batches: Batches) -> Batches:
     for batch in text_slices(batches, _COUNT_BYTES):
         for language, rows in _by_language(batch):

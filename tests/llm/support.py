@@ -17,7 +17,7 @@ COLUMNS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "text_hash digest keep_id kept size block key row rest place score spans start node class "
-    "count ranges ids n_tokens weight target _group _slice _other_doc_id"
+    "count ranges ids n_tokens weight target _group _slice _other_doc_id row.text"
 ).split()
 
 
