@@ -11,8 +11,8 @@ corpus together is out of reach, but only those with equal windows need to meet:
    copy if its longest previous factor reaches the minimum length; with positions reversed, the same
    array tells whether a later copy of it exists.
 
-An anchor with more distinct segments than a task should sort, such as a common line in ever new
-surroundings, is cut into single windows, which are folded by digest like the segments in step 2.
+An anchor with many distinct segments, such as a common line in ever new surroundings, is replaced
+by longer ones until none is crowded. At the latest that is when an anchor is a whole window.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from shelfcover.llm.suffixes import longest_previous_factors, sort_suffixes
 from shelfcover.llm.tasks import Batches, map_batches, map_groups, staging, text_slices
 from shelfcover.operators.merge import join_by_key, union_all
 from shelfcover.session import shuffle_partitions
-from shelfcover.sources.storage import materialize
+from shelfcover.sources.storage import Scratch, materialize
 
 _SLICE_BYTES = 2 * 2**20
 
@@ -60,7 +61,7 @@ class Repeats:
 
     length: int = 400
     keep_first: bool = True
-    max_variants: int = 20_000
+    max_variants: int = 256
 
     def __post_init__(self) -> None:
         if self.length < 2:
@@ -85,8 +86,9 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
         suspects = scratch.store(join_by_key(segments, recurring, ["anchor"], "left_semi"))
         scratch.release(segments)
 
-        variants = scratch.store(_with_bytes(_fold(suspects), contents, repeats.length))
-        cleared = _cleared_ranges(variants, repeats)
+        firsts = _fold(suspects.withColumn("copied", F.lit(False)), "digest").drop("digest")
+        variants = scratch.store(_with_bytes(firsts, contents, repeats.length))
+        cleared = _cleared_ranges(variants, repeats, scratch)
         verdicts = union_all(
             ranges.select(*_RANGE, F.lit(is_clear).alias("clear"))
             for ranges, is_clear in ((suspects, False), (cleared, True))
@@ -141,16 +143,14 @@ def _cut(length: int, batches: Batches) -> Batches:
             )
 
 
-def _fold(segments: DataFrame, copied: Column | bool = False) -> DataFrame:
-    """The first of each set of identical segments, and whether it is `copied` anywhere."""
+def _fold(segments: DataFrame, content: str) -> DataFrame:
+    """The first of each set of segments equal in `content`, and whether it is `copied` anywhere."""
     place = F.struct(*_RANGE, "lead")
+    copied = (F.min(place) != F.max(place)) | F.max("copied")
     return (
-        segments.groupBy("anchor", "digest")
-        .agg(
-            F.min(place).alias("first"),
-            ((F.min(place) != F.max(place)) | F.max(F.lit(copied))).alias("copied"),
-        )
-        .select("first.*", "anchor", "copied")
+        segments.groupBy("anchor", content)
+        .agg(F.min(place).alias("first"), copied.alias("copied"))
+        .select("first.*", "anchor", "copied", content)
     )
 
 
@@ -170,30 +170,46 @@ def _with_bytes(segments: DataFrame, contents: DataFrame, length: int) -> DataFr
     return wanted.select(*DOCUMENT_KEY, F.inline(F.transform("segments", fetched)))
 
 
-def _cleared_ranges(variants: DataFrame, repeats: Repeats) -> DataFrame:
+def _cleared_ranges(variants: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
     """The windows of `variants` that are no repeats after all."""
-    counted = variants.groupBy("anchor").count()
-    crowded = materialize(counted.where(F.col("count") > repeats.max_variants).select("anchor"))
     suffixes = variants.agg(F.sum("windows")).first()[0] or 0
     partitions = max(shuffle_partitions(variants.sparkSession), suffixes // _PARTITION_SUFFIXES)
-    sortable = join_by_key(variants, crowded, ["anchor"], "left_anti")
-    dealt = sortable.withColumn("partition", F.pmod("anchor", F.lit(partitions)))
-    by_order = map_groups(dealt, ["partition"], partial(_clear_partition, repeats), _RANGES)
-
-    window = F.substring("bytes", F.col("step") + 1, F.lit(repeats.length))
-    singles = (
-        join_by_key(variants, crowded, ["anchor"], "left_semi")
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-        .withColumns(
-            {
-                "start": F.col("start") + F.col("step"),
-                "windows": F.lit(1),
-                "digest": F.unhex(F.md5(window)),
-            }
-        )
+    sortable, width = [], repeats.length
+    while width > 1:
+        counted = variants.groupBy("anchor").count()
+        crowded = scratch.store(counted.where(F.col("count") > repeats.max_variants))
+        if crowded.isEmpty():
+            break
+        sortable.append(join_by_key(variants, crowded, ["anchor"], "left_anti"))
+        rest, width = join_by_key(variants, crowded, ["anchor"], "left_semi"), ceil(width / 8)
+        variants = scratch.store(_fold(_with_longer_anchors(rest, repeats.length, width), "bytes"))
+
+    home = F.pmod("anchor", F.lit(partitions))
+    dealt = union_all([*sortable, variants]).withColumn("partition", home)
+    return map_groups(dealt, ["partition"], partial(_clear_partition, repeats), _RANGES)
+
+
+def _with_longer_anchors(segments: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut segments into bands of `width` distances from their anchor.
+
+    All windows that a band can have overlap in a core, which becomes their anchor. Equal windows
+    are in the same band and so have equal cores.
+    """
+    lead, windows = F.col("lead"), F.col("windows")
+    bands = F.sequence(F.floor((lead - windows + 1) / width), F.floor(lead / width))
+    core_start = lead - F.col("band") * width
+    core = F.substring("bytes", core_start + 1, F.lit(length - width + 1))
+    first = F.greatest(core_start - width + 1, F.lit(0))
+    count = F.least(core_start + 1, windows) - first
+    return segments.withColumn("band", F.explode(bands)).select(
+        *DOCUMENT_KEY,
+        (F.col("start") + first).alias("start"),
+        count.alias("windows"),
+        (lead - first).alias("lead"),
+        F.xxhash64("band", core).alias("anchor"),
+        "copied",
+        F.substring("bytes", first + 1, count + length - 1).alias("bytes"),
     )
-    by_digest = _fold(singles, F.col("copied")).where(F.lit(repeats.keep_first) | ~F.col("copied"))
-    return by_order.unionByName(by_digest.select(*_RANGE))
 
 
 def _clear_partition(repeats: Repeats, segments: pa.Table) -> pa.Table:

@@ -54,7 +54,7 @@ def test_longest_previous_factors(content):
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-@pytest.mark.parametrize(("length", "max_variants"), [(7, 20_000), (40, 20_000), (40, 2)])
+@pytest.mark.parametrize(("length", "max_variants"), [(7, 256), (40, 256), (40, 1)])
 def test_equals_listing_every_window(spark, keep_first, length, max_variants):
     draw = random.Random(length)
     parts = [prose(n, n) for n in range(1, 14)] + ["a" * 45, "ab" * 30, "é🙂" * 9, "\0" * 41]
