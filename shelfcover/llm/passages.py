@@ -17,9 +17,10 @@ by longer ones until none is crowded. At the latest that is when an anchor is a
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from math import ceil
 
 import numpy as np
@@ -37,6 +38,8 @@ from shelfcover.session import shuffle_partitions
 from shelfcover.sources.storage import Scratch, materialize
 
 _SLICE_BYTES = 2 * 2**20
+_STRETCH_WINDOWS = 2**17
+_SEGMENTS_AT_ONCE = 2**14
 
 # About the suffixes of one partition, and those that are sorted in memory at once.
 _PARTITION_SUFFIXES = 2**19
@@ -89,11 +92,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
         firsts = _fold(suspects.withColumn("copied", F.lit(False)), "digest").drop("digest")
         variants = scratch.store(_with_bytes(firsts, contents, repeats.length))
         cleared = _cleared_ranges(variants, repeats, scratch)
-        verdicts = union_all(
-            ranges.select(*_RANGE, F.lit(is_clear).alias("clear"))
-            for ranges, is_clear in ((suspects, False), (cleared, True))
-        )
-        marks = materialize(_per_document(verdicts, "ranges"))
+        marks = materialize(_repeated_runs(suspects, cleared))
 
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     marked = join_by_key(contents, marks, DOCUMENT_KEY, "left")
@@ -118,31 +117,32 @@ def anchor_places(content: bytes, length: int) -> np.ndarray:
 def _cut(length: int, batches: Batches) -> Batches:
     """Segments as ranges, with the `lead` from their start to their anchor, and hashes of both."""
     for batch in text_slices(batches, _SLICE_BYTES):
-        owners, shapes, anchors, digests = [], [], [], []
-        for row, content in enumerate(batch["text"].to_pylist()):
-            if len(content) < length:
-                continue
-            places = anchor_places(content, length)
-            cuts = [0, *(np.flatnonzero(places[1:] != places[:-1]) + 1).tolist(), len(places)]
-            for start, end, place in zip(cuts, cuts[1:], places[cuts[:-1]].tolist(), strict=False):
-                owners.append(row)
-                shapes += start, end - start, place - start
-                anchors.append(xxh3_64_intdigest(content[place : place + length // 2]))
-                digests.append(xxh3_128_digest(content[start : end + length - 1]))
-        if owners:
-            starts, windows, leads = np.array(shapes).reshape(-1, 3).T
+        contents = enumerate(batch["text"].to_pylist())
+        segments = (found for row, content in contents for found in _segments(row, content, length))
+        while some := list(islice(segments, _SEGMENTS_AT_ONCE)):
+            rows, *shapes, anchors, digests = zip(*some, strict=True)
             yield pa.record_batch(
                 {
-                    **{name: batch[name].take(owners) for name in DOCUMENT_KEY},
-                    "start": starts,
-                    "windows": windows,
-                    "lead": leads,
+                    **{name: batch[name].take(np.array(rows)) for name in DOCUMENT_KEY},
+                    **dict(zip(("start", "windows", "lead"), map(np.array, shapes), strict=True)),
                     "anchor": np.array(anchors, np.uint64).view(np.int64),
-                    "digest": digests,
+                    "digest": pa.array(digests, pa.binary()),
                 }
             )
 
 
+def _segments(row: int, content: bytes, length: int) -> Iterator[tuple]:
+    """A long text is taken in stretches. That a segment ends early with one does no harm."""
+    for offset in range(0, len(content) - length + 1, _STRETCH_WINDOWS):
+        stretch = content[offset : offset + _STRETCH_WINDOWS + length - 1]
+        places = anchor_places(stretch, length)
+        cuts = [0, *(np.flatnonzero(places[1:] != places[:-1]) + 1).tolist(), len(places)]
+        for start, end, place in zip(cuts, cuts[1:], places[cuts[:-1]].tolist(), strict=False):
+            anchor = xxh3_64_intdigest(stretch[place : place + length // 2])
+            digest = xxh3_128_digest(stretch[start : end + length - 1])
+            yield row, offset + start, end - start, place - start, anchor, digest
+
+
 def _fold(segments: DataFrame, content: str) -> DataFrame:
     """The first of each set of segments equal in `content`, and whether it is `copied` anywhere."""
     place = F.struct(*_RANGE, "lead")
@@ -154,14 +154,10 @@ def _fold(segments: DataFrame, content: str) -> DataFrame:
     )
 
 
-def _per_document(ranges: DataFrame, name: str) -> DataFrame:
-    """Gather ranges into one list per document, which the document's length bounds."""
-    rest = [column for column in ranges.columns if column not in DOCUMENT_KEY]
-    return ranges.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct(*rest)).alias(name))
-
-
 def _with_bytes(segments: DataFrame, contents: DataFrame, length: int) -> DataFrame:
-    wanted = join_by_key(contents, _per_document(segments, "segments"), DOCUMENT_KEY)
+    """Each text meets all its segments in one row, so that it isn't copied for each."""
+    listed = F.collect_list(F.struct(*segments.drop(*DOCUMENT_KEY).columns)).alias("segments")
+    wanted = join_by_key(contents, segments.groupBy(*DOCUMENT_KEY).agg(listed), DOCUMENT_KEY)
 
     def fetched(segment: Column) -> Column:
         content = F.substring("text", segment.start + 1, segment.windows + length - 1)
@@ -239,13 +235,32 @@ def _clear_partition(repeats: Repeats, segments: pa.Table) -> pa.Table:
     return ranges.append_column("start", [starts]).append_column("windows", [lengths])
 
 
+def _repeated_runs(suspects: DataFrame, cleared: DataFrame) -> DataFrame:
+    """Per document, the `edges` at which runs of suspect but uncleared windows start and end."""
+    signed = union_all(
+        ranges.select(*_RANGE, F.lit(sign).alias("sign"))
+        for ranges, sign in ((suspects, 1), (cleared, -1))
+    )
+    start, sign = F.col("start"), F.col("sign")
+    ends = F.stack(F.lit(2), start, sign, start + F.col("windows"), -sign).alias("edge", "step")
+    return (
+        signed.repartition(*DOCUMENT_KEY)
+        .distinct()
+        .select(*DOCUMENT_KEY, ends)
+        .groupBy(*DOCUMENT_KEY, "edge")
+        .agg(F.sum("step").alias("step"))
+        .where(F.col("step") != 0)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    )
+
+
 def _remove(length: int, batches: Batches) -> Batches:
     for batch in text_slices(batches, _SLICE_BYTES):
         contents = batch["text"].to_pylist()
         spans, kept = [], []
-        marks = batch["ranges"].to_numpy(zero_copy_only=False)
-        for content, ranges in zip(contents, marks, strict=True):
-            edges = [] if ranges is None else _covered(len(content), ranges, length)
+        for content, runs in zip(contents, batch["edges"].to_pylist(), strict=True):
+            edges = _covered(runs or [], length)
             spans.append(list(zip(edges[::2], edges[1::2], strict=True)))
             between = zip([0, *edges[1::2]], [*edges[::2], len(content)], strict=True)
             kept.append(b"".join(content[start:end] for start, end in between))
@@ -259,14 +274,10 @@ def _remove(length: int, batches: Batches) -> Batches:
         )
 
 
-def _covered(size: int, ranges: Iterable[dict], length: int) -> list[int]:
-    """The starts and ends, in turn, of what suspect windows cover that were not cleared."""
-    repeated = np.zeros(size, bool)
-    for found in sorted(ranges, key=lambda found: found["clear"]):
-        repeated[found["start"] : found["start"] + found["windows"]] = not found["clear"]
+def _covered(runs: list[int], length: int) -> list[int]:
+    """From the edges of runs of windows, those of the bytes that they cover."""
     edges: list[int] = []
-    runs = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2)
-    for first, after in runs.tolist():
+    for first, after in zip(runs[::2], runs[1::2], strict=True):
         if edges and first <= edges[-1]:
             edges[-1] = after + length - 1
         else:

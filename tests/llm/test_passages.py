@@ -82,6 +82,13 @@ def test_odd_rows(spark):
     assert {doc_id: kept for doc_id, _, spans, kept in found if spans} == {5: b"", 9100: b""}
 
 
+def test_long_texts_that_repeat_themselves_or_each_other(spark):
+    long = prose(1, 50_000)
+    rows = [(1, "<" + "word " * 200_000 + ">"), (2, long), (3, f"({long[100_000:290_000]})")]
+    found = removed(corpus(spark, rows), Repeats(keep_first=False))
+    assert [row[2] for row in found] == [[(1, 1_000_001)], [(100_000, 290_000)], [(1, 190_001)]]
+
+
 def test_empty_table(spark):
     assert removed(corpus(spark, []), Repeats()) == []
 
