@@ -211,14 +211,12 @@ def _verify(members: DataFrame, vectors: DataFrame, matching: Matching) -> DataF
     """Links between classes, from comparing each circle's probing members with all its members.
 
     A circle is a grid of tiles. A member is in one column of it, and a probing one also in one row.
+    Each column repeats the probing members, so the fewer those are, the narrower columns can be.
     """
-
-    def slices(size: Column) -> Column:
-        return F.ceil(F.sum(size) / matching.tile_shingles)
-
+    limit, probing = matching.tile_shingles, F.sum(F.when(F.col("probes"), F.col("size")))
+    column_size = F.least(F.greatest(probing, F.lit(limit / 32)), F.lit(limit))
     grids = members.groupBy("circle").agg(
-        slices(F.when(F.col("probes"), F.col("size"))).alias("height"),
-        slices(F.col("size")).alias("width"),
+        F.ceil(probing / limit).alias("height"), F.ceil(F.sum("size") / column_size).alias("width")
     )
     height, width = F.col("height"), F.col("width")
     row_start = F.pmod(F.xxhash64("node"), height) * width
