@@ -35,7 +35,7 @@ def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     others = [column_named(name) for name in docs.columns if name != "text"]
     rows = keyed_texts(docs, F.struct("*").alias("row"), F.to_json(F.struct(*others)).alias("rest"))
-    key = F.struct(*DOCUMENT_KEY).alias("key")
+    key = F.concat_ws(":", *DOCUMENT_KEY).alias("key")
     return (
         rows.select(key, "rest", "row")
         .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("rest")))

@@ -5,8 +5,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from shelfcover.llm.corpus import keyed_texts, select_documents
+from shelfcover.session import settings
 from shelfcover.sources.storage import materialize
 from tests.llm.support import corpus, odd_rows, prose, stored_rows
+from tests.support import final_plan
 
 
 def ids_of(rows):
@@ -32,6 +35,14 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert seen["bpe"] == seen["source_mix"]
 
 
+def test_selecting_documents_shuffles_each_side_once(spark):
+    docs = materialize(corpus(spark, odd_rows()))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        selected = select_documents(docs, materialize(keyed_texts(docs)))
+        assert final_plan(selected).count("Exchange") == 2
+    assert ids_of(selected) == ids_of(docs)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_takes_an_empty_table(spark, name, stage):
     assert stage(spark, corpus(spark, []), "unused").isEmpty()
