@@ -84,7 +84,8 @@ class MultiIndex:
             tables = radius - errors * self._substrings + 1
             if tables <= 0:
                 break
-            fresh = np.flatnonzero(self._probe(homes[:tables, None] ^ flips) & (distances == beyond))
+            probed = self._probe(homes[:tables, None] ^ flips)
+            fresh = np.flatnonzero(probed & (distances == beyond))
             differences = self._words.take(fresh, axis=1) ^ words[:, None]
             distances[fresh] = np.bitwise_count(differences).sum(axis=0, dtype=np.int32)
             if count is not None and count <= len(distances):
