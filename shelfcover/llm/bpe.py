@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcover.llm.arrays import pack
-from shelfcover.llm.corpus import texts
+from shelfcover.llm.corpus import readable, texts
 from shelfcover.llm.tasks import Batches, map_batches, text_slices
 from shelfcover.llm.vocabulary import SLICE_BYTES, WordEncoder
 
@@ -223,4 +223,4 @@ def _encoded(
             made = columns(codec.value, *codec.value.encode(rows["text"]))
             yield pa.record_batch({"doc_id": rows["doc_id"], **made})
 
-    return map_batches(texts(docs), run, f"doc_id long, {schema}")
+    return map_batches(readable(texts(docs)), run, f"doc_id long, {schema}")

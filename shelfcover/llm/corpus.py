@@ -2,6 +2,8 @@
 
 A document is a row with an integer `doc_id` and a `text`. A null text is an empty one. Operators
 select the columns that they need before they add any, so further columns may have any name.
+Bytes that are no UTF-8 are read as U+FFFD, except by the two operators that compare bytes: exact
+deduplication and passage removal.
 
 Ids should be unique and filled, but nothing breaks if they aren't: decisions are tied to
 `DOCUMENT_KEY`, the id together with a hash of the text, and a null id is an id like any other.
@@ -27,6 +29,14 @@ def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return texts(docs, F.xxhash64(_text()).alias("text_hash"), *more)
 
 
+def readable(rows: DataFrame) -> DataFrame:
+    """The rows with U+FFFD in place of any bytes of `text` that are no UTF-8.
+
+    Spark passes such bytes on unchecked, and a single one would fail the task that decodes it.
+    """
+    return rows.withColumn("text", F.make_valid_utf8("text"))
+
+
 def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The document, with all its columns, of each row of `chosen`, which holds document keys.
 

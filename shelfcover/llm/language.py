@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcover.llm.arrays import scramble
-from shelfcover.llm.corpus import texts
+from shelfcover.llm.corpus import readable, texts
 from shelfcover.llm.tasks import Batches, map_batches, text_slices
 
 UNDETERMINED = "und"
@@ -32,6 +32,8 @@ UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
 _CODE_BITS = 21
 _STRETCH = 2**20
+_COUNTS = "lang string, trigram long, count long"
+_PREDICTIONS = "doc_id long, lang_pred string, score double"
 
 # Texts that are counted together, texts that are profiled together, and trigrams expanded at once.
 _COUNT_BYTES = 2 * 2**20
@@ -66,7 +68,7 @@ class LanguageProfiles:
 
         labelled = texts(docs, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
         counts = (
-            map_batches(labelled, _count_trigrams, "lang string, trigram long, count long")
+            map_batches(readable(labelled), _count_trigrams, _COUNTS)
             .groupBy("lang", "trigram")
             .agg(F.sum("count").alias("count"))
         )
@@ -97,7 +99,7 @@ class LanguageProfiles:
                 languages, scores = shared.value.classify(batch)
                 yield pa.record_batch([batch["doc_id"], languages, scores], ["id", "lang", "score"])
 
-        return map_batches(texts(docs), run, "doc_id long, lang_pred string, score double")
+        return map_batches(readable(texts(docs)), run, _PREDICTIONS)
 
     def accept(self, docs: DataFrame, min_score: float) -> DataFrame:
         """The rows, with all their columns, that `identify` gives a language and `min_score`."""
@@ -109,7 +111,7 @@ class LanguageProfiles:
                 known = pc.not_equal(languages, UNDETERMINED)
                 yield batch.select(["row"]).filter(pc.and_(known, pa.array(scores >= min_score)))
 
-        rows = texts(docs, F.struct("*").alias("row"))
+        rows = readable(texts(docs, F.struct("*").alias("row")))
         return map_batches(rows, run, rows.select("row").schema.toDDL()).select("row.*")
 
     def classify(self, batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shelfcover.llm.arrays import pack, places_within, scramble, split_words, unpack
-from shelfcover.llm.corpus import DOCUMENT_KEY, keyed_texts
+from shelfcover.llm.corpus import DOCUMENT_KEY, keyed_texts, readable
 from shelfcover.llm.tasks import Batches, map_batches, map_cogroups, map_groups, text_slices
 from shelfcover.session import shuffle_partitions
 
@@ -151,7 +151,7 @@ def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             )
             number += len(rows)
 
-    return map_batches(keyed_texts(docs), cut, _BLOCKS)
+    return map_batches(readable(keyed_texts(docs)), cut, _BLOCKS)
 
 
 def join_counts(

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcover.llm.arrays import offsets_of, pack
-from shelfcover.llm.corpus import texts
+from shelfcover.llm.corpus import readable, texts
 from shelfcover.llm.elias_fano import EliasFano
 from shelfcover.llm.tasks import Batches, map_batches, text_slices
 from shelfcover.llm.vocabulary import SLICE_BYTES, WordEncoder
@@ -74,8 +74,9 @@ def write_tokens(
 
     ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     end = F.sum("n_tokens").over(Window.orderBy("first_doc_id", "place"))
-    manifest = map_batches(ordered, write, _SHARDS).withColumn("start", end - F.col("n_tokens"))
-    manifest.drop("place").write.parquet((store / "manifest").path)
+    shards = map_batches(readable(ordered), write, _SHARDS)
+    manifest = shards.withColumn("start", end - F.col("n_tokens")).drop("place")
+    manifest.write.parquet((store / "manifest").path)
 
 
 def read_tokens(store: Location) -> DataFrame:
