@@ -10,6 +10,7 @@ See Joshi, Halseth and Kanerva, "Language Geometry using Random Indexing" (2016)
 
 from __future__ import annotations
 
+import json
 import sys
 import unicodedata
 from collections.abc import Sequence
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from shelfcover.llm.arrays import scramble
 from shelfcover.llm.corpus import readable, texts
 from shelfcover.llm.tasks import Batches, map_batches, text_slices
+from shelfcover.sources.storage import Location
 
 UNDETERMINED = "und"
 
@@ -86,6 +88,17 @@ class LanguageProfiles:
         vectors = found["value"].to_numpy().reshape(-1, dimensions)
         return cls(tuple(found["lang"].unique().to_pylist()), _unit(vectors).astype(np.float32))
 
+    @classmethod
+    def load(cls, file: Location) -> LanguageProfiles:
+        """The profiles that `save` wrote."""
+        stored = json.loads(file.read_text())
+        return cls(tuple(stored), np.array(list(stored.values()), np.float32))
+
+    def save(self, file: Location) -> None:
+        """Write a new JSON file, so that later batches need no labels and are judged alike."""
+        stored = dict(zip(self.languages, self.prototypes.tolist(), strict=True))
+        file.publish_text(json.dumps(stored))
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `lang_pred` and `score`, the cosine, with negative ones as 0.
 
@@ -102,7 +115,12 @@ class LanguageProfiles:
         return map_batches(readable(texts(docs)), run, _PREDICTIONS)
 
     def accept(self, docs: DataFrame, min_score: float) -> DataFrame:
-        """The rows, with all their columns, that `identify` gives a language and `min_score`."""
+        """The rows, with all their columns, that `identify` gives a language and `min_score`.
+
+        If nothing was learnt, no text can be judged foreign, so all that have a letter stay.
+        """
+        if not self.languages:
+            return docs.where(F.col("text").cast("string").rlike(_LETTER.pattern))
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def run(batches: Batches) -> Batches:
