@@ -25,8 +25,8 @@ MIN_LANGUAGE_SCORE = 0.045
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that resemble a language learnt from the labelled ones.
 
-    Texts that are null or have no letter go, and all go if no row has a label. A missing label is
-    no reason to go, and labels are left as they are.
+    Texts that are null or have no letter go; if no row has a label, only those do. A missing label
+    is no reason to go, and labels are left as they are.
     """
     return LanguageProfiles.learn(docs).accept(docs, MIN_LANGUAGE_SCORE)
 
