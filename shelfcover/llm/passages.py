@@ -60,11 +60,14 @@ class Repeats:
         keep_first: whether a string's first occurrence, by `doc_id` and offset, is spared.
         max_variants: the most distinct segments of one anchor that one task sorts. It changes the
             plan, not the result.
+        whole_characters: spare a character that is covered only in part, so that what is kept of
+            a UTF-8 text can be cast back to a string.
     """
 
     length: int = 400
     keep_first: bool = True
     max_variants: int = 256
+    whole_characters: bool = False
 
     def __post_init__(self) -> None:
         if self.length < 2:
@@ -76,7 +79,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
     A byte goes if a window that covers it also starts elsewhere: anywhere, or with `keep_first`
     earlier. Occurrences may overlap and lie in one document, but never cross documents, and they
-    are judged on the input. Spans are maximal and count UTF-8 bytes, so they can cut a character.
+    are judged on the input. Spans are maximal and count UTF-8 bytes, so they can cut a character
+    unless `whole_characters` is set.
 
     Null, empty and short texts lose nothing. Rows that repeat an id and text are one document and
     get the same answer. A null id is the earliest, and the hash of the text orders equal ids.
@@ -96,7 +100,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     marked = join_by_key(contents, marks, DOCUMENT_KEY, "left")
-    return map_batches(marked, partial(_remove, repeats.length), schema)
+    return map_batches(marked, partial(_remove, repeats), schema)
 
 
 def anchor_places(content: bytes, length: int) -> np.ndarray:
@@ -255,12 +259,14 @@ def _repeated_runs(suspects: DataFrame, cleared: DataFrame) -> DataFrame:
     )
 
 
-def _remove(length: int, batches: Batches) -> Batches:
+def _remove(repeats: Repeats, batches: Batches) -> Batches:
     for batch in text_slices(batches, _SLICE_BYTES):
         contents = batch["text"].to_pylist()
         spans, kept = [], []
         for content, runs in zip(contents, batch["edges"].to_pylist(), strict=True):
-            edges = _covered(runs or [], length)
+            edges = _covered(runs or [], repeats.length)
+            if repeats.whole_characters:
+                edges = _between_characters(content, edges)
             spans.append(list(zip(edges[::2], edges[1::2], strict=True)))
             between = zip([0, *edges[1::2]], [*edges[::2], len(content)], strict=True)
             kept.append(b"".join(content[start:end] for start, end in between))
@@ -283,3 +289,20 @@ def _covered(runs: list[int], length: int) -> list[int]:
         else:
             edges += first, after + length - 1
     return edges
+
+
+def _between_characters(content: bytes, edges: list[int]) -> list[int]:
+    """Shrink each span to the characters that lie wholly in it. One that has none is dropped."""
+
+    def is_inside(place: int) -> bool:
+        return place < len(content) and content[place] >> 6 == 0b10
+
+    shrunk: list[int] = []
+    for start, end in zip(edges[::2], edges[1::2], strict=True):
+        while start < end and is_inside(start):
+            start += 1
+        while start < end and is_inside(end):
+            end -= 1
+        if start < end:
+            shrunk += start, end
+    return shrunk

@@ -74,6 +74,18 @@ def test_matches_do_not_cross_documents(spark):
     assert [kept for *_, kept in found] == [b"abcd", b"efgh", b"cdef", b"--"]
 
 
+def test_characters_that_repeat_only_in_part_can_be_spared(spark):
+    # In UTF-8, é and ũ end alike, é and è begin alike, and so do the two faces.
+    rows = [(1, "éabcdé 🙂"), (2, "ũabcdè"), (3, "🙃"), (4, "bcdé")]
+    found = removed(corpus(spark, rows, 1), Repeats(3, whole_characters=True))
+    assert [(spans, kept.decode()) for *_, spans, kept in found] == [
+        ([], "éabcdé 🙂"),
+        ([(2, 6)], "ũè"),
+        ([], "🙃"),
+        ([(0, 5)], ""),
+    ]
+
+
 def test_odd_rows(spark):
     tail = prose(9004, 30_000)[-150:]
     rows = [*odd_rows(), (9100, tail), (5, prose(9009, 30))]
