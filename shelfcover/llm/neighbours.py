@@ -9,7 +9,8 @@ is measured against brute force when the index is built.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from functools import partial
 from math import ceil
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfcover.llm.arrays import offsets_of, pack, unpack
 from shelfcover.llm.hamming import MultiIndex, Quantizer
 from shelfcover.llm.tasks import Batches, map_batches, map_cogroups
-from shelfcover.sources.storage import Scratch, materialize
+from shelfcover.sources.storage import Location, Scratch, materialize
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -91,6 +92,29 @@ class VectorIndex:
             entries = materialize(map_batches(dealt, partial(_add_codes, quantizer), schema))
         return cls(entries, shards, quantizer, _enough(sample, quantizer, settings), settings)
 
+    @classmethod
+    def load(cls, folder: Location) -> VectorIndex:
+        """The index that `save` wrote."""
+        model = json.loads((folder / "model.json").read_text())
+        settings = Search(**model["settings"])
+        centre, rotation = np.array(model["centre"]), np.array(model["rotation"])
+        quantizer = Quantizer(centre, model["radius"], rotation, settings.substring_bits)
+        entries = folder.spark.read.parquet((folder / "entries").path)
+        return cls(entries, model["shards"], quantizer, model["candidates"], settings)
+
+    def save(self, folder: Location) -> None:
+        """Write the index to a new folder. The model goes last, so half an index never loads."""
+        self.entries.write.parquet((folder / "entries").path)
+        model = {
+            "settings": asdict(self.settings),
+            "shards": self.shards,
+            "candidates": self.candidates,
+            "centre": self.quantizer.centre.tolist(),
+            "radius": self.quantizer.radius,
+            "rotation": self.quantizer.rotation.tolist(),
+        }
+        (folder / "model.json").publish_text(json.dumps(model))
+
     def search(self, queries: DataFrame) -> DataFrame:
         """`query_id`, `rank` from 1, `vec_id` and `score`, the inner product in double precision.
 

@@ -56,6 +56,15 @@ def test_odd_vectors_and_ties(spark):
     same_rows(found, [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)])
 
 
+def test_a_saved_index_finds_the_same_neighbours(spark, root):
+    rows = table(spark, enumerate(np.random.default_rng(2).normal(size=(200, 8)).tolist()))
+    index = VectorIndex.build(rows, Search(neighbours=3, shard_rows=100, substring_bits=6))
+    index.save(root)
+    loaded, asked = VectorIndex.load(root), rows.where("vec_id % 20 = 0")
+    assert (loaded.shards, loaded.settings) == (2, index.settings)
+    same_rows(loaded.search(asked), map(tuple, index.search(asked).collect()))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     assert VectorIndex.build(table(spark, rows)).search(table(spark, [(0, [1.0, 2.0])])).isEmpty()
