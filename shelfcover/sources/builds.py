@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from shelfcover.sources.storage import Journal, Location
 from shelfcover.sources.tables import PartitionedTable, Partitioning
 
+# Tells the catalog entries made here from anyone else's.
+_COMMENT = "Published by shelfcover"
+
 
 class LayoutMismatch(ValueError):
     """A table is stored with other partitions than those asked for."""
@@ -105,18 +108,25 @@ class BuiltTable:
         self._current().recover()
 
     def publish(self) -> None:
-        """Point `name` at the current build. The table is external: dropping it removes no file."""
+        """Point `name` at the current build. The table is external: dropping it removes no file.
+
+        A build with other columns needs a new entry, so then the name is absent for a moment. An
+        entry with other columns that wasn't made here is left alone, and publishing fails.
+        """
         if self.name is None or not self.is_built():
             return
         spark, notes = self.location.spark, self.notes()
         path = self._folder(notes["builds"]).path
         columns = StructType.fromDDL(notes["columns"])
-        if spark.catalog.tableExists(self.name) and spark.table(self.name).schema == columns:
+        entry = spark.catalog.getTable(self.name) if spark.catalog.tableExists(self.name) else None
+        if entry and spark.table(self.name).schema == columns:
             spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{path}}", path=path)
         else:
+            if entry and (entry.tableType, entry.description) == ("EXTERNAL", _COMMENT):
+                spark.sql(f"DROP TABLE {self.name}")
             spark.sql(
                 f"CREATE TABLE {self.name} ({notes['columns']}) USING parquet "
-                "OPTIONS (recursiveFileLookup true) LOCATION {path}",
+                f"OPTIONS (recursiveFileLookup true) COMMENT '{_COMMENT}' LOCATION {{path}}",
                 path=path,
             )
         spark.catalog.refreshTable(self.name)
