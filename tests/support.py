@@ -31,7 +31,8 @@ def local_session() -> SparkSession:
     """A session whose Python workers can import the library and the tests."""
     return build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.log.level": "ERROR",
