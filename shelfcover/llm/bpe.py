@@ -23,14 +23,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcover.llm.arrays import pack
+from shelfcover.llm.arrays import index_words, pack, unpack
 from shelfcover.llm.corpus import readable, texts
 from shelfcover.llm.tasks import Batches, map_batches, text_slices
-from shelfcover.llm.vocabulary import SLICE_BYTES, WordEncoder
+from shelfcover.llm.vocabulary import SLICE_BYTES, IdCache, WordEncoder, in_lists, pack_ids
 
 # Added to the code of a word's last symbol where the vocabulary tells it from inner ones.
 _WORD_END = 0x200
 
+# Stands before a piece that is a special token. No byte-level piece has a space.
+_SPECIAL = " "
+
+_PIECE_CACHE_BYTES = 40 * 2**20
+
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per row, `doc_id` and `ids`, as the tokenizers library gives them without adding any.
@@ -136,11 +141,20 @@ class PrefixEncoder:
 
 
 class BytePairCodec(WordEncoder):
-    """A byte-level BPE vocabulary, with or without marked word ends."""
+    """A byte-level BPE vocabulary, with or without marked word ends.
+
+    Most new words are known ones in another case or with other punctuation, so the pieces that
+    words are split into are remembered as well.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self._pieces = IdCache(_PIECE_CACHE_BYTES)
 
     def encode_words(self, words: list[str]) -> Iterable[list[int]]:
         """The ids of each word, by `PrefixEncoder`."""
-        return map(self._encode_word, words)
+        for pieces in map(self._pieces_of, words):
+            yield [token for ids in self._encode_pieces(pieces) for token in ids]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list. Without a decoder in the file, tokens are joined by spaces."""
@@ -153,15 +167,30 @@ class BytePairCodec(WordEncoder):
             return pc.binary_join(tokens, " ")
         return pa.array([self.tokenizer.decoder.decode(row.as_py()) for row in tokens], pa.string())
 
-    def _encode_word(self, word: str) -> list[int]:
-        ids = []
+    def _learn(self, words: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.string())
+        lists = [pa.array(list(map(self._pieces_of, some)), kind) for some in in_lists(words)]
+        pieces, indices, offsets = index_words(pa.concat_arrays([pa.array([], kind), *lists]))
+        known = self._pieces.look_up(pieces, lambda new: pack_ids(new, self._encode_pieces))
+        ids, id_offsets = unpack(known.take(indices), np.uint32)
+        return pack(ids, id_offsets[offsets])
+
+    def _pieces_of(self, word: str) -> list[str]:
+        pieces = []
         for part in self._special_pattern.split(word):
             if part in self._specials:
-                ids.append(self._specials[part])
-                continue
-            for piece, _ in self._pre_tokenize(self._normalize(part)):
-                ids += self._prefixes.encode(piece[:-1] + chr(ord(piece[-1]) + self._word_end))
-        return ids
+                pieces.append(_SPECIAL + part)
+            else:
+                pieces += [piece for piece, _ in self._pre_tokenize(self._normalize(part))]
+        return pieces
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterable[list[int]]:
+        encode, word_end = self._prefixes.encode, self._word_end
+        for piece in pieces:
+            if piece[0] == _SPECIAL:
+                yield [self._specials[piece[1:]]]
+            else:
+                yield encode(piece[:-1] + chr(ord(piece[-1]) + word_end))
 
     @cached_property
     def _prefixes(self) -> PrefixEncoder:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from itertools import chain
 
@@ -14,13 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfcover.llm.arrays import index_words, offsets_of, pack, split_words, unpack
+from shelfcover.llm.arrays import index_words, offsets_of, pack, scramble, split_words, unpack
 from shelfcover.sources.storage import Location
 
 # The text that a task encodes at once, and the words and ids that a worker remembers.
 SLICE_BYTES = 4 * 2**20
 _CACHE_BYTES = 56 * 2**20
 _WORDS_AT_ONCE = 512
+_SLOTS = 2**22
 
 _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 _PROBE = "It's  two words,\n\tand 12 more. "
@@ -31,6 +32,50 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return f"{folder or 'file:' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
 
+class IdCache:
+    """The packed ids of strings met before. When full, it keeps its older, commoner half."""
+
+    def __init__(self, max_bytes: int) -> None:
+        self._max_bytes = max_bytes
+        columns = {"word": pa.string(), "ids": pa.binary(), "slot": pa.int32()}
+        self._known = pa.schema(columns).empty_table()
+
+    def look_up(self, words: pa.Array, learn: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of distinct strings; `learn` gives those of the ones that are new."""
+        if self._known.nbytes > self._max_bytes:
+            older = self._known.to_batches()
+            self._known = pa.Table.from_batches(older[: len(older) // 2], self._known.schema)
+        # Only entries that share a hash slot with one of the strings are compared with them.
+        slots, asked = _slots(words), np.zeros(_SLOTS, bool)
+        asked[slots] = True
+        near = self._known.filter(asked[self._known["slot"].to_numpy()])
+        places = pc.index_in(near["word"], words)
+        hits = places.drop_null().to_numpy()
+        misses = np.delete(np.arange(len(words)), hits)
+        new = words.take(misses)
+        learnt = learn(new)
+        entries = pa.table({"word": new, "ids": learnt, "slot": slots[misses]})
+        self._known = pa.concat_tables([self._known, entries])
+        found = pa.concat_arrays([*near["ids"].filter(places.is_valid()).chunks, learnt])
+        return found.take(np.concatenate([hits, misses]).argsort())
+
+
+def pack_ids(words: pa.Array, encode: Callable[[list[str]], Iterable[list[int]]]) -> pa.Array:
+    """One binary cell per string, with the ids that `encode` gives it."""
+    packed = [pa.array([], pa.binary())]
+    for some in in_lists(words):
+        lists = list(encode(some))
+        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+        packed.append(pack(ids, offsets_of(list(map(len, lists)))))
+    return pa.concat_arrays(packed)
+
+
+def in_lists(words: pa.Array) -> Iterable[list[str]]:
+    """The strings, a few hundred at a time, so that few Python objects are alive at once."""
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        yield words.slice(start, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
+
+
 class WordEncoder:
     """Encodes with the tokenizers library, which it asks only about words that it hasn't met.
 
@@ -40,7 +85,7 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        self._words = IdCache(_CACHE_BYTES)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordEncoder:
@@ -64,7 +109,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, and the offsets at which each text's ids start."""
         words, indices, word_offsets = self._split(texts)
-        ids, id_offsets = unpack(self._look_up(words).take(indices), np.uint32)
+        ids, id_offsets = unpack(self._words.look_up(words, self._learn).take(indices), np.uint32)
         return ids, id_offsets[word_offsets]
 
     def encode_words(self, words: list[str]) -> Iterable[list[int]]:
@@ -79,24 +124,16 @@ class WordEncoder:
         spaced = [_LONE_SPACE.split(text) for text in texts.to_pylist()]
         return index_words(pa.array(spaced, pa.list_(pa.string())))
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The packed ids of distinct words. A full cache keeps its older, commoner half."""
-        if self._known.nbytes > _CACHE_BYTES:
-            older = self._known.to_batches()
-            self._known = pa.Table.from_batches(older[: len(older) // 2], self._known.schema)
-        places = pc.index_in(self._known["word"], words)
-        hits = places.drop_null().to_numpy()
-        known_ids = self._known["ids"].filter(places.is_valid())
-        misses = np.delete(np.arange(len(words)), hits)
-        learnt = self._learn(words.take(misses))
-        self._known = pa.concat_tables([self._known, learnt])
-        found = pa.concat_arrays([*known_ids.chunks, *learnt["ids"].chunks])
-        return found.take(np.concatenate([hits, misses]).argsort())
+    def _learn(self, words: pa.Array) -> pa.Array:
+        return pack_ids(words, self.encode_words)
+
 
-    def _learn(self, words: pa.Array) -> pa.Table:
-        spellings, packed = words.to_numpy(zero_copy_only=False), [pa.array([], pa.binary())]
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            lists = list(self.encode_words(spellings[start : start + _WORDS_AT_ONCE].tolist()))
-            ids = np.fromiter(chain.from_iterable(lists), np.uint32)
-            packed.append(pack(ids, offsets_of(list(map(len, lists)))))
-        return pa.table({"word": words, "ids": pa.concat_arrays(packed)})
+def _slots(words: pa.Array) -> np.ndarray:
+    """A hash of each string's length and of its first and last eight bytes."""
+    content, offsets = unpack(words, np.uint8)
+    padded = np.concatenate([content, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(content) + 1, "<u8", padded, strides=1)
+    starts, lengths = offsets[:-1], np.diff(offsets).astype(np.uint64)
+    beyond = 8 * (8 - np.minimum(lengths, 8))
+    head, tail = (eights[at] << beyond for at in (starts, np.maximum(starts, offsets[1:] - 8)))
+    return (scramble(scramble(head + lengths) ^ tail) % _SLOTS).astype(np.int32)
