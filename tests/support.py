@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from itertools import count
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -111,6 +113,33 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def many_positions(stores: int = 20, skus: int = 10, days: int = 20, **fields: Any) -> list[dict]:
+    """One raw row for each store, SKU and day from March 1 on."""
+    return [
+        raw_row(day, f"Store {store}", sku, sales_qty=day, **fields)
+        for day in range(1, days + 1)
+        for store in range(stores)
+        for sku in range(skus)
+    ]
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the rows that each of its stages put into a shuffle."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        if tracker.getStageInfo(stage):
+            counts.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 def _arrow(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(_ALL_SCHEMAS[name]))
     records = [
