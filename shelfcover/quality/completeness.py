@@ -12,9 +12,10 @@ from shelfcover.models.bronze import type_keys
 from shelfcover.models.masters import MASTER_COLUMNS, Masters
 from shelfcover.models.silver import ADC_SPANS, NON_STORES, SERIES_KEY, real_stores, with_store
 from shelfcover.models.warehouse import Warehouse
-from shelfcover.operators.merge import join_by_key, union_all
+from shelfcover.operators.merge import join_by_key, sift, union_all
 from shelfcover.operators.ordered import with_preceding
 from shelfcover.schema import POSITION_KEY
+from shelfcover.session import small_tasks
 from shelfcover.sources.storage import materialize
 
 _ACCOUNTED = ("bronze", "silver_resolved", "silver_main", "fact_item_balance", "inventory_summary")
@@ -39,9 +40,13 @@ def account_for_rows(
     bronze, resolved, main, fact, mart = map(warehouse.read, _ACCOUNTED)
     day, store, rows = F.col("business_date"), F.col("store_name"), F.col("count")
     is_non_store = store.isin(list(NON_STORES))
-    series = with_store(bronze).groupBy(day, *SERIES_KEY).count()
+    monthly = with_store(bronze).withColumn("business_date", F.trunc(day, "month"))
+    series = monthly.groupBy(day, *SERIES_KEY).count()
     matches = masters.attach(series).groupBy(series.columns).agg(F.count("*").alias("matches"))
-    alike = resolved.where(~is_non_store).groupBy(*POSITION_KEY, *ADC_SPANS, *MASTER_COLUMNS)
+    # Only a position with several rows can have equal ones, which its key suffices to tell.
+    several = resolved.groupBy(*POSITION_KEY).count().where(rows > 1)
+    multiplied, _ = sift(resolved.where(~is_non_store), several, POSITION_KEY)
+    alike = multiplied.groupBy(*POSITION_KEY, *ADC_SPANS, *MASTER_COLUMNS)
     tallies = {
         "raw_rows": (type_keys(raw), 1),
         "superseded_rows": (type_keys(raw).groupBy(*POSITION_KEY).count(), rows - 1),
@@ -62,7 +67,8 @@ def account_for_rows(
     )
     totals = counted.groupBy("month_start").agg(*[F.sum(name).alias(name) for name in tallies])
     gaps = [F.abs(F.col(name) - F.expr(expected)) for name, expected in _EXPECTED.items()]
-    return totals.fillna(0).withColumn("unexplained_rows", sum(gaps))
+    with small_tasks(raw.sparkSession, raw.count()):
+        return materialize(totals.fillna(0).withColumn("unexplained_rows", sum(gaps)))
 
 
 def silent_periods(raw: DataFrame) -> DataFrame:
