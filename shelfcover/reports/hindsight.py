@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcover.models.bronze import best_copies, type_keys, type_measures
+from shelfcover.models.bronze import best_copies_in_runs, type_keys, type_measures
 from shelfcover.models.masters import Masters
 from shelfcover.models.silver import (
     ADC_SPANS,
@@ -17,12 +17,14 @@ from shelfcover.models.silver import (
     real_stores,
     with_consumption,
 )
-from shelfcover.operators.merge import join_by_key, union_all
+from shelfcover.operators.merge import join_by_key, sift, union_all
 from shelfcover.operators.ordered import with_preceding
 from shelfcover.operators.ranking import nulls_last
+from shelfcover.operators.sizing import fits_one_task
 from shelfcover.policy import DEFAULT_POLICY, Policy
 from shelfcover.reports.replenishment import assess
-from shelfcover.schema import POSITION_KEY
+from shelfcover.schema import POSITION_KEY, STORE_SKU
+from shelfcover.session import small_tasks
 from shelfcover.sources.storage import Scratch, materialize
 
 _ADVICE = ("cover_days", "suggested_indent", "stock_health")
@@ -31,6 +33,9 @@ _SPAN = ADC_SPANS["adc_7_days"]
 # A series is searched backwards in blocks of this many versions.
 _BLOCK = 16
 
+# The versions that are looked at in passing, before any search.
+_NEARBY = 3 * _BLOCK
+
 
 def first_and_final_advice(
     raw: DataFrame, regions: Masters, policy: Policy = DEFAULT_POLICY
@@ -40,7 +45,11 @@ def first_and_final_advice(
     As of a time, only rows ingested up to it count: for the position itself, and for the earlier
     rows in its average, under the item names that they had then.
     """
-    versions = materialize(position_versions(raw))
+    with small_tasks(raw.sparkSession, raw.count()), Scratch(raw.sparkSession) as scratch:
+        return materialize(_advice(scratch.store(position_versions(raw)), regions, policy))
+
+
+def _advice(versions: DataFrame, regions: Masters, policy: Policy) -> DataFrame:
     bound = longest_series(versions)
     current = with_consumption(versions.where(F.col("known_until").isNull()), bound)
     final = assess(current, regions, policy).select(*POSITION_KEY, *_ADVICE)
@@ -58,8 +67,9 @@ def position_versions(raw: DataFrame) -> DataFrame:
 
     Undated positions come last in their series, so they are in no dated one's average and left out.
     """
-    loads = best_copies(real_stores(type_keys(raw)).dropna(subset="business_date"), "ingested_at")
-    in_time = Window.partitionBy(*POSITION_KEY).orderBy("ingested_at")
+    dated = real_stores(type_keys(raw)).dropna(subset="business_date")
+    loads = best_copies_in_runs(dated, "ingested_at").withColumn("run", F.xxhash64(*STORE_SKU))
+    in_time = Window.partitionBy("run", *POSITION_KEY).orderBy("ingested_at")
     file_rank = F.coalesce("load_dt", F.lit(date.max))
     winners = loads.withColumn("wins", file_rank == F.max(file_rank).over(in_time)).where("wins")
     return type_measures(
@@ -78,8 +88,9 @@ def position_versions(raw: DataFrame) -> DataFrame:
 def _with_first_average(versions: DataFrame, series_bound: int) -> DataFrame:
     """The first versions, each with the average over the versions that held when it came.
 
-    Nearly all find those in the two blocks behind them. The others look eight times further in
-    each step, so that no series is joined with itself as a whole.
+    Nearly all find those just behind them, by a window if no series is too large for one. The
+    others search by blocks, eight times further in each step, so that no series is joined with
+    itself as a whole.
     """
     own = (*POSITION_KEY, "item_name", "closing_balance", "ingested_at", "place")
     order = nulls_last([*SERIES_ORDER, "ingested_at"])
@@ -92,16 +103,32 @@ def _with_first_average(versions: DataFrame, series_bound: int) -> DataFrame:
     def latest(found: Column) -> Column:
         return F.slice(F.sort_array(found, asc=False), 1, _SPAN)
 
+    def mean(found: Column) -> Column:
+        sales = F.array_compact(F.reverse(found["sales_qty"]))
+        total = F.aggregate(sales, F.lit(0.0), lambda a, b: a + b)
+        return F.try_divide(total, F.size(sales)).alias("adc_7_days")
+
     with Scratch(versions.sparkSession) as scratch:
         earlier = {"place": (F.sum, F.lit(1))}
         placed = with_preceding(versions, SERIES_KEY, order, earlier, series_bound)
         placed = placed.fillna({"place": 0}).withColumn("block", F.floor(F.col("place") / _BLOCK))
-        placed = scratch.store(placed)
-        listed = F.collect_list(F.struct("place", "ingested_at", "known_until", "sales_qty"))
-        blocks = placed.groupBy(*SERIES_KEY, "block").agg(listed.alias("versions"))
-
-        searching, answered, reach = placed.where("is_first").select(*own, "block"), [], 2
-        while not answered or not searching.isEmpty():
+        version = F.struct("place", "ingested_at", "known_until", "sales_qty")
+        seen, nearby, reach = 1, F.array(version), 2
+        if fits_one_task(versions, series_bound):
+            behind = Window.partitionBy(*SERIES_KEY).orderBy(*order).rowsBetween(1 - _NEARBY, 0)
+            seen, nearby, reach = _NEARBY, F.collect_list(version).over(behind), 8
+        near = F.when(F.col("is_first"), latest(F.filter("found", counts)))
+        placed = placed.withColumn("found", nearby).withColumn("found", near)
+        is_answered = (F.size("found") == _SPAN) | (F.col("place") < seen)
+        placed = placed.select("*", is_answered.alias("is_answered"), mean(F.col("found")))
+        placed = scratch.store(placed.drop("found"))
+
+        firsts = placed.where("is_first")
+        answered = [firsts.where("is_answered").select(*own, "adc_7_days")]
+        searching = firsts.where(~F.col("is_answered")).select(*own, "block")
+        needed, _ = sift(placed, searching, SERIES_KEY)
+        blocks = needed.groupBy(*SERIES_KEY, "block").agg(F.collect_list(version).alias("versions"))
+        while not searching.isEmpty():
             wanted = F.explode(F.sequence(F.greatest(block - reach + 1, F.lit(0)), block))
             asked = searching.select(*own, wanted.alias("block"))
             found = latest(F.filter("versions", counts)).alias("found")
@@ -116,9 +143,7 @@ def _with_first_average(versions: DataFrame, series_bound: int) -> DataFrame:
                 )
             )
             is_done = (F.size("found") == _SPAN) | (block < 0)
-            answered.append(state.where(is_done))
+            answered.append(state.where(is_done).select(*own, mean(F.col("found"))))
             searching, reach = state.where(~is_done), reach * 8
 
-        sales = F.array_compact(F.reverse("found.sales_qty"))
-        mean = F.try_divide(F.aggregate(sales, F.lit(0.0), lambda a, b: a + b), F.size(sales))
-        return materialize(union_all(answered).select(*own, mean.alias("adc_7_days")))
+        return materialize(union_all(answered))
