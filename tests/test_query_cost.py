@@ -32,3 +32,16 @@ def test_accounting_shuffles_only_the_keys_of_raw_and_silver_in_full(spark, view
         [month] = account_for_rows(views.raw, views.masters, warehouse, march(1)).collect()
     assert (month.mart_rows, month.unexplained_rows) == (4000, 0)
     assert sum(count >= 4000 for count in counts) == 2
+
+
+def test_the_data_tests_get_partitions_for_the_size_of_silver(spark, warehouse, monkeypatch):
+    frame, found = type(spark.range(0)), []
+    collect, key = frame.collect, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+    def watched(rows):
+        found.append(spark.conf.get(key, None))
+        return collect(rows)
+
+    monkeypatch.setattr(session, "_PARTITION_ROWS", 250)
+    monkeypatch.setattr(frame, "collect", watched)
+    assert check_warehouse(warehouse).passed and found == ["16"]
