@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcover.models.bronze import build_bronze, identified
+from shelfcover.models.bronze import bronze_in_runs, build_bronze, identified
 from shelfcover.models.masters import Masters
 from shelfcover.models.silver import (
     build_main,
@@ -52,12 +52,13 @@ class Views:
     @cached_property
     def resolved(self) -> DataFrame:
         """Bronze with all six sheets and the averages."""
-        return resolve(self.bronze, self.masters, superset=self.raw)
+        return resolve(bronze_in_runs(self.raw), self.masters, superset=self.raw)
 
     @cached_property
     def resolved_stores(self) -> DataFrame:
         """`resolved` for real stores only. The sheets repeat a broken cell more than any name."""
-        return resolve(real_stores(self.bronze), self.masters, superset=real_stores(self.raw))
+        raw = real_stores(self.raw)
+        return resolve(bronze_in_runs(raw), self.masters, superset=raw)
 
     @cached_property
     def main(self) -> DataFrame:

@@ -45,3 +45,10 @@ def test_the_data_tests_get_partitions_for_the_size_of_silver(spark, warehouse,
     monkeypatch.setattr(session, "_PARTITION_ROWS", 250)
     monkeypatch.setattr(frame, "collect", watched)
     assert check_warehouse(warehouse).passed and found == ["16"]
+
+
+def test_unstored_silver_gets_tasks_for_the_size_of_raw(spark, views):
+    with session.settings(spark, {"spark.shelfcover.dealtRows": 250}):
+        main = Views(spark, views.sources.folder).main
+    tasks = main.select(F.spark_partition_id().alias("task"), "adc_7_days").toPandas().task
+    assert (len(tasks), tasks.nunique()) == (4000, 16)
