@@ -23,17 +23,19 @@ from shelfcover.models.bronze import (
     COMPLETENESS_MARK,
     TRUST_COLUMNS,
     best_copies,
+    best_copies_in_runs,
     identified,
     type_keys,
     type_measures,
 )
 from shelfcover.models.masters import Masters
 from shelfcover.models.silver import ADC_SPANS
-from shelfcover.operators.merge import differing_rows, join_by_key, union_all
+from shelfcover.operators.merge import differing_rows, join_by_key, sift, union_all
 from shelfcover.operators.ranking import top_per_key
 from shelfcover.plans.bronze import Listener
 from shelfcover.policy import DEFAULT_POLICY, Policy
 from shelfcover.schema import POSITION_KEY, STORE_SKU, typed_schema
+from shelfcover.session import small_tasks
 from shelfcover.sources.builds import BuiltTable
 from shelfcover.sources.storage import Location, Scratch
 from shelfcover.sources.tables import MONTHLY, PartitionedTable, Partitioning, by_bucket
@@ -92,18 +94,22 @@ class LiveBronze(LiveTable):
         self._listener = listener
 
     def absorb(self, raw: DataFrame, batch_no: int = 0) -> None:
-        """Merge the batch into the stored positions."""
-        arrivals = self._typed(type_keys(raw))
+        """Merge the batch into the stored positions. Those it has no rival for aren't shuffled."""
+        arrivals, label = self._typed(type_keys(raw)), self._bronze.partitioning.label()
         if not self._bronze.is_built():
-            self._bronze.overwrite(best_copies(arrivals))
+            self._bronze.overwrite(best_copies_in_runs(arrivals, label=label), arranged=True)
             return
         self._bronze.recover()
-        touched = self._bronze.labels_of(arrivals)
-        stored = self._ranked.read(touched)
-        merged = best_copies(arrivals.unionByName(stored))
-        if self._listener:
-            self._listener(stored, merged)
-        self._bronze.replace(merged, touched, announced=bool(self._listener))
+        spark = self._bronze.location.spark
+        with small_tasks(spark), Scratch(spark) as scratch:
+            arrivals = scratch.store(arrivals)
+            touched = self._bronze.labels_of(arrivals)
+            rivals, others = sift(self._ranked.read(touched), arrivals, POSITION_KEY)
+            winners = best_copies_in_runs(rivals.unionByName(arrivals), label=label)
+            if self._listener:
+                self._listener(rivals, winners)
+            merged = others.unionByName(winners)
+            self._bronze.replace(merged, touched, announced=bool(self._listener), arranged=True)
 
     def read(self) -> DataFrame:
         """One typed row per date, store name and SKU."""
