@@ -26,6 +26,7 @@ from shelfcover.models.silver import (
 )
 from shelfcover.models.views import Views
 from shelfcover.models.warehouse import Warehouse
+from shelfcover.plans.bronze import rebuild_bronze
 from shelfcover.policy import DEFAULT_POLICY, Policy
 from shelfcover.schema import POSITION_KEY
 from shelfcover.snapshot import RUN_DATE, RUN_TIME
@@ -36,7 +37,9 @@ def bronze_full_build(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """All of raw, typed, with the most trustworthy copy of each date, store and SKU."""
-    return Warehouse.open(spark, warehouse_dir).store("bronze", Views(spark, data_dir).bronze)
+    bronze = Warehouse.open(spark, warehouse_dir).bronze
+    rebuild_bronze(Views(spark, data_dir).raw, bronze)
+    return bronze.read()
 
 
 def silver_resolved(

@@ -52,3 +52,9 @@ def test_unstored_silver_gets_tasks_for_the_size_of_raw(spark, views):
         main = Views(spark, views.sources.folder).main
     tasks = main.select(F.spark_partition_id().alias("task"), "adc_7_days").toPandas().task
     assert (len(tasks), tasks.nunique()) == (4000, 16)
+
+
+def test_stored_bronze_takes_one_shuffle(spark, views):
+    with shuffled_rows(spark) as counts:
+        assert bronze_full_build(spark, views.sources.folder).count() == 4000
+    assert sum(count >= 4000 for count in counts) == 1
