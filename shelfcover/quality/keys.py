@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcover.functions.text import clean_item_name, match_name
@@ -20,8 +20,10 @@ def broken_grain(main: DataFrame) -> DataFrame:
 
     With one store spelling a repeated master row is the cause; otherwise it is the spellings.
     """
+    # Few rows share their grain, and only those are worth the aggregates over names.
+    sharing = F.count("*").over(Window.partitionBy(F.xxhash64(*GRAIN)))
     repeats = repeated_keys(
-        main,
+        main.withColumn("_sharing", sharing).where(F.col("_sharing") > 1),
         GRAIN,
         F.min("store_name").alias("store_name"),
         F.min("item_name").alias("item_name"),

@@ -18,7 +18,9 @@ from shelfcover.quality.keys import ambiguous_dimension_keys, broken_grain, coll
 from shelfcover.quality.loads import missed_loads, reload_coverage, restatements
 from shelfcover.quality.masters import match_problems, suggest_names
 from shelfcover.quality.payloads import cast_failures, field_presence
+from shelfcover.session import small_tasks
 from shelfcover.snapshot import FRESHNESS_CHECK_TIMES, RUN_TIME
+from shelfcover.sources.storage import materialize
 
 
 def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,9 @@ def source_freshness(
 
 def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key combinations behind a failed grain test."""
-    return broken_grain(Views(spark, data_dir).main)
+    views = Views(spark, data_dir)
+    with small_tasks(spark, views.raw.count()):
+        return materialize(broken_grain(views.main))
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

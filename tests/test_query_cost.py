@@ -58,3 +58,9 @@ def test_stored_bronze_takes_one_shuffle(spark, views):
     with shuffled_rows(spark) as counts:
         assert bronze_full_build(spark, views.sources.folder).count() == 4000
     assert sum(count >= 4000 for count in counts) == 1
+
+
+def test_the_grain_audit_shuffles_sound_rows_once(spark, warehouse):
+    with shuffled_rows(spark) as counts:
+        assert broken_grain(warehouse.read("silver_main")).collect() == []
+    assert sum(count >= 4000 for count in counts) == 1
