@@ -38,6 +38,13 @@ def test_tasks_grow_in_number_and_not_in_size(spark):
     assert len(tasks) == 4000 and dates.size().max() < 320 and dates.nunique().max() <= 3
 
 
+def test_many_small_partitions_are_shared_between_tasks(spark):
+    rows = [*many_positions(days=10), *(raw_row(-day) for day in range(200))]
+    bronze = bronze_in_runs(table(spark, "raw_positions", rows), DAILY.label())
+    tasks = bronze.select(F.spark_partition_id().alias("task"), "business_date").toPandas()
+    assert tasks.groupby("task").business_date.nunique().max() < 110
+
+
 def test_a_position_with_very_many_copies_is_reduced_before_it_is_dealt(spark):
     rows = [raw_row(1, None, None, business_date=None, sales_qty=n) for n in range(2000)]
     raw = table(spark, "raw_positions", [*rows, raw_row(2, sales_qty=5)])
