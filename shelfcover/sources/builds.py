@@ -98,6 +98,7 @@ class BuiltTable:
         announced: bool = False,
         arranged: bool = False,
         on_saved: Callable[[], None] | None = None,
+        move_files: bool = False,
     ) -> None:
         """Make exactly these partitions of the current build hold their share of `rows`.
 
@@ -108,7 +109,7 @@ class BuiltTable:
             self._journal.add(unannounced=self.notes()["unannounced"] + 1)
         others = self._forget(labels)
         with small_tasks(self.location.spark):
-            current.replace(rows, labels, arranged, on_saved)
+            current.replace(rows, labels, arranged, on_saved, move_files)
         if measured := self._measure(current, labels):
             self._journal.add(greatest=others | measured)
         self.publish()

@@ -20,6 +20,9 @@ UNDATED = "undated"
 # Lies beside the saved rows of a replacement from when they are complete until they are applied.
 _PLAN = "plan.json"
 
+# Joins the plan once the old rows are gone, so that saved files can be moved into the table.
+_OVERWRITTEN = "overwritten"
+
 
 class UnfinishedWrite(RuntimeError):
     """The table was left in mid-write, or never written, and can't be read as it is."""
@@ -120,18 +123,27 @@ class PartitionedTable:
         labels: Collection[str],
         arranged: bool = False,
         on_saved: Callable[[], None] | None = None,
+        move_files: bool = False,
     ) -> None:
         """`overwrite_partitions` so that no stop loses a row. `rows` may read this table.
 
         `on_saved` is called as soon as `recover` could finish the replacement.
+
+        With `move_files`, which suits large partitions, the rows are saved in the table's layout.
+        Only the smallest file of each partition is then written again; the others are moved in.
         """
         self.require_finished()
         if not labels:
             return
         with (self.location / "_pending").work_folder() as change:
             saved = self._within(rows, labels)
-            saved.write.parquet((change / "rows").path, compression=self.compression)
             plan = {"labels": sorted(labels), "schema": rows.schema.jsonValue()}
+            if move_files:
+                filed = replace(self, location=change / "rows")
+                filed.overwrite(saved, arranged)
+                plan["first_files"] = {x: _smallest_file(at) for x, at in filed._folders().items()}
+            else:
+                saved.write.parquet((change / "rows").path, compression=self.compression)
             (change / _PLAN).publish_text(json.dumps(plan | {"arranged": arranged}))
             if on_saved:
                 on_saved()
@@ -151,7 +163,17 @@ class PartitionedTable:
         plan = json.loads((change / _PLAN).read_text())
         reader = self.location.spark.read.schema(StructType.fromJson(plan["schema"]))
         table = replace(self, arranged=plan.get("arranged", False))
-        table.overwrite_partitions(reader.parquet((change / "rows").path), plan["labels"])
+        if first := plan.get("first_files"):
+            folders = replace(self, location=change / "rows")._folders()
+            if not (change / _OVERWRITTEN).exists():
+                paths = [(folders[label] / name).path for label, name in first.items()]
+                table.overwrite_partitions(reader.parquet(*paths), plan["labels"])
+                (change / _OVERWRITTEN).publish_text("")
+            for label, target in self._folders(first).items():
+                for name in set(_data_files(folders[label])) - {first[label], *target.names()}:
+                    (folders[label] / name).move_to(target / name)
+        else:
+            table.overwrite_partitions(reader.parquet((change / "rows").path), plan["labels"])
         (change / _PLAN).move_to(change / "applied.json")
 
     def _unfinished(self) -> list[Location]:
@@ -180,3 +202,7 @@ class PartitionedTable:
 
 def _data_files(folder: Location) -> list[str]:
     return [name for name in folder.names() if name.endswith(".parquet")]
+
+
+def _smallest_file(folder: Location) -> str:
+    return min(_data_files(folder), key=lambda name: (folder / name).size())

@@ -108,8 +108,8 @@ class LiveBronze(LiveTable):
             winners = best_copies_in_runs(rivals.unionByName(arrivals), label=label)
             if self._listener:
                 self._listener(rivals, winners)
-            merged = others.unionByName(winners)
-            self._bronze.replace(merged, touched, announced=bool(self._listener), arranged=True)
+            merged, announced = others.unionByName(winners), bool(self._listener)
+            self._bronze.replace(merged, touched, announced, arranged=True, move_files=True)
 
     def read(self) -> DataFrame:
         """One typed row per date, store name and SKU."""

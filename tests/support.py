@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime, time, timedelta
 from itertools import count
 from pathlib import Path
@@ -123,9 +123,18 @@ def many_positions(stores: int = 20, skus: int = 10, days: int = 20, **fields: A
     ]
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that holds, after the block, the rows that each of its stages put into a shuffle."""
+    return _stage_counts(spark, "shuffleWriteRecords")
+
+
+def written_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that holds, after the block, the rows that each of its stages wrote to files."""
+    return _stage_counts(spark, "outputRecords")
+
+
+@contextmanager
+def _stage_counts(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, group, counts = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -137,7 +146,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in {stage for job in jobs for stage in job.stageIds}:
         if tracker.getStageInfo(stage):
-            counts.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+            counts.append(getattr(core.statusStore().lastStageAttempt(stage), metric)())
 
 
 def _arrow(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
