@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcover.functions.dates import parse_date
 from shelfcover.functions.numbers import parse_number, parse_sku
-from shelfcover.operators.dealing import first_per_key_in_runs
+from shelfcover.operators.dealing import first_per_key_in_parts, first_per_key_in_runs
 from shelfcover.operators.merge import join_by_key, sift
 from shelfcover.operators.ranking import first_per_key
 from shelfcover.schema import (
@@ -86,6 +86,11 @@ def best_copies_in_runs(rows: DataFrame, *per: str, label: Column | None = None)
     return first_per_key_in_runs(rows, (*POSITION_KEY, *per), trust_order(), STORE_SKU, label)
 
 
+def best_copies_in_parts(rows: DataFrame, part: str, tasks: int) -> DataFrame:
+    """`best_copies`, left dealt by store and a column `part` that a position's copies share."""
+    return first_per_key_in_parts(rows, POSITION_KEY, trust_order(), STORE_SKU, part, tasks)
+
+
 def bronze_in_runs(raw: DataFrame, label: Column | None = None) -> DataFrame:
     """The rows of `build_bronze`, for work that needs most columns; see `best_copies_in_runs`.
 

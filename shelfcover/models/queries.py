@@ -52,14 +52,15 @@ def silver_resolved(
 
 def silver_main(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The conformed fact: real stores only, clean item names and surrogate keys."""
-    return Warehouse.open(spark, warehouse_dir).store("silver_main", Views(spark, data_dir).main)
+    main = Views(spark, data_dir).wide_main
+    return Warehouse.open(spark, warehouse_dir).store("silver_main", main)
 
 
 def fact_item_balance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The star schema's fact."""
-    fact = star.item_balance_fact(Views(spark, data_dir).main)
+    fact = star.item_balance_fact(Views(spark, data_dir).wide_main)
     return Warehouse.open(spark, warehouse_dir).store("fact_item_balance", fact)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,14 @@ from pyspark.sql import functions as F
 from shelfcover.concurrency import run_together
 from shelfcover.functions.dates import date_key
 from shelfcover.functions.text import clean_item_name, product_name, surrogate_key
+from shelfcover.models.bronze import (
+    BRONZE_COLUMNS,
+    best_copies_in_parts,
+    best_copies_in_runs,
+    bronze_in_runs,
+    type_keys,
+    type_measures,
+)
 from shelfcover.models.masters import MASTER_COLUMNS, Masters
 from shelfcover.operators.dealing import large_groups, part_of_group, tasks_for
 from shelfcover.operators.sizing import fits_one_task, largest_group
@@ -49,6 +58,21 @@ MAIN_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class _Sizes:
+    """What decides how positions are dealt for their averages.
+
+    Attributes:
+        series_bound: an upper bound on the rows of a series.
+        joined_bound: the same once the sheets are attached.
+    """
+
+    series_bound: int
+    joined_bound: int
+    large_stores: list[int]
+    tasks: int
+
+
 def longest_series(positions: DataFrame) -> int:
     """An upper bound on the rows of one store and item name.
 
@@ -97,25 +121,25 @@ def resolve(bronze: DataFrame, masters: Masters, superset: DataFrame | None = No
         superset: rows that include bronze's and are cheaper to count, such as the raw rows behind
             a bronze that isn't stored.
     """
-    counted = bronze if superset is None else superset
-    (series_bound, large_stores), row_count, fan_out = run_together(
-        bronze.sparkSession, lambda: _measure_series(counted), counted.count, masters.fan_out
-    )
-    positions, tasks = with_store(bronze), tasks_for(bronze, row_count)
+    return _resolve(bronze, masters, _measure(bronze if superset is None else superset, masters))
 
-    def by_store(rows: DataFrame) -> DataFrame:
-        # Rows of a store share its name and attributes, so together they compress even in one day.
-        parted = rows.withColumn(_PART, part_of_group(SERIES_KEY, large_stores))
-        return parted.repartition(tasks, "store_name", _PART)
 
-    if not fits_one_task(bronze, series_bound):
-        joined = masters.attach(positions)
-    elif masters.are_broadcast():
-        # The attributes needn't travel through the shuffle that the averages take.
-        joined = masters.attach(by_store(positions))
-    else:
-        joined = by_store(masters.attach(positions))
-    return with_consumption(joined, series_bound * fan_out, masters.columns)
+def resolve_raw(raw: DataFrame, masters: Masters) -> DataFrame:
+    """`resolve` for the bronze of these raw rows, for work that keeps most columns.
+
+    A store that is dealt whole has its copies picked and its averages taken after one shuffle. A
+    large one is dealt by item name, in which copies can differ, so its copies are picked first.
+    """
+    sizes = _measure(raw, masters)
+    if not (fits_one_task(raw, sizes.series_bound) and masters.are_broadcast()):
+        return _resolve(bronze_in_runs(raw), masters, sizes)
+    copies = type_measures(type_keys(with_store(raw)))
+    if sizes.large_stores:
+        is_large = F.xxhash64("store_name").isin(sizes.large_stores)
+        copies = copies.where(~is_large).unionByName(best_copies_in_runs(copies.where(is_large)))
+    parted = copies.withColumn(_PART, part_of_group(SERIES_KEY, sizes.large_stores))
+    positions = best_copies_in_parts(parted, _PART, sizes.tasks).select(*BRONZE_COLUMNS, _PART)
+    return with_consumption(masters.attach(positions), sizes.joined_bound, masters.columns)
 
 
 def distinct_resolved(resolved: DataFrame) -> DataFrame:
@@ -170,10 +194,36 @@ def with_keys(resolved: DataFrame) -> DataFrame:
     return keyed.withColumn("date_key", date_key("business_date")).select(*MAIN_COLUMNS)
 
 
+def _resolve(bronze: DataFrame, masters: Masters, sizes: _Sizes) -> DataFrame:
+    positions = with_store(bronze)
+
+    def by_store(rows: DataFrame) -> DataFrame:
+        # Rows of a store share its name and attributes, so together they compress even in one day.
+        parted = rows.withColumn(_PART, part_of_group(SERIES_KEY, sizes.large_stores))
+        return parted.repartition(sizes.tasks, "store_name", _PART)
+
+    if not fits_one_task(bronze, sizes.series_bound):
+        joined = masters.attach(positions)
+    elif masters.are_broadcast():
+        # The attributes needn't travel through the shuffle that the averages take.
+        joined = masters.attach(by_store(positions))
+    else:
+        joined = by_store(masters.attach(positions))
+    return with_consumption(joined, sizes.joined_bound, masters.columns)
+
+
 def _series_key(rows: DataFrame) -> tuple[str, ...]:
     return (*SERIES_KEY, _PART) if _PART in rows.columns else SERIES_KEY
 
 
+def _measure(positions: DataFrame, masters: Masters) -> _Sizes:
+    (series_bound, large_stores), row_count, fan_out = run_together(
+        positions.sparkSession, lambda: _measure_series(positions), positions.count, masters.fan_out
+    )
+    joined_bound = series_bound * fan_out
+    return _Sizes(series_bound, joined_bound, large_stores, tasks_for(positions, row_count))
+
+
 def _measure_series(positions: DataFrame) -> tuple[int, list[int]]:
     """`longest_series`, and the `large_groups` among the stores, in one scan."""
     store, series = F.xxhash64("store_name").alias("group"), F.xxhash64(*SERIES_KEY)

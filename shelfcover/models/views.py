@@ -13,6 +13,7 @@ from shelfcover.models.silver import (
     longest_series,
     real_stores,
     resolve,
+    resolve_raw,
     with_consumption,
 )
 from shelfcover.sources.catalog import Sources
@@ -65,6 +66,11 @@ class Views:
         """The conformed fact."""
         return build_main(self.resolved_stores)
 
+    @cached_property
+    def wide_main(self) -> DataFrame:
+        """`main` for work that keeps most columns: it shuffles less, but can scan raw twice."""
+        return build_main(resolve_raw(real_stores(self.raw), self.masters))
+
     def unique_masters(self, *sheets: str) -> Masters:
         """The named sheets, or all six, each reduced to one row per name."""
         return Masters(self.sources.masters(*sheets), unique=True)

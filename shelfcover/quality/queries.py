@@ -26,7 +26,7 @@ from shelfcover.sources.storage import materialize
 def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten declared tests on newly built tables. `check_warehouse` tests existing ones."""
     warehouse = Warehouse.open(spark)
-    build_star(Views(spark, data_dir).main, warehouse, RUN_TIME)
+    build_star(Views(spark, data_dir).wide_main, warehouse, RUN_TIME)
     return check_warehouse(warehouse).as_table(spark)
 
 

@@ -202,7 +202,7 @@ def dead_stock(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
 def star_movement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly sales, purchases and shrinkage by outlet type and product, from the stored star."""
     warehouse = Warehouse.open(spark)
-    build_star(Views(spark, data_dir).main, warehouse, RUN_TIME)
+    build_star(Views(spark, data_dir).wide_main, warehouse, RUN_TIME)
     return movements.quarterly_movements(*[warehouse.read(name) for name in STAR_TABLES])
 
 
