@@ -21,7 +21,7 @@ from shelfcover.models.bronze import (
 )
 from shelfcover.models.masters import MASTER_COLUMNS, Masters
 from shelfcover.operators.dealing import large_groups, part_of_group, tasks_for
-from shelfcover.operators.sizing import fits_one_task, largest_group
+from shelfcover.operators.sizing import fits_one_task, largest_group, task_rows
 from shelfcover.operators.trailing import Series, with_trailing_means
 from shelfcover.schema import LINEAGE_COLUMNS, POSITION_COLUMNS
 
@@ -221,9 +221,23 @@ def _measure(positions: DataFrame, masters: Masters) -> _Sizes:
         positions.sparkSession, lambda: _measure_series(positions), positions.count, masters.fan_out
     )
     joined_bound = series_bound * fan_out
+    if series_bound <= task_rows(positions) < joined_bound:
+        joined_bound = _joined_bound(positions, masters)
     return _Sizes(series_bound, joined_bound, large_stores, tasks_for(positions, row_count))
 
 
+def _joined_bound(positions: DataFrame, masters: Masters) -> int:
+    """An upper bound on the rows of a series with the sheets attached, by its own matches.
+
+    The longest series seldom has the most repeated names. Only the counts of long series are
+    joined, which spares picking and joining all positions once more just to count them.
+    """
+    short = task_rows(positions) // masters.fan_out()
+    long = with_store(positions).groupBy(*SERIES_KEY).count().where(F.col("count") > short)
+    joined = masters.attach(long).groupBy(*SERIES_KEY).agg(F.sum("count").alias("size"))
+    return max(joined.agg(F.max("size")).first()[0] or 0, short * masters.fan_out())
+
+
 def _measure_series(positions: DataFrame) -> tuple[int, list[int]]:
     """`longest_series`, and the `large_groups` among the stores, in one scan."""
     store, series = F.xxhash64("store_name").alias("group"), F.xxhash64(*SERIES_KEY)

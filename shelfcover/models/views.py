@@ -53,7 +53,7 @@ class Views:
     @cached_property
     def resolved(self) -> DataFrame:
         """Bronze with all six sheets and the averages."""
-        return resolve(bronze_in_runs(self.raw), self.masters, superset=self.raw)
+        return resolve_raw(self.raw, self.masters)
 
     @cached_property
     def resolved_stores(self) -> DataFrame:

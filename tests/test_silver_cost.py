@@ -5,10 +5,12 @@ import pytest
 from shelfcover.models import queries
 from shelfcover.models.silver import build_main, resolve, resolve_raw
 from shelfcover.operators.dealing import DEALT_ROWS_SETTING
+from shelfcover.operators.sizing import TASK_ROWS_SETTING
 from shelfcover.session import settings
 from tests.compare import assert_same_rows
 from tests.support import (
     bronze_of,
+    final_plan,
     many_positions,
     masters_of,
     raw_row,
@@ -38,3 +40,20 @@ def test_a_correction_that_renames_an_item_wins_in_small_and_large_stores(spark)
     with settings(spark, {DEALT_ROWS_SETTING: 320}):
         found = build_main(resolve_raw(table(spark, "raw_positions", rows), masters))
     assert_same_rows(found, build_main(resolve(bronze_of(spark, rows), masters)))
+
+
+def test_repeats_of_a_short_series_cost_resolved_rows_no_further_shuffle(spark, tmp_path):
+    rows, listed = [*many_positions(), raw_row(store="Kiosk")], [("Kiosk", "Hill")] * 16
+    folder = write_tables(tmp_path, raw_positions=rows, outlet_category=listed)
+    with settings(spark, {TASK_ROWS_SETTING: 250}), shuffled_rows(spark) as counts:
+        assert queries.silver_resolved(spark, folder).count() == 4016
+    assert sum(count >= 4000 for count in counts) == 2
+
+
+def test_a_series_that_repeats_make_too_long_is_cut(spark):
+    raw = table(spark, "raw_positions", many_positions(stores=1, skus=1))
+    masters = masters_of(spark, outlet_category=[("Store 0", "Hill")] * 16)
+    with settings(spark, {TASK_ROWS_SETTING: 250}):
+        cut = resolve_raw(raw, masters)
+    assert "_slice" in final_plan(cut.select("adc_7_days"))
+    assert_same_rows(cut, resolve_raw(raw, masters))
